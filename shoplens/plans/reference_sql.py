@@ -1,0 +1,32 @@
+"""Plain-SQL statements of what the models return, for checking them.
+
+Each ``sql/<name>.sql`` file states one model over the raw tables as views
+under their own names, in a portable dialect (it runs on DuckDB). A file may
+embed another model as ``@other_name@``, which expands to that model's SQL in
+parentheses. Rounded ratios use integer arithmetic so that half-way cases
+round away from zero exactly.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+_DIR = os.path.join(os.path.dirname(__file__), "sql")
+_INCLUDE = re.compile(r"@([a-z_0-9]+)@")
+
+
+def names() -> list[str]:
+    return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    with open(os.path.join(_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+        text = fh.read()
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    body = "\n".join(lines).strip().rstrip(";")
+    return _INCLUDE.sub(lambda m: "(" + statement(m.group(1)) + ")", body)
+
+
+def all_statements() -> dict[str, str]:
+    return {n: statement(n) for n in names()}
