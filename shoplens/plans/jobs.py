@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import DEFAULT_AS_OF
-from shoplens.plans import marts
+from shoplens.plans import derive, marts
 from shoplens.plans.models import ShopModels
 
 
@@ -139,3 +139,50 @@ def membership_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 def monthly_active_memberships(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return marts.monthly_active_memberships(_m(spark, data_dir, as_of).stg_memberships, as_of)
+
+
+# derived tables
+def order_membership_matches(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    m = _m(spark, data_dir, as_of)
+    return derive.order_membership_matches(m.stg_orders, m.stg_memberships, as_of)
+
+
+def membership_month_ticks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return derive.membership_month_ticks(_m(spark, data_dir, as_of).stg_memberships, as_of)
+
+
+def overlapping_memberships(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return derive.overlapping_memberships(_m(spark, data_dir, as_of).stg_memberships, as_of)
+
+
+def benefit_ledger(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    m = _m(spark, data_dir, as_of)
+    return derive.benefit_ledger(m.stg_orders, m.stg_memberships, as_of)
+
+
+def price_orders(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    m = _m(spark, data_dir, as_of)
+    return derive.price_orders(m.stg_orders, m.stg_order_items, m.stg_memberships, as_of)
+
+
+def refundable_lines(spark: SparkSession, data_dir: str, statuses=("returned",)) -> DataFrame:
+    m = _m(spark, data_dir)
+    return derive.refundable_lines(m.stg_order_items, m.stg_orders, statuses)
+
+
+def event_log_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _m(spark, data_dir)
+    return derive.event_log_union(m.stg_events, m.stg_customers)
+
+
+def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _m(spark, data_dir).tables
+    return derive.customers_without_orders(t.customers, t.shop_orders)
+
+
+def sample_customers(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    return derive.sample_customers(_m(spark, data_dir).tables.customers, fraction, seed)
+
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive.return_surrogate_keys(_m(spark, data_dir).tables.order_returns)
