@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import DEFAULT_AS_OF
-from shoplens.plans import derive, marts
+from shoplens.plans import derive, marts, quality
+from shoplens.schemas import RAW_TABLES
 from shoplens.plans.models import ShopModels
 
 
@@ -186,3 +187,63 @@ def sample_customers(spark: SparkSession, data_dir: str, fraction: float = 0.1,
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive.return_surrogate_keys(_m(spark, data_dir).tables.order_returns)
+
+
+# checks
+def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = _m(spark, data_dir).tables
+    return {name: t.raw(name) for name in RAW_TABLES}
+
+
+def _clean(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = _m(spark, data_dir).tables
+    return {name: t.clean(name) for name in RAW_TABLES}
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique_keys(_raw(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(_raw(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(_raw(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _m(spark, data_dir).tables
+    return quality.check_relationships(t.order_items, t.shop_orders)
+
+
+def check_all_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_all_references(_clean(spark, data_dir))
+
+
+def check_event_properties_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_event_properties_json(_m(spark, data_dir).tables.web_events)
+
+
+def raw_table_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_table_test_report(_raw(spark, data_dir))
+
+
+def model_test_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    m = _m(spark, data_dir, as_of)
+    models = {
+        "orders_enriched": (m.orders_enriched, "order_id"),
+        "order_items_enriched": (m.order_items_enriched, "order_item_id"),
+        "customer_order_summary": (m.customer_order_summary, "customer_id"),
+        "session_funnel": (m.session_funnel, "session_id"),
+        "product_performance": (
+            marts.product_performance(m.order_items_enriched, m.stg_returns, m.stg_order_items, m.stg_products),
+            "product_id",
+        ),
+        "customer_ltv": (marts.customer_ltv(m.customer_order_summary, m.stg_memberships), "customer_id"),
+        "membership_impact": (
+            marts.membership_impact(m.customer_order_summary, m.stg_memberships, m.stg_membership_benefits, m.orders_enriched),
+            "customer_id",
+        ),
+    }
+    return quality.model_test_report(models)
