@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import DEFAULT_AS_OF
-from shoplens.plans import derive, marts, quality
+from shoplens.plans import analytics, derive, marts, quality
 from shoplens.schemas import RAW_TABLES
 from shoplens.plans.models import ShopModels
 
@@ -247,3 +247,46 @@ def model_test_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
         ),
     }
     return quality.model_test_report(models)
+
+
+# further reports
+def customer_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_segment_counts(_m(spark, data_dir).customer_order_summary)
+
+
+def signup_cohort_order_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _m(spark, data_dir)
+    return analytics.signup_cohort_order_retention(m.stg_customers, m.stg_orders)
+
+
+def funnel_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _m(spark, data_dir)
+    return analytics.funnel_by_acquisition_channel(m.session_funnel, m.stg_customers)
+
+
+def benefit_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    m = _m(spark, data_dir, as_of)
+    ledger = derive.benefit_ledger(m.stg_orders, m.stg_memberships, as_of)
+    return analytics.benefit_reconciliation(ledger, m.stg_membership_benefits)
+
+
+def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _m(spark, data_dir)
+    return analytics.order_total_reconciliation(m.stg_orders, m.stg_order_items)
+
+
+def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_daily_unique_visitors(_m(spark, data_dir).tables.raw("web_events"))
+
+
+def approx_product_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _m(spark, data_dir)
+    return analytics.approx_product_unique_buyers(m.stg_order_items, m.stg_orders)
+
+
+def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_session_duration_quantiles(_m(spark, data_dir).session_funnel)
+
+
+def approx_transit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_transit_quantiles(_m(spark, data_dir).stg_deliveries)
