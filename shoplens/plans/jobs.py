@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens import DEFAULT_AS_OF
 from shoplens.plans import analytics, derive, marts, quality
 from shoplens.schemas import RAW_TABLES
+from shoplens.session import new_run_dir
 from shoplens.plans.models import ShopModels
 
 
@@ -290,3 +291,25 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_transit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_transit_quantiles(_m(spark, data_dir).stg_deliveries)
+
+
+# ingest, build and export
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.sources.loader import load_raw_tables as load
+
+    return load(spark, data_dir, new_run_dir(spark, "raw"))
+
+
+def build_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from shoplens.plans.build import build_marts as build
+
+    return build(spark, data_dir, new_run_dir(spark, "marts"), as_of)
+
+
+def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.sources.csv import read_csv, write_csv
+
+    events = _m(spark, data_dir).tables.raw("web_events")
+    path = new_run_dir(spark, "events-csv")
+    write_csv(events, path)
+    return read_csv(spark, path, events.schema)
