@@ -12,16 +12,27 @@ from __future__ import annotations
 import os
 import re
 
-_DIR = os.path.join(os.path.dirname(__file__), "sql")
+_PACKAGE = os.path.dirname(os.path.dirname(__file__))
+# Statements live beside the code of their queries.
+_DIRS = [os.path.join(_PACKAGE, "plans", "sql"), os.path.join(_PACKAGE, "streaming", "sql")]
 _INCLUDE = re.compile(r"@([a-z_0-9]+)@")
 
 
+def _files() -> dict[str, str]:
+    out = {}
+    for d in _DIRS:
+        for f in os.listdir(d):
+            if f.endswith(".sql"):
+                out[f[:-4]] = os.path.join(d, f)
+    return out
+
+
 def names() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql"))
+    return sorted(_files())
 
 
 def statement(name: str) -> str:
-    with open(os.path.join(_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+    with open(_files()[name], encoding="utf-8") as fh:
         text = fh.read()
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines).strip().rstrip(";")
