@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shoplens.functions import pct
 from shoplens.operators.intervals import months_between_starts
 
-# Relative standard deviation of the HyperLogLog++ sketches: an estimate
-# lands within 3% of the true count with a wide margin (over 5 standard
-# deviations) at this setting.
-DISTINCT_RSD = 0.005
+# Size of the HyperLogLog sketches (Apache DataSketches, 2^16 buckets):
+# relative standard error about 0.4%, so an estimate lands within 3% of the
+# true count with a margin of about seven standard errors. Sketches start
+# sparse, so the many small groups stay cheap, and they merge across tasks.
+SKETCH_LG_K = 16
 # Accuracy of the quantile sketches: rank error at most 1/accuracy of n.
 QUANTILE_ACCURACY = 10_000
 
@@ -121,22 +122,26 @@ def order_total_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame
     )
 
 
-def approx_daily_unique_visitors(web_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_daily_unique_visitors(web_events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers per event date. Repeated rows cannot
     change a distinct count, so the raw table is read without a dedupe
     shuffle; each task keeps one fixed-size sketch per date."""
     return web_events.groupBy(F.to_date("event_timestamp").alias("event_date")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("visitors")
+        approx_distinct("customer_id", lg_k).alias("visitors")
     )
 
 
 def approx_product_unique_buyers(
-    stg_order_items: DataFrame, stg_orders: DataFrame, rsd: float = DISTINCT_RSD
+    stg_order_items: DataFrame, stg_orders: DataFrame, lg_k: int = SKETCH_LG_K
 ) -> DataFrame:
     delivered = stg_orders.where(F.col("status") == "delivered").select("order_id", "customer_id")
     lines = stg_order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
     return lines.join(delivered, "order_id", "inner").groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("customer_id", rsd).alias("buyers")
+        F.count(F.lit(1)).alias("lines"), approx_distinct("customer_id", lg_k).alias("buyers")
     )
 
 

@@ -150,13 +150,24 @@ def check_event_properties_json(web_events_clean: DataFrame) -> DataFrame:
 
 
 def key_test_rows(name_col: str, name: str, df: DataFrame, key: str) -> DataFrame:
-    """unique and not_null assertions on one key column, as two report rows."""
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    dup = per_key.agg(F.count_if(F.col("_n") > 1).alias("f")).select(F.lit("unique").alias("test_name"), "f")
-    nul = df.agg(F.count_if(F.col(key).isNull()).alias("f")).select(F.lit("not_null").alias("test_name"), "f")
-    return dup.unionByName(nul).select(
-        F.lit(name).alias(name_col), "test_name", F.lit(key).alias("column_name"),
-        F.col("f").cast("long").alias("failures"),
+    """unique and not_null assertions on one key column, as two report rows,
+    from one aggregation pass over the table."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    k = F.col(key)
+    failures = per_key.agg(
+        F.count_if(k.isNotNull() & (F.col("_n") > 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(k.isNull(), F.col("_n"))), F.lit(0)).alias("not_null"),
+    )
+    rows = failures.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("unique").alias("test_name"), F.col("unique").cast("long").alias("failures")),
+                F.struct(F.lit("not_null").alias("test_name"), F.col("not_null").cast("long").alias("failures")),
+            )
+        ).alias("r")
+    )
+    return rows.select(
+        F.lit(name).alias(name_col), "r.test_name", F.lit(key).alias("column_name"), "r.failures"
     )
 
 
