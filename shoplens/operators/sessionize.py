@@ -6,17 +6,22 @@ microseconds, so a gap of exactly ``gap_seconds`` or a tie stays in the
 session). Session numbers count from 1 per key.
 
 A single window partitioned by the key would put all events of one very
-active key into one task. Instead the events are cut into (key, time slice)
-groups, so a hot key spreads over many tasks:
+active key into one task. Instead the events are hash-partitioned once by
+(key, time slice), so a hot key spreads over many tasks, and everything
+event-level happens inside those partitions:
 
-1. within each slice, ``lag`` finds each event's predecessor;
-2. a small per-slice summary (first and last time, inner session starts) is
-   ranked per key to learn the previous slice's last event and how many
-   sessions started in earlier slices;
-3. the summary is joined back and a running sum inside the slice gives the
-   session number.
-
-Only the per-slice summary, one row per key and slice, is shuffled by key.
+1. optional removal of repeated events (a repeat has the same key and time,
+   so it lands in the same slice as its original);
+2. ``lag`` finds each event's predecessor in its slice, and whole-slice
+   window aggregates give the slice's first and last time and its inner
+   session starts;
+3. one summary row per (key, slice) is ranked per key to learn the previous
+   slice's last event and how many sessions started in earlier slices; the
+   summary is shuffled by key and joined back to the events on (key, slice),
+   which keeps the events' partitioning. (The summary branch reads only the
+   key, time and id columns, so Spark plans its own, narrower shuffle of the
+   events for it rather than reusing the wide one.)
+4. a running sum inside the slice gives the session number.
 """
 
 from __future__ import annotations
@@ -37,15 +42,19 @@ def sessionize(
     slice_unit: str | None = "hour",
     id_col: str = "session_id",
     number_col: str = "session_number",
+    dedupe_on: str | None = None,
 ) -> DataFrame:
     """Add ``session_number`` (bigint) and ``session_id`` (``<key>-<n>``).
 
     Rows with a NULL key get NULL for both. ``slice_unit`` is a
     ``date_trunc`` unit used to split hot keys; ``None`` uses one window per
-    key.
+    key. ``dedupe_on`` names an id column whose repeated rows are full
+    copies; one row per id is kept.
     """
     k, t = F.col(key), F.col(ts)
     if slice_unit is None:
+        if dedupe_on is not None:
+            events = events.repartition(k).dropDuplicates([key, dedupe_on])
         w = Window.partitionBy(key).orderBy(ts)
         prev = F.lag(t).over(w)
         start = F.when(prev.isNull() | _gap_over(prev, t, gap_seconds), 1).otherwise(0)
@@ -54,40 +63,46 @@ def sessionize(
         )
     else:
         s = "_slice"
-        sliced = events.withColumn(s, F.date_trunc(slice_unit, t))
+        sliced = events.withColumn(s, F.date_trunc(slice_unit, t)).repartition(k, F.col(s))
+        if dedupe_on is not None:
+            sliced = sliced.dropDuplicates([key, s, dedupe_on])
         w_in = Window.partitionBy(key, s).orderBy(ts)
-        with_prev = sliced.withColumn("_prev", F.lag(t).over(w_in))
-        inner_start = F.coalesce(_gap_over(F.col("_prev"), t, gap_seconds), F.lit(False))
-        summary = with_prev.groupBy(key, s).agg(
-            F.min(t).alias("_first"),
-            F.max(t).alias("_last"),
-            F.count_if(inner_start).alias("_inner"),
+        w_slice = Window.partitionBy(key, s)
+        x = sliced.withColumn("_prev", F.lag(t).over(w_in))
+        x = x.withColumn("_inner_start", F.coalesce(_gap_over(F.col("_prev"), t, gap_seconds), F.lit(False)))
+        x = x.withColumns(
+            {
+                "_first": F.min(t).over(w_slice),
+                "_last": F.max(t).over(w_slice),
+                "_inner": F.count_if("_inner_start").over(w_slice),
+            }
+        )
+        summary = x.groupBy(key, s).agg(
+            F.first("_first").alias("_first"), F.first("_last").alias("_last"), F.first("_inner").alias("_inner")
         )
         w_key = Window.partitionBy(key).orderBy(s)
         prev_last = F.lag("_last").over(w_key)
-        first_starts = prev_last.isNull() | _gap_over(prev_last, F.col("_first"), gap_seconds)
-        summary = summary.withColumn("_first_start", first_starts).withColumn(
-            "_slice_starts", F.col("_inner") + F.col("_first_start").cast("long")
-        )
+        summary = summary.withColumn(
+            "_first_start", prev_last.isNull() | _gap_over(prev_last, F.col("_first"), gap_seconds)
+        ).withColumn("_slice_starts", F.col("_inner") + F.col("_first_start").cast("long"))
         summary = summary.withColumn(
             "_offset",
             F.coalesce(
                 F.sum("_slice_starts").over(w_key.rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0).cast("long"),
             ),
-        ).select(key, s, "_first_start", "_offset")
-        # Null-safe key equality: NULL keys must meet their own summary.
-        summary = summary.withColumnsRenamed({key: "_k", s: "_s"})
-        joined = with_prev.join(
-            summary, k.eqNullSafe(F.col("_k")) & (F.col(s) == F.col("_s")), "inner"
-        ).drop("_k", "_s")
-        start = F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(inner_start).cast("long")
+        ).select(F.col(key).alias("_k"), F.col(s).alias("_s"), "_first_start", "_offset")
+        # NULL keys find no summary and get no session number.
+        joined = x.join(summary, (k == F.col("_k")) & (F.col(s) == F.col("_s")), "left").drop("_k", "_s")
+        start = F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(F.col("_inner_start")).cast("long")
         numbered = joined.withColumn("_start", start).withColumn(
             "_n",
             F.col("_offset")
             + F.sum("_start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        numbered = numbered.drop(s, "_prev", "_first_start", "_offset")
+        numbered = numbered.drop(
+            s, "_prev", "_inner_start", "_first", "_last", "_inner", "_first_start", "_offset"
+        )
     number = F.when(k.isNotNull(), F.col("_n").cast("long"))
     out = numbered.withColumn(number_col, number).drop("_start", "_n")
     return out.withColumn(id_col, F.concat(k, F.lit("-"), F.col(number_col).cast("string")))

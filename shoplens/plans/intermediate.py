@@ -131,9 +131,9 @@ STAGE_COLUMNS = {
 }
 
 
-def funnel_events(stg_events: DataFrame) -> DataFrame:
+def funnel_events(events: DataFrame) -> DataFrame:
     """Only the six funnel event names, matched exactly."""
-    return stg_events.where(F.col("event_name").isin(list(FUNNEL_EVENTS)))
+    return events.where(F.col("event_name").isin(list(FUNNEL_EVENTS)))
 
 
 def stage_counts(event_name):
@@ -152,15 +152,17 @@ def with_stage_flags(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("furthest_stage", furthest_stage(reached))
 
 
-def session_funnel(stg_events: DataFrame, gap_seconds: int = 1800, slice_unit: str | None = "hour") -> DataFrame:
+def session_funnel(web_events: DataFrame, gap_seconds: int = 1800, slice_unit: str | None = "hour") -> DataFrame:
     """Browsing sessions with stage counts and the furthest stage reached.
 
-    Non-funnel events are dropped before gaps are measured, so they never
-    bridge two sessions. Events without a customer form one row with NULL
-    session and customer ids.
+    Takes the event feed as delivered, repeats included: the name filter is
+    pushed into the scan, and repeated events are dropped inside the
+    sessionizer's single shuffle. Non-funnel events are dropped before gaps
+    are measured, so they never bridge two sessions. Events without a
+    customer form one row with NULL session and customer ids.
     """
-    events = funnel_events(stg_events).select("event_id", "customer_id", "event_name", "event_timestamp")
-    tagged = sessionize(events, "customer_id", "event_timestamp", gap_seconds, slice_unit)
+    events = funnel_events(web_events).select("event_id", "customer_id", "event_name", "event_timestamp")
+    tagged = sessionize(events, "customer_id", "event_timestamp", gap_seconds, slice_unit, dedupe_on="event_id")
     sessions = tagged.groupBy("session_id", "customer_id").agg(
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
@@ -177,7 +179,8 @@ def session_funnel(stg_events: DataFrame, gap_seconds: int = 1800, slice_unit: s
     )
 
 
-def sessionize_events(stg_events: DataFrame, gap_seconds: int = 1800, slice_unit: str | None = "hour") -> DataFrame:
-    """Every distinct event, any name, tagged with its session number and id."""
-    events = stg_events.select("event_id", "customer_id", "event_name", "event_timestamp")
-    return sessionize(events, "customer_id", "event_timestamp", gap_seconds, slice_unit)
+def sessionize_events(web_events: DataFrame, gap_seconds: int = 1800, slice_unit: str | None = "hour") -> DataFrame:
+    """Every distinct event, any name, tagged with its session number and id.
+    Takes the feed as delivered; repeats are dropped inside the sessionizer."""
+    events = web_events.select("event_id", "customer_id", "event_name", "event_timestamp")
+    return sessionize(events, "customer_id", "event_timestamp", gap_seconds, slice_unit, dedupe_on="event_id")

@@ -75,7 +75,7 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize_events(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     from shoplens.plans.intermediate import sessionize_events as tag
 
-    return tag(_m(spark, data_dir).stg_events, gap_seconds)
+    return tag(_m(spark, data_dir).tables.raw("web_events"), gap_seconds)
 
 
 # marts

@@ -78,7 +78,7 @@ class ShopModels:
 
     @cached_property
     def session_funnel(self) -> DataFrame:
-        return im.session_funnel(self.stg_events)
+        return im.session_funnel(self.tables.raw("web_events"))
 
     STAGING = (
         "stg_customers", "stg_products", "stg_events", "stg_orders", "stg_order_items",
