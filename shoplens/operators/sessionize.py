@@ -22,6 +22,10 @@ event-level happens inside those partitions:
    key, time and id columns, so Spark plans its own, narrower shuffle of the
    events for it rather than reusing the wide one.)
 4. a running sum inside the slice gives the session number.
+
+Tied events share a number whatever order a sort leaves them in: of a tie
+group only the row placed first can see a gap, and the running sum uses a
+RANGE frame, so every row of the group includes that row's start.
 """
 
 from __future__ import annotations
@@ -59,7 +63,7 @@ def sessionize(
         prev = F.lag(t).over(w)
         start = F.when(prev.isNull() | _gap_over(prev, t, gap_seconds), 1).otherwise(0)
         numbered = events.withColumn("_start", start).withColumn(
-            "_n", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            "_n", F.sum("_start").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
         )
     else:
         s = "_slice"
@@ -98,7 +102,7 @@ def sessionize(
         numbered = joined.withColumn("_start", start).withColumn(
             "_n",
             F.col("_offset")
-            + F.sum("_start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            + F.sum("_start").over(w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
         )
         numbered = numbered.drop(
             s, "_prev", "_inner_start", "_first", "_last", "_inner", "_first_start", "_offset"

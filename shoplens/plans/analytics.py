@@ -17,8 +17,10 @@ from shoplens.operators.intervals import months_between_starts
 # true count with a margin of about seven standard errors. Sketches start
 # sparse, so the many small groups stay cheap, and they merge across tasks.
 SKETCH_LG_K = 16
-# Accuracy of the quantile sketches: rank error at most 1/accuracy of n.
-QUANTILE_ACCURACY = 10_000
+# Size of the KLL quantile sketches (Apache DataSketches): normalized rank
+# error about 0.33% at 99% confidence, a third of the 1% allowed. A group with
+# fewer values than the sketch holds is answered exactly.
+QUANTILE_K = 1000
 
 
 def customer_segment_counts(customer_order_summary: DataFrame) -> DataFrame:
@@ -145,23 +147,30 @@ def approx_product_unique_buyers(
     )
 
 
-def approx_session_duration_quantiles(session_funnel: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    q = F.percentile_approx("session_duration_minutes", [0.5, 0.9], accuracy)
+def approx_session_duration_quantiles(session_funnel: DataFrame, k: int = QUANTILE_K) -> DataFrame:
+    """Daily session count and approximate median and 90th percentile of the
+    duration. Each quantile is one of the day's durations: the smallest whose
+    rank reaches the probability."""
     g = session_funnel.where(F.col("session_id").isNotNull()).groupBy("session_date").agg(
-        F.count(F.lit(1)).alias("sessions"), q.alias("_q")
+        F.count(F.lit(1)).alias("sessions"),
+        F.kll_sketch_agg_double("session_duration_minutes", k).alias("_sketch"),
     )
-    return g.select(
+    q = F.kll_sketch_get_quantile_double("_sketch", F.array(F.lit(0.5), F.lit(0.9)))
+    return g.select("session_date", "sessions", q.alias("_q")).select(
         "session_date", "sessions", F.col("_q")[0].alias("p50_minutes"), F.col("_q")[1].alias("p90_minutes")
     )
 
 
-def approx_transit_quantiles(stg_deliveries: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_transit_quantiles(stg_deliveries: DataFrame, k: int = QUANTILE_K) -> DataFrame:
+    """Per carrier and ship month: deliveries with a transit time, and the
+    approximate median and 95th percentile transit days."""
     rows = stg_deliveries.where(F.col("transit_days").isNotNull())
-    q = F.percentile_approx("transit_days", [0.5, 0.95], accuracy)
     g = rows.groupBy("carrier", F.trunc("shipped_at", "month").alias("ship_month")).agg(
-        F.count(F.lit(1)).alias("deliveries"), q.alias("_q")
+        F.count(F.lit(1)).alias("deliveries"),
+        F.kll_sketch_agg_bigint(F.col("transit_days").cast("long"), k).alias("_sketch"),
     )
-    return g.select(
+    q = F.kll_sketch_get_quantile_bigint("_sketch", F.array(F.lit(0.5), F.lit(0.95)))
+    return g.select("carrier", "ship_month", "deliveries", q.alias("_q")).select(
         "carrier", "ship_month", "deliveries",
         F.col("_q")[0].cast("int").alias("p50_transit_days"), F.col("_q")[1].cast("int").alias("p95_transit_days"),
     )

@@ -58,8 +58,9 @@ def product_performance(
     sold = order_items_enriched.where(F.col("order_status") == "delivered")
     # Pre-aggregate to (product, order) so that the distinct counts shuffle
     # one row per product and order rather than one per line.
-    per_order = sold.groupBy("product_id", "order_id").agg(
-        F.first("customer_id", ignorenulls=True).alias("customer_id"),
+    # The customer is a property of the order, so grouping by it adds no
+    # groups and keeps the aggregate hash-based.
+    per_order = sold.groupBy("product_id", "order_id", "customer_id").agg(
         F.sum("quantity").alias("_units"),
         F.sum("line_total").alias("_revenue"),
         F.sum("unit_price").alias("_price_sum"),
@@ -215,8 +216,7 @@ def revenue_daily(
     pairs = _delivered_pairs(orders_enriched, order_items_enriched)
     # First roll lines up to one row per group and order: the customer is a
     # property of the order, so distinct customers need only that row set.
-    per_order = pairs.groupBy(*keys, "order_id").agg(
-        F.first("customer_id", ignorenulls=True).alias("customer_id"),
+    per_order = pairs.groupBy(*keys, "order_id", "customer_id").agg(
         F.sum("line_total").alias("_revenue"),
         F.sum("quantity").alias("_units"),
         F.sum("net_amount").alias("_net_sum"),

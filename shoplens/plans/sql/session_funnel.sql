@@ -10,7 +10,7 @@ flagged as (
                  then 1 else 0 end as is_start from lagged),
 numbered as (
   select *, sum(is_start) over (partition by customer_id order by event_timestamp
-                                rows between unbounded preceding and current row) as n from flagged),
+                                range between unbounded preceding and current row) as n from flagged),
 tagged as (
   select *, customer_id || '-' || cast(n as varchar) as session_id from numbered),
 s as (

@@ -38,17 +38,34 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return df
 
 
+# Tables whose repeats are removed inside a shuffle on another column, the
+# one their rows are most often joined or grouped on. A copy carries the
+# same value there, so it still meets its original.
+CLUSTER_COLUMN = {"order_items": "order_id"}
+
+
+# Tables with a wide text column (event properties): their repeats are
+# removed by key with ``dropDuplicates``, which lets a consumer that does not
+# read the wide column skip it in the scan.
+KEY_DEDUPE = ("web_events",)
+
+
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     """One row per distinct row.
 
-    A repeated row in these feeds is a full copy, so keeping one row per key
-    is the same as ``distinct()`` while shuffling on the key alone; the result
-    stays hash-partitioned on the key, which later joins on that key reuse.
-    Tables with a unique first column need no pass at all.
+    A repeated row in these feeds is a full copy, so it lands in the same
+    hash partition as its original whether the rows are partitioned on the
+    key or on any other column. The rows are hash-partitioned on the key, or
+    on the order for order lines, and made distinct inside each partition
+    with a hash aggregate; the joins and aggregates on that column that
+    follow need no further shuffle. Tables with a unique first column need
+    no pass at all.
     """
-    if table in REPEATING_TABLES:
+    if table not in REPEATING_TABLES:
+        return df
+    if table in KEY_DEDUPE:
         return df.dropDuplicates([key_of(table)])
-    return df
+    return df.repartition(CLUSTER_COLUMN.get(table, key_of(table))).distinct()
 
 
 class ShopTables:

@@ -70,7 +70,8 @@ def test_session_duration_quantiles(spark, folder):
         r = got[d]
         assert r["sessions"] == len(xs)
         assert r["p50_minutes"] in xs and r["p90_minutes"] in xs
-        assert _rank_ok(xs, r["p50_minutes"], 0.5) and _rank_ok(xs, r["p90_minutes"], 0.9)
+        assert _rank_ok(xs, r["p50_minutes"], 0.5), (d, len(xs), r["p50_minutes"], sorted(xs))
+        assert _rank_ok(xs, r["p90_minutes"], 0.9), (d, len(xs), r["p90_minutes"], sorted(xs))
 
 
 def test_transit_quantiles(spark, folder):
