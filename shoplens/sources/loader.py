@@ -32,15 +32,16 @@ def classify_rows(raw: DataFrame) -> DataFrame:
     return versions.withColumn("_bad", bad)
 
 
-def load_raw_tables(spark: SparkSession, src_dir: str, dst_root: str) -> DataFrame:
-    """Load every raw table from ``src_dir`` and publish a new version under
-    ``dst_root`` with ``raw/<table>`` and ``quarantine/<table>`` folders.
+def load_raw_tables(spark: SparkSession, src_dir: str, dst_root: str, fmt: str = "parquet") -> DataFrame:
+    """Load every raw table from ``src_dir`` (Parquet, or CSV files with a
+    header when ``fmt='csv'``) and publish a new version under ``dst_root``
+    with ``raw/<table>`` and ``quarantine/<table>`` Parquet folders.
     Returns the per-table counts."""
     version = new_version()
     out = version_dir(dst_root, version)
     report = []
     for table in RAW_TABLES:
-        raw = read_raw(spark, src_dir, table)
+        raw = read_raw(spark, src_dir, table, fmt)
         cols = raw.columns
         classified = classify_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -31,8 +31,22 @@ def check_schema(df: DataFrame, table: str) -> None:
         raise SchemaMismatch(f"{table}: expected columns {declared}, found {found}")
 
 
-def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The raw table as stored, repeats included, after a schema check."""
+def read_raw(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """The raw table as stored, repeats included, after a schema check.
+
+    ``fmt='csv'`` reads ``<table>.csv`` (a file or folder) with a header line
+    and the declared schema; a record that does not parse fails the job.
+    """
+    if fmt == "csv":
+        from shoplens.sources.csv import read_csv
+
+        path = os.path.join(data_dir, f"{table}.csv")
+        header = spark.read.option("header", True).csv(path).columns
+        if header != RAW_TABLES[table].fieldNames():
+            raise SchemaMismatch(f"{table}: expected columns {RAW_TABLES[table].fieldNames()}, found {header}")
+        return read_csv(spark, path, RAW_TABLES[table])
+    if fmt != "parquet":
+        raise ValueError("fmt must be 'parquet' or 'csv'")
     df = spark.read.parquet(table_path(data_dir, table))
     check_schema(df, table)
     return df

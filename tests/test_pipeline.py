@@ -98,3 +98,17 @@ def test_csv_round_trip_keeps_every_row(spark):
     first_file = sorted(p for p in os.listdir(path) if p.startswith("part"))[0]
     with open(os.path.join(path, first_file), encoding="utf-8") as fh:
         assert fh.readline().rstrip("\n") == ",".join(rows.columns)
+
+
+def test_load_from_csv_equals_load_from_parquet(spark):
+    work = tempfile.mkdtemp(prefix="shoplens-test-")
+    src = data_dir("sf0.001")
+    for t in RAW_TABLES:
+        write_csv(read_raw(spark, src, t), os.path.join(work, f"{t}.csv"))
+    from_csv = {r["table_name"]: tuple(r) for r in load_raw_tables(spark, work, os.path.join(work, "a"), "csv").collect()}
+    from_parquet = {r["table_name"]: tuple(r) for r in load_raw_tables(spark, src, os.path.join(work, "b")).collect()}
+    assert from_csv == from_parquet
+    for t in ("web_events", "order_items", "memberships"):
+        a = read_published(spark, os.path.join(work, "a"), f"raw/{t}")
+        b = read_published(spark, os.path.join(work, "b"), f"raw/{t}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
