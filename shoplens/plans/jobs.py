@@ -196,11 +196,6 @@ def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: t.raw(name) for name in RAW_TABLES}
 
 
-def _clean(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    t = _m(spark, data_dir).tables
-    return {name: t.clean(name) for name in RAW_TABLES}
-
-
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_unique_keys(_raw(spark, data_dir))
 
@@ -215,15 +210,15 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _m(spark, data_dir).tables
-    return quality.check_relationships(t.order_items, t.shop_orders)
+    return quality.check_relationships(t.raw("order_items"), t.raw("shop_orders"))
 
 
 def check_all_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_all_references(_clean(spark, data_dir))
+    return quality.check_all_references(_raw(spark, data_dir))
 
 
 def check_event_properties_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_event_properties_json(_m(spark, data_dir).tables.web_events)
+    return quality.check_event_properties_json(_m(spark, data_dir).tables.raw("web_events"))
 
 
 def raw_table_test_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.json_text import invalid_json_rows
-from shoplens.schemas import RAW_TABLES, key_of
+from shoplens.schemas import RAW_TABLES, REPEATING_TABLES, key_of
 
 # Allowed values per (table, column), compared exactly.
 ACCEPTED_VALUES = {
@@ -125,14 +125,26 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
 
 def check_relationships(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Distinct order lines whose order does not exist."""
-    return orphans(order_items, "order_id", shop_orders, "order_id").select("order_item_id", "order_id", "product_id")
+    lines = distinct_on(order_items, "order_items", ["order_item_id", "order_id", "product_id"])
+    return orphans(lines, "order_id", shop_orders, "order_id")
 
 
-def check_all_references(clean: dict[str, DataFrame]) -> DataFrame:
+def distinct_on(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Distinct rows of the table, reduced to ``columns`` (which hold its key).
+
+    Repeated rows are full copies, so projecting first and then removing
+    repeats gives the same rows while the scan reads only these columns.
+    """
+    out = df.select(*columns)
+    return out.distinct() if table in REPEATING_TABLES else out
+
+
+def check_all_references(raw: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for child, column, parent, parent_column in REFERENCES:
-        keys = clean[parent].select(F.col(parent_column).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-        hits = clean[child].select(column).join(keys, F.col(column) == F.col("_p"), "left")
+        keys = raw[parent].select(F.col(parent_column).alias("_p")).where(F.col("_p").isNotNull()).distinct()
+        rows = distinct_on(raw[child], child, [key_of(child), column])
+        hits = rows.join(keys, F.col(column) == F.col("_p"), "left")
         frames.append(
             hits.agg(
                 F.count_if(F.col(column).isNotNull() & F.col("_p").isNull()).alias("orphan_rows"),
@@ -145,8 +157,12 @@ def check_all_references(clean: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).withColumn("status", _status("orphan_rows"))
 
 
-def check_event_properties_json(web_events_clean: DataFrame) -> DataFrame:
-    return invalid_json_rows(web_events_clean.select("event_id", "properties"), "properties")
+def check_event_properties_json(web_events: DataFrame) -> DataFrame:
+    """Distinct events whose properties are not valid JSON. The JSON test
+    runs before repeats are removed, on the few rows other than NULL and
+    '{}', so only failing rows are shuffled."""
+    bad = invalid_json_rows(web_events.select("event_id", "properties"), "properties")
+    return bad.dropDuplicates(["event_id"])
 
 
 def key_test_rows(name_col: str, name: str, df: DataFrame, key: str) -> DataFrame:
