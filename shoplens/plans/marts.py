@@ -28,7 +28,14 @@ def conversion_funnel_daily(session_funnel: DataFrame) -> DataFrame:
         F.count_if(has_id & F.col("reached_add_to_cart")).alias("add_to_cart_sessions"),
         F.count_if(has_id & F.col("reached_checkout_start")).alias("checkout_start_sessions"),
         F.count_if(has_id & F.col("reached_purchase")).alias("purchase_sessions"),
-        F.avg("session_duration_minutes").alias("avg_session_duration_minutes"),
+        # Durations are whole microseconds; summing them as integers keeps
+        # the mean independent of how rows are spread over partitions.
+        F.sum(F.round(F.col("session_duration_minutes") * 60e6).cast("long")).alias("_micros"),
+        F.count("session_duration_minutes").alias("_n"),
+    )
+    daily = daily.withColumn(
+        "avg_session_duration_minutes",
+        F.try_divide(F.col("_micros").cast("double"), F.col("_n").cast("double") * 60e6),
     )
     c = F.col
     return daily.select(
