@@ -12,7 +12,7 @@ tables readable.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.schemas import RAW_TABLES
@@ -23,13 +23,25 @@ REPORT_SCHEMA = "table_name string, rows_read bigint, duplicate_rows bigint, qua
 
 
 def classify_rows(raw: DataFrame) -> DataFrame:
-    """Distinct rows with their copy count and a flag for a bad key."""
+    """Distinct rows with their copy count and a flag for a bad key.
+
+    A key has conflicting versions when the smallest and largest of its
+    distinct rows differ. Both are plain aggregates, combined before the
+    shuffle, so a key held by a large share of the rows is not gathered into
+    one task; only the (normally tiny) set of conflicting keys is joined
+    back.
+    """
     cols = raw.columns
     key = cols[0]
     versions = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    n_versions = F.count(F.lit(1)).over(Window.partitionBy(key))
-    bad = F.col(key).isNull() | (n_versions > 1)
-    return versions.withColumn("_bad", bad)
+    row = F.struct(*[F.col(c) for c in cols])
+    spread = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    conflicting = spread.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(
+        F.col(key).alias("_conflict_key"), F.lit(True).alias("_conflict")
+    )
+    flagged = versions.join(conflicting, F.col(key) == F.col("_conflict_key"), "left")
+    bad = F.col(key).isNull() | F.coalesce(F.col("_conflict"), F.lit(False))
+    return flagged.withColumn("_bad", bad).drop("_conflict_key", "_conflict")
 
 
 def load_raw_tables(spark: SparkSession, src_dir: str, dst_root: str, fmt: str = "parquet") -> DataFrame:
