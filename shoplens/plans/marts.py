@@ -59,7 +59,7 @@ def product_performance(
     """Delivered sales, buyers, first and last sale, and returns per product.
 
     ``return_key='order_id'`` charges each return to every product of its
-    order (the published rule); ``'order_item_id'`` charges it only to the
+    order (the default rule); ``'order_item_id'`` charges it only to the
     product of the returned line.
     """
     sold = order_items_enriched.where(F.col("order_status") == "delivered")
@@ -147,7 +147,7 @@ def returns_analysis_monthly(
     """Monthly returns and refunds by category and reason.
 
     ``return_rate`` divides by distinct orders of the category with status
-    ``rate_status`` placed in the return month. The published rule uses
+    ``rate_status`` placed in the return month. The default rule uses
     ``'completed'``, a status the shop never sets, so the rate is NULL;
     ``'delivered'`` gives the meaningful rate.
     """
@@ -215,7 +215,7 @@ def revenue_daily(
     """Daily delivered revenue by country, category and membership.
 
     ``frame='rows'`` sums the current and six preceding rows per country and
-    category (the published rule, ordered by date then membership flag,
+    category (the default rule, ordered by date then membership flag,
     false first); ``frame='days'`` sums the seven calendar days ending on the
     row's date across both membership flags.
     """

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from shoplens.plans import jobs, reference_sql
+from shoplens.plans import jobs, sql_statements
 from tests.compare import data_dir, duck
 
 
@@ -59,7 +59,7 @@ def test_session_duration_quantiles(spark, folder):
     got = {r["session_date"]: r for r in jobs.approx_session_duration_quantiles(spark, folder).collect()}
     con = duck(folder)
     rows = con.execute(
-        f"select session_date, session_duration_minutes from {'(' + reference_sql.statement('session_funnel') + ')'}"
+        f"select session_date, session_duration_minutes from {'(' + sql_statements.statement('session_funnel') + ')'}"
         " where session_id is not null"
     ).fetchall()
     by_day = {}

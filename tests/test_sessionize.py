@@ -1,5 +1,5 @@
 """Sessionization: slice-split plan equals a per-key plan and a brute-force
-reference, on made-up events with ties, exact 30-minute gaps, slice
+version, on made-up events with ties, exact 30-minute gaps, slice
 boundaries, long sessions spanning many slices, repeats and NULL keys."""
 
 import datetime as dt

@@ -4,10 +4,10 @@ repeated rows and repeated keys."""
 
 import pytest
 
-from shoplens.plans import jobs, reference_sql
+from shoplens.plans import jobs, sql_statements
 from tests.compare import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
-JOBS = {name: getattr(jobs, name) for name in reference_sql.names() if hasattr(jobs, name)}
+JOBS = {name: getattr(jobs, name) for name in sql_statements.names() if hasattr(jobs, name)}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -20,10 +20,10 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     df = JOBS[name](spark, folder)
     columns = df.columns
     con = duck(folder)
     assert_same_rows(
-        rows_of_spark(df), rows_of_duck(con, reference_sql.statement(name), columns), columns, name
+        rows_of_spark(df), rows_of_duck(con, sql_statements.statement(name), columns), columns, name
     )

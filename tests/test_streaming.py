@@ -9,7 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import reference_sql
+from shoplens.plans import sql_statements
 from shoplens.schemas import SHOP_ORDERS, WEB_EVENTS
 from shoplens.streaming import events as ev
 from shoplens.streaming import jobs as sj
@@ -24,7 +24,7 @@ ODD = os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
 def _check(df, folder, name):
     con = duck(folder)
     cols = df.columns
-    assert_same_rows(rows_of_spark(df), rows_of_duck(con, reference_sql.statement(name), cols), cols, name)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql_statements.statement(name), cols), cols, name)
 
 
 @pytest.mark.parametrize(
