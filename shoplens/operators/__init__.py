@@ -1,5 +1,6 @@
 """Reusable table operators, independent of the shop's schema."""
 
+from shoplens.operators.broadcast import broadcast_if_small
 from shoplens.operators.intervals import (
     expand_month_ticks,
     interval_join,
@@ -10,6 +11,7 @@ from shoplens.operators.sessionize import sessionize
 from shoplens.operators.windows import rolling_sum_days, rolling_sum_rows
 
 __all__ = [
+    "broadcast_if_small",
     "expand_month_ticks",
     "interval_join",
     "overlapping_spans",

@@ -6,6 +6,8 @@ joins on the same key are kept adjacent so that Spark shuffles each side once
 per key. The product catalogue has a fixed size and is broadcast; every other
 join is left to adaptive execution, which broadcasts only sides whose
 measured size is under the threshold and splits skewed partitions otherwise.
+The catalogue's size is checked before it is broadcast; a larger one is
+joined by shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens import DEFAULT_AS_OF
 from shoplens.functions import exact_mean, furthest_stage, order_count_segment
-from shoplens.operators import interval_join, sessionize
+from shoplens.operators import broadcast_if_small, interval_join, sessionize
 
 ORDERS_ENRICHED_COLUMNS = [
     "order_id", "customer_id", "country", "order_date", "order_status", "total_amount",
@@ -61,7 +63,7 @@ def orders_enriched(
 
 def order_items_enriched(stg_order_items: DataFrame, stg_products: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Each order line with its product and order; orphan lines are dropped."""
-    products = F.broadcast(
+    products = broadcast_if_small(
         stg_products.select("product_id", "brand", "category", "subcategory", F.col("price").alias("current_price"))
     )
     orders = stg_orders.select("order_id", "customer_id", "order_date", F.col("status").alias("order_status"))

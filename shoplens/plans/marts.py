@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import exact_mean, pct, ratio, run_rate, uplift_pct
-from shoplens.operators import expand_month_ticks, rolling_sum_days, rolling_sum_rows
+from shoplens.operators import broadcast_if_small, expand_month_ticks, rolling_sum_days, rolling_sum_rows
 
 
 def conversion_funnel_daily(session_funnel: DataFrame) -> DataFrame:
@@ -85,8 +85,9 @@ def product_performance(
         F.min("_first").alias("first_sold_date"),
         F.max("_last").alias("last_sold_date"),
     )
-    # The catalogue has a fixed size, so its attributes are broadcast.
-    attrs = F.broadcast(stg_products.select("product_id", "brand", "category", "subcategory"))
+    # The catalogue has a fixed size; its attributes are broadcast after a
+    # size check.
+    attrs = broadcast_if_small(stg_products.select("product_id", "brand", "category", "subcategory"))
     if return_key == "order_id":
         lines = stg_order_items.select("order_id", "product_id")
         charged = stg_returns.select("order_id").join(lines, "order_id", "inner")

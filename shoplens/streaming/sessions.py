@@ -104,6 +104,28 @@ def _frame(parts: list[dict]) -> pd.DataFrame:
     return df[_OUT_COLUMNS]
 
 
+def _runs(batches: Iterator[pd.DataFrame], gap_us: int | None) -> list[list[int]]:
+    """The new events of one key as session summaries, vectorized: sorted
+    times are cut where the gap exceeds ``gap_us`` and each run's stage
+    counts are summed with ``reduceat``."""
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
+        return []
+    pdf = pd.concat(frames, ignore_index=True)
+    ts = pdf["event_timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
+    order = np.argsort(ts, kind="stable")
+    ts = ts[order]
+    stage = pdf["event_name"].map(STAGE_OF_EVENT).to_numpy()[order]
+    counts = np.column_stack([np.ones(len(ts), dtype="int64")] + [(stage == c).astype("int64") for c in COUNT_COLUMNS[1:]])
+    if gap_us is None:
+        starts = np.array([0])
+    else:
+        starts = np.concatenate([[0], np.nonzero(np.diff(ts) > gap_us)[0] + 1])
+    ends = np.concatenate([starts[1:] - 1, [len(ts) - 1]])
+    sums = np.add.reduceat(counts, starts, axis=0)
+    return [[int(ts[a]), int(ts[b]), *map(int, row)] for a, b, row in zip(starts, ends, sums)]
+
+
 def make_session_updater(gap_seconds: int = 1800):
     gap_us = int(gap_seconds) * 1_000_000
     gap_ms = int(gap_seconds) * 1000
@@ -121,13 +143,7 @@ def make_session_updater(gap_seconds: int = 1800):
         if state.hasTimedOut:
             closed, keep = old, []
         else:
-            new_rows = []
-            for pdf in batches:
-                ts = pdf["event_timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
-                names = pdf["event_name"].to_numpy()
-                for t, n in zip(ts, names):
-                    counts = [1] + [1 if STAGE_OF_EVENT.get(n) == c else 0 for c in COUNT_COLUMNS[1:]]
-                    new_rows.append([int(t), int(t), *counts])
+            new_rows = _runs(batches, key_gap)
             merged = _merge([list(s) for s in old] + new_rows, key_gap)
             old_by_start = {s[0]: s for s in old}
             changed = [s for s in merged if old_by_start.get(s[0]) != s]
