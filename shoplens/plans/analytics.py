@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import pct
+from shoplens.functions import exact_mean, pct
+from shoplens.operators import expand_month_ticks
 from shoplens.operators.intervals import months_between_starts
 
 # Size of the HyperLogLog sketches (Apache DataSketches, 2^16 buckets):
@@ -174,3 +175,34 @@ def approx_transit_quantiles(stg_deliveries: DataFrame, k: int = QUANTILE_K) ->
         "carrier", "ship_month", "deliveries",
         F.col("_q")[0].cast("int").alias("p50_transit_days"), F.col("_q")[1].cast("int").alias("p95_transit_days"),
     )
+
+
+def membership_fee_revenue_monthly(stg_memberships: DataFrame, as_of) -> DataFrame:
+    """Fee income per calendar month and plan: each monthly tick of a
+    membership bills its monthly fee once. Ticks of memberships without a
+    fee are counted apart so that missing fees stay visible."""
+    ticks = expand_month_ticks(stg_memberships, "started_at", "ended_at", as_of)
+    fee = F.col("monthly_fee")
+    return ticks.groupBy(F.col("tick_month").alias("billing_month"), "plan_name").agg(
+        F.count(F.lit(1)).alias("billed_memberships"),
+        F.sum(fee).cast("decimal(25,2)").alias("fee_revenue"),
+        F.count_if(fee.isNull()).alias("ticks_without_fee"),
+    )
+
+
+def carrier_warehouse_performance(stg_deliveries: DataFrame) -> DataFrame:
+    """Per carrier, warehouse city and ship month: parcels, parcels arrived,
+    on-time share of arrived parcels and mean transit days (1 place)."""
+    arrived = F.col("delivered_at").isNotNull()
+    g = stg_deliveries.groupBy("carrier", "warehouse_city", F.trunc("shipped_at", "month").alias("ship_month")).agg(
+        F.count(F.lit(1)).alias("parcels"),
+        F.count_if(arrived).alias("arrived"),
+        F.count_if(arrived & F.col("is_on_time")).alias("arrived_on_time"),
+        F.sum("transit_days").alias("_t_sum"),
+        F.count("transit_days").alias("_t_n"),
+    )
+    return g.select(
+        "carrier", "warehouse_city", "ship_month", "parcels", "arrived", "arrived_on_time",
+        pct(F.col("arrived_on_time"), F.col("arrived")).alias("on_time_rate"),
+        exact_mean(F.col("_t_sum"), F.col("_t_n"), 1).alias("avg_transit_days"),
+    )

@@ -271,6 +271,14 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.order_total_reconciliation(m.stg_orders, m.stg_order_items)
 
 
+def membership_fee_revenue_monthly(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return analytics.membership_fee_revenue_monthly(_m(spark, data_dir, as_of).stg_memberships, as_of)
+
+
+def carrier_warehouse_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.carrier_warehouse_performance(_m(spark, data_dir).stg_deliveries)
+
+
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_daily_unique_visitors(_m(spark, data_dir).tables.raw("web_events"))
 
