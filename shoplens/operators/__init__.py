@@ -7,7 +7,7 @@ from shoplens.operators.intervals import (
     overlapping_spans,
 )
 from shoplens.operators.sampling import sample_by_key
-from shoplens.operators.sessionize import sessionize
+from shoplens.operators.sessionize import session_rollup, sessionize
 from shoplens.operators.windows import rolling_sum_days, rolling_sum_rows
 
 __all__ = [
@@ -18,5 +18,6 @@ __all__ = [
     "rolling_sum_days",
     "rolling_sum_rows",
     "sample_by_key",
+    "session_rollup",
     "sessionize",
 ]

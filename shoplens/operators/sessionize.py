@@ -110,3 +110,59 @@ def sessionize(
     number = F.when(k.isNotNull(), F.col("_n").cast("long"))
     out = numbered.withColumn(number_col, number).drop("_start", "_n")
     return out.withColumn(id_col, F.concat(k, F.lit("-"), F.col(number_col).cast("string")))
+
+
+def session_rollup(
+    events: DataFrame,
+    counts: dict[str, Column],
+    key: str = "customer_id",
+    ts: str = "event_timestamp",
+    gap_seconds: int = 1800,
+    slice_unit: str = "hour",
+    dedupe_on: str | None = None,
+) -> DataFrame:
+    """One row per session with its start, end and event counts, without
+    tagging every event.
+
+    Events are shuffled once, by (key, time slice). Inside a slice, gaps
+    cut the events into runs, and each run is reduced to a partial summary
+    (first and last time, counts) right there, with no further shuffle.
+    Only these partials move on: per key, ordered by start, a partial opens
+    a new session when it begins more than ``gap_seconds`` after the end of
+    the previous one, and partials of one session are summed. A key's
+    partials number about its active slices plus its sessions, so even a
+    key holding a large share of all events yields a small group.
+
+    ``counts`` maps output names to per-event conditions; each becomes the
+    number of the session's events meeting it. Output columns: ``key``,
+    ``session_number`` (NULL for a NULL key, whose events form one row),
+    ``session_start``, ``session_end``, ``total_events`` and the counts.
+    """
+    k, t = F.col(key), F.col(ts)
+    s = "_slice"
+    sliced = events.withColumn(s, F.date_trunc(slice_unit, t)).repartition(k, F.col(s))
+    if dedupe_on is not None:
+        sliced = sliced.dropDuplicates([key, s, dedupe_on])
+    w_in = Window.partitionBy(key, s).orderBy(ts)
+    prev = F.lag(t).over(w_in)
+    x = sliced.withColumn("_brk", F.when(prev.isNull() | _gap_over(prev, t, gap_seconds), 1).otherwise(0))
+    x = x.withColumn("_run", F.sum("_brk").over(w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    partials = x.groupBy(key, s, "_run").agg(
+        F.min(t).alias("_ps"),
+        F.max(t).alias("_pe"),
+        F.count(F.lit(1)).alias("total_events"),
+        *[F.count_if(cond).alias(name) for name, cond in counts.items()],
+    )
+    w_key = Window.partitionBy(key).orderBy("_ps")
+    prev_end = F.lag("_pe").over(w_key)
+    opens = F.when(prev_end.isNull() | _gap_over(prev_end, F.col("_ps"), gap_seconds), 1).otherwise(0)
+    numbered = partials.withColumn("_open", opens).withColumn(
+        "_n", F.sum("_open").over(w_key.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    numbered = numbered.withColumn("session_number", F.when(k.isNotNull(), F.col("_n").cast("long")))
+    sums = ["total_events", *counts]
+    return numbered.groupBy(key, "session_number").agg(
+        F.min("_ps").alias("session_start"),
+        F.max("_pe").alias("session_end"),
+        *[F.sum(c).cast("long").alias(c) for c in sums],
+    )

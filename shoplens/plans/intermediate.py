@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens import DEFAULT_AS_OF
 from shoplens.functions import exact_mean, furthest_stage, order_count_segment
-from shoplens.operators import broadcast_if_small, interval_join, sessionize
+from shoplens.operators import broadcast_if_small, interval_join, session_rollup, sessionize
 
 ORDERS_ENRICHED_COLUMNS = [
     "order_id", "customer_id", "country", "order_date", "order_status", "total_amount",
@@ -138,15 +138,6 @@ def funnel_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_name").isin(list(FUNNEL_EVENTS)))
 
 
-def stage_counts(event_name):
-    """Aggregate expressions counting each stage's events."""
-    out = []
-    for stage, (count_col, _) in STAGE_COLUMNS.items():
-        names = [n for n, s in FUNNEL_EVENTS.items() if s == stage]
-        out.append(F.count_if(event_name.isin(names)).alias(count_col))
-    return out
-
-
 def with_stage_flags(sessions: DataFrame) -> DataFrame:
     flags = {reached: F.col(count_col) > 0 for count_col, reached in STAGE_COLUMNS.values()}
     sessions = sessions.withColumns(flags)
@@ -154,22 +145,25 @@ def with_stage_flags(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("furthest_stage", furthest_stage(reached))
 
 
-def session_funnel(web_events: DataFrame, gap_seconds: int = 1800, slice_unit: str | None = "hour") -> DataFrame:
+def session_funnel(web_events: DataFrame, gap_seconds: int = 1800, slice_unit: str = "hour") -> DataFrame:
     """Browsing sessions with stage counts and the furthest stage reached.
 
     Takes the event feed as delivered, repeats included: the name filter is
-    pushed into the scan, and repeated events are dropped inside the
-    sessionizer's single shuffle. Non-funnel events are dropped before gaps
-    are measured, so they never bridge two sessions. Events without a
-    customer form one row with NULL session and customer ids.
+    pushed into the scan, repeated events are dropped inside the one
+    event-level shuffle, and sessions are rolled up from per-slice partial
+    summaries. Non-funnel events are dropped before gaps are measured, so
+    they never bridge two sessions. Events without a customer form one row
+    with NULL session and customer ids.
     """
     events = funnel_events(web_events).select("event_id", "customer_id", "event_name", "event_timestamp")
-    tagged = sessionize(events, "customer_id", "event_timestamp", gap_seconds, slice_unit, dedupe_on="event_id")
-    sessions = tagged.groupBy("session_id", "customer_id").agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("total_events"),
-        *stage_counts(F.col("event_name")),
+    counts = {}
+    for stage, (count_col, _) in STAGE_COLUMNS.items():
+        counts[count_col] = F.col("event_name").isin([n for n, s in FUNNEL_EVENTS.items() if s == stage])
+    sessions = session_rollup(
+        events, counts, "customer_id", "event_timestamp", gap_seconds, slice_unit, dedupe_on="event_id"
+    )
+    sessions = sessions.withColumn(
+        "session_id", F.concat(F.col("customer_id"), F.lit("-"), F.col("session_number").cast("string"))
     )
     minutes = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")).cast("double") / 60e6
     sessions = with_stage_flags(sessions.withColumn("session_duration_minutes", minutes))

@@ -75,3 +75,25 @@ def test_repeated_events_are_dropped_inside(spark):
     assert got == _brute(rows)
     ids = {r["event_id"]: r["session_id"] for r in out.collect()}
     assert ids["e0"] == "edge-1" and ids["n0"] is None
+
+
+def test_session_rollup_equals_tagging_then_grouping(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import session_rollup
+
+    rows = _events()
+    df = spark.createDataFrame(rows + rows[:200], "event_id string, customer_id string, event_timestamp timestamp_ntz")
+    df = df.withColumn("odd", (F.hash("event_id") % 2) == 0)
+    rolled = session_rollup(df, {"odd_events": F.col("odd")}, dedupe_on="event_id")
+    tagged = sessionize(df, dedupe_on="event_id").join(df.select("event_id", "odd").distinct(), "event_id")
+    grouped = tagged.groupBy("customer_id", "session_number").agg(
+        F.min("event_timestamp").alias("session_start"),
+        F.max("event_timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_if("odd").alias("odd_events"),
+    )
+    a = sorted(map(tuple, rolled.select(grouped.columns).collect()), key=str)
+    b = sorted(map(tuple, grouped.collect()), key=str)
+    assert a == b
+    assert rolled.where("customer_id is null").count() == 1
