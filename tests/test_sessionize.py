@@ -86,7 +86,7 @@ def test_session_rollup_equals_tagging_then_grouping(spark):
     df = spark.createDataFrame(rows + rows[:200], "event_id string, customer_id string, event_timestamp timestamp_ntz")
     df = df.withColumn("odd", (F.hash("event_id") % 2) == 0)
     rolled = session_rollup(df, {"odd_events": F.col("odd")}, dedupe_on="event_id")
-    tagged = sessionize(df, dedupe_on="event_id").join(df.select("event_id", "odd").distinct(), "event_id")
+    tagged = sessionize(df, dedupe_on="event_id")
     grouped = tagged.groupBy("customer_id", "session_number").agg(
         F.min("event_timestamp").alias("session_start"),
         F.max("event_timestamp").alias("session_end"),
