@@ -5,27 +5,23 @@ at every event more than ``gap_seconds`` after the previous one (compared in
 microseconds, so a gap of exactly ``gap_seconds`` or a tie stays in the
 session). Session numbers count from 1 per key.
 
-A single window partitioned by the key would put all events of one very
-active key into one task. Instead the events are hash-partitioned once by
-(key, time slice), so a hot key spreads over many tasks, and everything
-event-level happens inside those partitions:
-
-1. optional removal of repeated events (a repeat has the same key and time,
-   so it lands in the same slice as its original);
-2. ``lag`` finds each event's predecessor in its slice, and whole-slice
-   window aggregates give the slice's first and last time and its inner
-   session starts;
-3. one summary row per (key, slice) is ranked per key to learn the previous
-   slice's last event and how many sessions started in earlier slices; the
-   summary is shuffled by key and joined back to the events on (key, slice),
-   which keeps the events' partitioning. (The summary branch reads only the
-   key, time and id columns, so Spark plans its own, narrower shuffle of the
-   events for it rather than reusing the wide one.)
-4. a running sum inside the slice gives the session number.
-
-Tied events share a number whatever order a sort leaves them in: of a tie
-group only the row placed first can see a gap, and the running sum uses a
-RANGE frame, so every row of the group includes that row's start.
+Time is cut into buckets exactly ``gap_seconds`` long. Two events of one
+bucket are less than the gap apart, so a bucket never contains a session
+boundary: all of a key's events in one bucket belong to one session, and a
+session can only start at a bucket's first event. Sessionization therefore
+needs, per (key, bucket), just the first and last event time, which are
+combinable aggregates computed before any shuffle:
+
+1. per (key, bucket): first and last time (partial aggregation map-side);
+2. per key, buckets in time order: a bucket opens a session when its first
+   event is more than the gap after the previous bucket's last event; a
+   running count of openings numbers the sessions;
+3. the bucket numbers are joined back to the events on (key, bucket), or,
+   for a session summary, bucket-level counts are summed per session.
+
+No event-level window or sort is needed, and a key holding a large share of
+all events is spread over its buckets; only bucket summaries are grouped by
+key, and a key has at most one per bucket of its active time.
 """
 
 from __future__ import annotations
@@ -33,83 +29,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+EPOCH = "1970-01-01 00:00:00"
+
 
 def _gap_over(prev: Column, cur: Column, gap_seconds: int) -> Column:
     return F.timestamp_diff("MICROSECOND", prev, cur) > F.lit(int(gap_seconds) * 1_000_000)
 
 
+def gap_bucket(ts: Column, gap_seconds: int) -> Column:
+    """Number of the ``gap_seconds``-long time bucket holding ``ts``."""
+    width = F.lit(int(gap_seconds) * 1_000_000)
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+    return ((micros - F.pmod(micros, width)) / width).cast("long")
+
+
+def _distinct_events(events: DataFrame, key: str, bucket: str, dedupe_on: str | None) -> DataFrame:
+    """Repeated events are full copies with the same key and bucket, so a
+    distinct pass inside a (key, bucket) partitioning removes them."""
+    if dedupe_on is None:
+        return events
+    return events.repartition(F.col(key), F.col(bucket)).distinct()
+
+
+def _number_buckets(buckets: DataFrame, key: str, bucket: str, gap_seconds: int) -> DataFrame:
+    """Adds ``_n``, the session number of each (key, bucket) summary row."""
+    w = Window.partitionBy(key).orderBy(bucket)
+    prev_last = F.lag("_last").over(w)
+    opens = F.when(prev_last.isNull() | _gap_over(prev_last, F.col("_first"), gap_seconds), 1).otherwise(0)
+    return buckets.withColumn("_open", opens).withColumn(
+        "_n", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")
+    )
+
+
 def sessionize(
     events: DataFrame,
     key: str = "customer_id",
     ts: str = "event_timestamp",
     gap_seconds: int = 1800,
-    slice_unit: str | None = "hour",
     id_col: str = "session_id",
     number_col: str = "session_number",
     dedupe_on: str | None = None,
 ) -> DataFrame:
     """Add ``session_number`` (bigint) and ``session_id`` (``<key>-<n>``).
 
-    Rows with a NULL key get NULL for both. ``slice_unit`` is a
-    ``date_trunc`` unit used to split hot keys; ``None`` uses one window per
-    key. ``dedupe_on`` names an id column whose repeated rows are full
-    copies; one row per id is kept.
+    Rows with a NULL key get NULL for both. ``dedupe_on`` names an id column
+    whose repeated rows are full copies; one row per id is kept.
     """
-    k, t = F.col(key), F.col(ts)
-    if slice_unit is None:
-        if dedupe_on is not None:
-            events = events.repartition(k).dropDuplicates([key, dedupe_on])
-        w = Window.partitionBy(key).orderBy(ts)
-        prev = F.lag(t).over(w)
-        start = F.when(prev.isNull() | _gap_over(prev, t, gap_seconds), 1).otherwise(0)
-        numbered = events.withColumn("_start", start).withColumn(
-            "_n", F.sum("_start").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-    else:
-        s = "_slice"
-        sliced = events.withColumn(s, F.date_trunc(slice_unit, t)).repartition(k, F.col(s))
-        if dedupe_on is not None:
-            sliced = sliced.dropDuplicates([key, s, dedupe_on])
-        w_in = Window.partitionBy(key, s).orderBy(ts)
-        w_slice = Window.partitionBy(key, s)
-        x = sliced.withColumn("_prev", F.lag(t).over(w_in))
-        x = x.withColumn("_inner_start", F.coalesce(_gap_over(F.col("_prev"), t, gap_seconds), F.lit(False)))
-        x = x.withColumns(
-            {
-                "_first": F.min(t).over(w_slice),
-                "_last": F.max(t).over(w_slice),
-                "_inner": F.count_if("_inner_start").over(w_slice),
-            }
-        )
-        summary = x.groupBy(key, s).agg(
-            F.first("_first").alias("_first"), F.first("_last").alias("_last"), F.first("_inner").alias("_inner")
-        )
-        w_key = Window.partitionBy(key).orderBy(s)
-        prev_last = F.lag("_last").over(w_key)
-        summary = summary.withColumn(
-            "_first_start", prev_last.isNull() | _gap_over(prev_last, F.col("_first"), gap_seconds)
-        ).withColumn("_slice_starts", F.col("_inner") + F.col("_first_start").cast("long"))
-        summary = summary.withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_slice_starts").over(w_key.rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0).cast("long"),
-            ),
-        ).select(F.col(key).alias("_k"), F.col(s).alias("_s"), "_first_start", "_offset")
-        # NULL keys find no summary and get no session number.
-        joined = x.join(summary, (k == F.col("_k")) & (F.col(s) == F.col("_s")), "left").drop("_k", "_s")
-        start = F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(F.col("_inner_start")).cast("long")
-        numbered = joined.withColumn("_start", start).withColumn(
-            "_n",
-            F.col("_offset")
-            + F.sum("_start").over(w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-        numbered = numbered.drop(
-            s, "_prev", "_inner_start", "_first", "_last", "_inner", "_first_start", "_offset"
-        )
-    number = F.when(k.isNotNull(), F.col("_n").cast("long"))
-    out = numbered.withColumn(number_col, number).drop("_start", "_n")
-    return out.withColumn(id_col, F.concat(k, F.lit("-"), F.col(number_col).cast("string")))
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
+    k, b = F.col(key), "_bucket"
+    with_bucket = events.withColumn(b, gap_bucket(F.col(ts), gap_seconds))
+    rows = _distinct_events(with_bucket, key, b, dedupe_on)
+    # First and last times do not change when repeats are dropped, so the
+    # summary reads the events before the distinct pass and aggregates
+    # map-side.
+    buckets = with_bucket.groupBy(key, b).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    numbers = _number_buckets(buckets, key, b, gap_seconds).select(
+        F.col(key).alias("_k"), F.col(b).alias("_b"), "_n"
+    )
+    # NULL keys find no bucket row and get no session number.
+    tagged = rows.join(numbers, (k == F.col("_k")) & (F.col(b) == F.col("_b")), "left")
+    tagged = tagged.withColumn(number_col, F.when(k.isNotNull(), F.col("_n"))).drop("_k", "_b", "_n", b)
+    return tagged.withColumn(id_col, F.concat(k, F.lit("-"), F.col(number_col).cast("string")))
 
 
 def session_rollup(
@@ -118,51 +99,34 @@ def session_rollup(
     key: str = "customer_id",
     ts: str = "event_timestamp",
     gap_seconds: int = 1800,
-    slice_unit: str = "hour",
     dedupe_on: str | None = None,
 ) -> DataFrame:
     """One row per session with its start, end and event counts, without
     tagging every event.
 
-    Events are shuffled once, by (key, time slice). Inside a slice, gaps
-    cut the events into runs, and each run is reduced to a partial summary
-    (first and last time, counts) right there, with no further shuffle.
-    Only these partials move on: per key, ordered by start, a partial opens
-    a new session when it begins more than ``gap_seconds`` after the end of
-    the previous one, and partials of one session are summed. A key's
-    partials number about its active slices plus its sessions, so even a
-    key holding a large share of all events yields a small group.
-
+    Events are reduced to one summary per (key, bucket) with their counts;
+    buckets are numbered into sessions per key and summed per session.
     ``counts`` maps output names to per-event conditions; each becomes the
     number of the session's events meeting it. Output columns: ``key``,
     ``session_number`` (NULL for a NULL key, whose events form one row),
     ``session_start``, ``session_end``, ``total_events`` and the counts.
     """
-    k, t = F.col(key), F.col(ts)
-    s = "_slice"
-    sliced = events.withColumn(s, F.date_trunc(slice_unit, t)).repartition(k, F.col(s))
-    if dedupe_on is not None:
-        sliced = sliced.dropDuplicates([key, s, dedupe_on])
-    w_in = Window.partitionBy(key, s).orderBy(ts)
-    prev = F.lag(t).over(w_in)
-    x = sliced.withColumn("_brk", F.when(prev.isNull() | _gap_over(prev, t, gap_seconds), 1).otherwise(0))
-    x = x.withColumn("_run", F.sum("_brk").over(w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    partials = x.groupBy(key, s, "_run").agg(
-        F.min(t).alias("_ps"),
-        F.max(t).alias("_pe"),
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
+    k, b = F.col(key), "_bucket"
+    with_bucket = events.withColumn(b, gap_bucket(F.col(ts), gap_seconds))
+    rows = _distinct_events(with_bucket, key, b, dedupe_on)
+    buckets = rows.groupBy(key, b).agg(
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("total_events"),
         *[F.count_if(cond).alias(name) for name, cond in counts.items()],
     )
-    w_key = Window.partitionBy(key).orderBy("_ps")
-    prev_end = F.lag("_pe").over(w_key)
-    opens = F.when(prev_end.isNull() | _gap_over(prev_end, F.col("_ps"), gap_seconds), 1).otherwise(0)
-    numbered = partials.withColumn("_open", opens).withColumn(
-        "_n", F.sum("_open").over(w_key.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    numbered = numbered.withColumn("session_number", F.when(k.isNotNull(), F.col("_n").cast("long")))
+    numbered = _number_buckets(buckets, key, b, gap_seconds)
+    numbered = numbered.withColumn("session_number", F.when(k.isNotNull(), F.col("_n")))
     sums = ["total_events", *counts]
     return numbered.groupBy(key, "session_number").agg(
-        F.min("_ps").alias("session_start"),
-        F.max("_pe").alias("session_end"),
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
         *[F.sum(c).cast("long").alias(c) for c in sums],
     )

@@ -145,13 +145,12 @@ def with_stage_flags(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("furthest_stage", furthest_stage(reached))
 
 
-def session_funnel(web_events: DataFrame, gap_seconds: int = 1800, slice_unit: str = "hour") -> DataFrame:
+def session_funnel(web_events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Browsing sessions with stage counts and the furthest stage reached.
 
     Takes the event feed as delivered, repeats included: the name filter is
     pushed into the scan, repeated events are dropped inside the one
-    event-level shuffle, and sessions are rolled up from per-slice partial
-    summaries. Non-funnel events are dropped before gaps are measured, so
+    event-level shuffle, and sessions are summed from per-bucket summaries. Non-funnel events are dropped before gaps are measured, so
     they never bridge two sessions. Events without a customer form one row
     with NULL session and customer ids.
     """
@@ -159,9 +158,7 @@ def session_funnel(web_events: DataFrame, gap_seconds: int = 1800, slice_unit: s
     counts = {}
     for stage, (count_col, _) in STAGE_COLUMNS.items():
         counts[count_col] = F.col("event_name").isin([n for n, s in FUNNEL_EVENTS.items() if s == stage])
-    sessions = session_rollup(
-        events, counts, "customer_id", "event_timestamp", gap_seconds, slice_unit, dedupe_on="event_id"
-    )
+    sessions = session_rollup(events, counts, "customer_id", "event_timestamp", gap_seconds, dedupe_on="event_id")
     sessions = sessions.withColumn(
         "session_id", F.concat(F.col("customer_id"), F.lit("-"), F.col("session_number").cast("string"))
     )
@@ -175,8 +172,8 @@ def session_funnel(web_events: DataFrame, gap_seconds: int = 1800, slice_unit: s
     )
 
 
-def sessionize_events(web_events: DataFrame, gap_seconds: int = 1800, slice_unit: str | None = "hour") -> DataFrame:
+def sessionize_events(web_events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Every distinct event, any name, tagged with its session number and id.
     Takes the feed as delivered; repeats are dropped inside the sessionizer."""
     events = web_events.select("event_id", "customer_id", "event_name", "event_timestamp")
-    return sessionize(events, "customer_id", "event_timestamp", gap_seconds, slice_unit, dedupe_on="event_id")
+    return sessionize(events, "customer_id", "event_timestamp", gap_seconds, dedupe_on="event_id")

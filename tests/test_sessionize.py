@@ -1,6 +1,6 @@
-"""Sessionization: slice-split plan equals a per-key plan and a brute-force
-version, on made-up events with ties, exact 30-minute gaps, slice
-boundaries, long sessions spanning many slices, repeats and NULL keys."""
+"""Sessionization equals a brute-force version on made-up events with ties,
+exact gaps, bucket boundaries, long sessions spanning many buckets, repeats
+and NULL keys."""
 
 import datetime as dt
 import random
@@ -53,16 +53,13 @@ def _events():
     return rows
 
 
-def test_slice_split_equals_per_key_and_brute_force(spark):
+def test_bucketed_plan_equals_brute_force(spark):
     rows = _events()
     df = spark.createDataFrame(rows, "event_id string, customer_id string, event_timestamp timestamp_ntz")
-    expected = _brute(rows)
-    for unit in ("hour", "minute", None):
-        got = {
-            r["event_id"]: r["session_number"]
-            for r in sessionize(df.repartition(7), slice_unit=unit).collect()
-        }
-        assert got == expected, unit
+    for gap in (1800, 60, 7200):
+        expected = _brute(rows, gap)
+        got = {r["event_id"]: r["session_number"] for r in sessionize(df.repartition(7), gap_seconds=gap).collect()}
+        assert got == expected, gap
 
 
 def test_repeated_events_are_dropped_inside(spark):
