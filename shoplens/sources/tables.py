@@ -58,12 +58,6 @@ def read_raw(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet
 CLUSTER_COLUMN = {"order_items": "order_id"}
 
 
-# Tables with a wide text column (event properties): their repeats are
-# removed by key with ``dropDuplicates``, which lets a consumer that does not
-# read the wide column skip it in the scan.
-KEY_DEDUPE = ("web_events",)
-
-
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     """One row per distinct row.
 
@@ -77,8 +71,6 @@ def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     """
     if table not in REPEATING_TABLES:
         return df
-    if table in KEY_DEDUPE:
-        return df.dropDuplicates([key_of(table)])
     return df.repartition(CLUSTER_COLUMN.get(table, key_of(table))).distinct()
 
 
