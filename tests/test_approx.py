@@ -1,7 +1,6 @@
 """Approximate reports stay within their stated error of exact answers
 computed by brute force in DuckDB."""
 
-import math
 
 import pytest
 

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from shoplens.plans import jobs
 from shoplens.plans.build import build_marts
 from shoplens.schemas import RAW_TABLES
@@ -13,8 +15,6 @@ from shoplens.sources.publish import latest_version, read_published
 from shoplens.sources.tables import SchemaMismatch, read_raw
 from tests.compare import data_dir
 
-import pytest
-
 
 def _copy_tables(spark, src, dst, replace=None):
     for t in RAW_TABLES:

@@ -4,7 +4,6 @@ a run stops and resumes from its checkpoint."""
 
 import os
 import tempfile
-import time
 
 import pytest
 from pyspark.sql import functions as F
