@@ -316,3 +316,17 @@ def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "events-csv")
     write_csv(events, path)
     return read_csv(spark, path, events.schema)
+
+
+def data_test_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every declared assertion of the shop's tables and models, one row
+    each, after building the models over ``data_dir``."""
+    from shoplens.plans.build import compute_marts
+
+    m = _m(spark, data_dir, as_of)
+    relations = {f"raw.{t}": m.tables.raw(t) for t in RAW_TABLES}
+    for name in m.STAGING + m.INTERMEDIATE:
+        relations[name] = getattr(m, name)
+    shared = {name: getattr(m, name) for name in m.INTERMEDIATE}
+    relations.update(compute_marts(m, shared, as_of))
+    return quality.run_checks(relations, quality.shop_assertions())

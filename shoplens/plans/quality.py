@@ -7,6 +7,7 @@ Every check over several tables is one aggregate per table, combined with
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -198,3 +199,136 @@ def model_test_report(models: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     frames = [key_test_rows("model", name, df, key) for name, (df, key) in models.items()]
     out = _union(frames).withColumn("status", _status("failures"))
     return out.select("model", "column_name", "test_name", "failures", "status")
+
+
+@dataclass(frozen=True)
+class Assertion:
+    """One declared column assertion on a named relation.
+
+    ``test`` is ``unique``, ``not_null``, ``accepted_values`` (with
+    ``values``) or ``relationships`` (with ``parent`` and ``parent_column``).
+    Failures count offending rows, except ``unique`` (values held by more
+    than one row) and ``accepted_values`` (distinct values outside the list).
+    NULL passes every test but ``not_null``.
+    """
+
+    relation: str
+    column: str
+    test: str
+    values: tuple = ()
+    parent: str | None = None
+    parent_column: str | None = None
+
+
+def _row_level_failures(df: DataFrame, relation: str, tests: list[Assertion]) -> DataFrame:
+    """not_null and accepted_values assertions of one relation, one pass."""
+    aggs = []
+    for i, a in enumerate(tests):
+        c = F.col(a.column)
+        if a.test == "not_null":
+            aggs.append(F.count_if(c.isNull()).alias(f"f{i}"))
+        else:
+            aggs.append(F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(a.values)), c)).alias(f"f{i}"))
+    counts = df.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(F.lit(a.column).alias("column_name"), F.lit(a.test).alias("test_name"), F.col(f"f{i}").cast("long").alias("failures"))
+            for i, a in enumerate(tests)
+        ]
+    )
+    return counts.select(F.explode(rows).alias("r")).select(
+        F.lit(relation).alias("relation"), "r.column_name", "r.test_name", "r.failures"
+    )
+
+
+def _relationship_failures(df: DataFrame, parent: DataFrame, a: Assertion) -> DataFrame:
+    bad = orphans(df.select(a.column), a.column, parent, a.parent_column)
+    return bad.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+        F.lit(a.relation).alias("relation"), F.lit(a.column).alias("column_name"),
+        F.lit("relationships").alias("test_name"), "failures",
+    )
+
+
+def run_checks(relations: dict[str, DataFrame], assertions: list[Assertion]) -> DataFrame:
+    """Report with one row per assertion: relation, column_name, test_name,
+    failures and status. Assertions of one relation share aggregate passes,
+    and the whole report is one Spark job."""
+    frames = []
+    by_relation: dict[str, list[Assertion]] = {}
+    for a in assertions:
+        by_relation.setdefault(a.relation, []).append(a)
+    for relation, tests in by_relation.items():
+        df = relations[relation]
+        keyed = {a.column for a in tests if a.test == "unique"}
+        for column in sorted(keyed):
+            pair = key_test_rows("relation", relation, df, column)
+            wanted = {a.test for a in tests if a.column == column and a.test in ("unique", "not_null")}
+            frames.append(pair.where(F.col("test_name").isin(list(wanted))))
+        rest = [a for a in tests if a.test in ("not_null", "accepted_values") and not (a.test == "not_null" and a.column in keyed)]
+        if rest:
+            frames.append(_row_level_failures(df, relation, rest))
+        for a in tests:
+            if a.test == "relationships":
+                frames.append(_relationship_failures(df, relations[a.parent], a))
+    out = _union([f.select("relation", "column_name", "test_name", "failures") for f in frames])
+    return out.withColumn("status", _status("failures"))
+
+
+def _key(relation: str, column: str) -> list[Assertion]:
+    return [Assertion(relation, column, "unique"), Assertion(relation, column, "not_null")]
+
+
+SEGMENTS = ("never_ordered", "one_time", "repeat", "loyal")
+FURTHEST_STAGES = ("bounce", "page_view", "product_view", "add_to_cart", "checkout_start", "purchase")
+
+
+def shop_assertions() -> list[Assertion]:
+    """The shop's declared assertions on raw tables, staging and
+    intermediate models and marts."""
+    out: list[Assertion] = []
+    for table in RAW_TABLES:
+        out += _key(f"raw.{table}", key_of(table))
+    staging = {
+        "stg_customers": "customer_id", "stg_products": "product_id", "stg_events": "event_id",
+        "stg_orders": "order_id", "stg_order_items": "order_item_id", "stg_deliveries": "delivery_id",
+        "stg_returns": "return_id", "stg_memberships": "membership_id", "stg_membership_benefits": "benefit_id",
+    }
+    for relation, column in staging.items():
+        out += _key(relation, column)
+
+    def accepted(relation, column, table_column):
+        return Assertion(relation, column, "accepted_values", tuple(ACCEPTED_VALUES[table_column]))
+
+    out += [
+        accepted("stg_customers", "country", ("customers", "country")),
+        accepted("stg_products", "category", ("products", "category")),
+        accepted("stg_events", "event_name", ("web_events", "event_name")),
+        accepted("stg_orders", "status", ("shop_orders", "status")),
+        Assertion("stg_orders", "net_amount", "not_null"),
+        Assertion("stg_order_items", "order_id", "not_null"),
+        Assertion("stg_order_items", "order_id", "relationships", parent="stg_orders", parent_column="order_id"),
+        Assertion("stg_deliveries", "order_id", "not_null"),
+        Assertion("stg_memberships", "customer_id", "not_null"),
+        accepted("stg_memberships", "status", ("memberships", "status")),
+        accepted("stg_membership_benefits", "benefit_type", ("membership_benefits", "benefit_type")),
+    ]
+    out += _key("orders_enriched", "order_id") + _key("order_items_enriched", "order_item_id")
+    out += _key("customer_order_summary", "customer_id") + _key("session_funnel", "session_id")
+    out += [
+        Assertion("customer_order_summary", "customer_segment", "accepted_values", SEGMENTS),
+        Assertion("session_funnel", "furthest_stage", "accepted_values", FURTHEST_STAGES),
+        Assertion("conversion_funnel_daily", "session_date", "not_null"),
+    ]
+    out += _key("product_performance", "product_id")
+    out += [
+        Assertion("delivery_performance_weekly", "order_week", "not_null"),
+        Assertion("returns_analysis_monthly", "return_month", "not_null"),
+    ]
+    out += _key("customer_ltv", "customer_id")
+    out += [
+        Assertion("customer_ltv", "customer_segment", "accepted_values", SEGMENTS[1:]),
+        Assertion("revenue_daily", "order_date", "not_null"),
+    ]
+    out += _key("membership_impact", "customer_id")
+    out += [Assertion("membership_retention", "start_cohort", "not_null")]
+    return out
