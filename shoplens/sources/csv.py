@@ -57,7 +57,8 @@ def _header_name(name: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    csv_lines(df).write.mode(mode).option("lineSep", "\n").text(path)
+    # One file per partition: a file split by a record limit would lose its header.
+    csv_lines(df).write.mode(mode).option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
