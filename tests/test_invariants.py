@@ -77,3 +77,13 @@ def test_plan_has_no_python_or_cartesian_step(spark, folder, name):
     plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, (name, bad)
+
+
+def test_session_funnel_scan_is_pruned_and_filtered(spark, folder):
+    plan = jobs.session_funnel(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "properties" not in plan
+    assert "PushedFilters: [In(event_name" in plan
+    # Events are shuffled once, for removing repeats; everything after works
+    # on per-bucket summaries.
+    assert plan.count("Exchange hashpartitioning(customer_id") >= 1
+    assert "Window" in plan and "SortMergeJoin" not in plan
