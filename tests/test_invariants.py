@@ -87,3 +87,16 @@ def test_session_funnel_scan_is_pruned_and_filtered(spark, folder):
     # on per-bucket summaries.
     assert plan.count("Exchange hashpartitioning(customer_id") >= 1
     assert "Window" in plan and "SortMergeJoin" not in plan
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from shoplens.operators import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    a = small.join(broadcast_if_small(small, max_rows=100), "id")._jdf.queryExecution().executedPlan().toString()
+    b = spark.range(5).join(broadcast_if_small(big, max_rows=100), "id")
+    assert "BroadcastHashJoin" in a
+    assert b.count() == 5
+    hinted = broadcast_if_small(big, max_rows=100)._jdf.queryExecution().logical().toString()
+    assert "ResolvedHint" not in hinted and "broadcast" not in hinted.lower()
