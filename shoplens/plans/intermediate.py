@@ -139,6 +139,7 @@ def funnel_events(events: DataFrame) -> DataFrame:
 
 
 def with_stage_flags(sessions: DataFrame) -> DataFrame:
+    """Adds the reached_* flags and the furthest stage from stage counts."""
     flags = {reached: F.col(count_col) > 0 for count_col, reached in STAGE_COLUMNS.values()}
     sessions = sessions.withColumns(flags)
     reached = {stage: F.col(r) for stage, (_, r) in STAGE_COLUMNS.items()}
@@ -150,9 +151,10 @@ def session_funnel(web_events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
     Takes the event feed as delivered, repeats included: the name filter is
     pushed into the scan, repeated events are dropped inside the one
-    event-level shuffle, and sessions are summed from per-bucket summaries. Non-funnel events are dropped before gaps are measured, so
-    they never bridge two sessions. Events without a customer form one row
-    with NULL session and customer ids.
+    event-level shuffle, and sessions are summed from per-bucket summaries.
+    Non-funnel events are dropped before gaps are measured, so they never
+    bridge two sessions. Events without a customer form one row with NULL
+    session and customer ids.
     """
     events = funnel_events(web_events).select("event_id", "customer_id", "event_name", "event_timestamp")
     counts = {}
