@@ -10,6 +10,8 @@ temporary views under their names.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import DEFAULT_AS_OF
@@ -47,24 +49,38 @@ def compute_marts(m: ShopModels, shared: dict[str, DataFrame], as_of) -> dict[st
     }
 
 
-def build_marts(spark: SparkSession, raw_dir: str, dst_root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _write_all(frames: dict[str, tuple[DataFrame, str]], parallel: int) -> None:
+    """Write independent DataFrames as concurrent Spark jobs, so small ones
+    do not leave the cluster idle while others run."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(df.write.parquet, path) for df, path in frames.values()]
+        for f in futures:
+            f.result()
+
+
+def build_marts(
+    spark: SparkSession, raw_dir: str, dst_root: str, as_of=DEFAULT_AS_OF, parallel: int = 4
+) -> DataFrame:
     """Build every mart from the raw tables in ``raw_dir`` and publish them
-    under ``dst_root``. Returns (mart_name, domain, row_count)."""
+    under ``dst_root``. Returns (mart_name, domain, row_count).
+
+    The shared intermediate models are written first, then the marts; within
+    each phase up to ``parallel`` tables are written at once.
+    """
     m = ShopModels(spark, raw_dir, as_of)
     version = new_version()
     out = version_dir(dst_root, version)
+    paths = {name: f"{out}/intermediate/{name}" for name in SHARED}
+    _write_all({name: (getattr(m, name), paths[name]) for name in SHARED}, parallel)
     shared = {}
     for name in SHARED:
-        path = f"{out}/intermediate/{name}"
-        getattr(m, name).write.parquet(path)
-        shared[name] = spark.read.parquet(path)
+        shared[name] = spark.read.parquet(paths[name])
         shared[name].createOrReplaceTempView(name)
     for name in ShopModels.STAGING:
         getattr(m, name).createOrReplaceTempView(name)
-    report = []
-    for name, df in compute_marts(m, shared, as_of).items():
-        path = f"{out}/{MART_DOMAINS[name]}/{name}"
-        df.write.parquet(path)
-        report.append((name, MART_DOMAINS[name], spark.read.parquet(path).count()))
+    marts = compute_marts(m, shared, as_of)
+    mart_paths = {name: f"{out}/{MART_DOMAINS[name]}/{name}" for name in marts}
+    _write_all({name: (df, mart_paths[name]) for name, df in marts.items()}, parallel)
+    report = [(name, MART_DOMAINS[name], spark.read.parquet(mart_paths[name]).count()) for name in marts]
     publish(spark, dst_root, version)
     return spark.createDataFrame(report, "mart_name string, domain string, row_count bigint")
