@@ -11,6 +11,8 @@ tables readable.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,29 +46,39 @@ def classify_rows(raw: DataFrame) -> DataFrame:
     return flagged.withColumn("_bad", bad).drop("_conflict_key", "_conflict")
 
 
-def load_raw_tables(spark: SparkSession, src_dir: str, dst_root: str, fmt: str = "parquet") -> DataFrame:
+def _load_table(spark: SparkSession, src_dir: str, out: str, table: str, fmt: str) -> tuple:
+    raw = read_raw(spark, src_dir, table, fmt)
+    cols = raw.columns
+    classified = classify_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classified.where(~F.col("_bad")).select(*cols).write.parquet(f"{out}/raw/{table}")
+        classified.where(F.col("_bad")).select(*cols).write.parquet(f"{out}/quarantine/{table}")
+        stats = classified.agg(
+            F.sum("_copies").alias("read"), F.count(F.lit(1)).alias("distinct"), F.count_if("_bad").alias("bad")
+        ).first()
+    finally:
+        classified.unpersist()
+    read = int(stats["read"] or 0)
+    distinct = int(stats["distinct"])
+    bad = int(stats["bad"])
+    return (table, read, read - distinct, bad, distinct - bad)
+
+
+def load_raw_tables(
+    spark: SparkSession, src_dir: str, dst_root: str, fmt: str = "parquet", parallel: int = 3
+) -> DataFrame:
     """Load every raw table from ``src_dir`` (Parquet, or CSV files with a
     header when ``fmt='csv'``) and publish a new version under ``dst_root``
     with ``raw/<table>`` and ``quarantine/<table>`` Parquet folders.
-    Returns the per-table counts."""
+    Returns the per-table counts. Up to ``parallel`` tables load at once as
+    concurrent Spark jobs."""
     version = new_version()
     out = version_dir(dst_root, version)
-    report = []
+    # Schemas are checked for every table before any data is written.
     for table in RAW_TABLES:
-        raw = read_raw(spark, src_dir, table, fmt)
-        cols = raw.columns
-        classified = classify_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            classified.where(~F.col("_bad")).select(*cols).write.parquet(f"{out}/raw/{table}")
-            classified.where(F.col("_bad")).select(*cols).write.parquet(f"{out}/quarantine/{table}")
-            stats = classified.agg(
-                F.sum("_copies").alias("read"), F.count(F.lit(1)).alias("distinct"), F.count_if("_bad").alias("bad")
-            ).first()
-        finally:
-            classified.unpersist()
-        read = int(stats["read"] or 0)
-        distinct = int(stats["distinct"])
-        bad = int(stats["bad"])
-        report.append((table, read, read - distinct, bad, distinct - bad))
+        read_raw(spark, src_dir, table, fmt)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_load_table, spark, src_dir, out, t, fmt) for t in RAW_TABLES]
+        report = [f.result() for f in futures]
     publish(spark, dst_root, version)
     return spark.createDataFrame(report, REPORT_SCHEMA)
