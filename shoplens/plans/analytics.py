@@ -206,3 +206,24 @@ def carrier_warehouse_performance(stg_deliveries: DataFrame) -> DataFrame:
         pct(F.col("arrived_on_time"), F.col("arrived")).alias("on_time_rate"),
         exact_mean(F.col("_t_sum"), F.col("_t_n"), 1).alias("avg_transit_days"),
     )
+
+
+def time_to_first_order(customer_order_summary: DataFrame) -> DataFrame:
+    """Per signup cohort: customers, those who ordered, and the days from
+    registration to the first order (mean to 1 place, interpolated median).
+    Customers without a registration date belong to no cohort."""
+    days = F.datediff("first_order_date", "registration_date")
+    rows = customer_order_summary.where(F.col("signup_cohort").isNotNull()).withColumn("_days", days)
+    g = rows.groupBy("signup_cohort").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("lifetime_orders") > 0).alias("ordering_customers"),
+        F.sum("_days").alias("_sum"),
+        F.count("_days").alias("_n"),
+        F.percentile("_days", 0.5).alias("median_days_to_first_order"),
+    )
+    return g.select(
+        "signup_cohort", "customers", "ordering_customers",
+        pct(F.col("ordering_customers"), F.col("customers")).alias("ordering_pct"),
+        exact_mean(F.col("_sum"), F.col("_n"), 1).alias("avg_days_to_first_order"),
+        F.col("median_days_to_first_order").cast("double"),
+    )

@@ -275,6 +275,10 @@ def membership_fee_revenue_monthly(spark: SparkSession, data_dir: str, as_of=DEF
     return analytics.membership_fee_revenue_monthly(_m(spark, data_dir, as_of).stg_memberships, as_of)
 
 
+def time_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.time_to_first_order(_m(spark, data_dir).customer_order_summary)
+
+
 def carrier_warehouse_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.carrier_warehouse_performance(_m(spark, data_dir).stg_deliveries)
 
