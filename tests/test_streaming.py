@@ -114,3 +114,20 @@ def test_order_stream_counts_resent_orders_once(spark):
     sj._run(od.order_revenue_daily(src, f"{work}/store", f"{work}/daily", f"{work}/ck"))
     daily = spark.read.parquet(f"{work}/daily").select(*od.DAILY_COLUMNS)
     _check(daily, folder, "stream_order_revenue_daily")
+
+
+def test_hourly_counts_over_many_batches(spark):
+    folder = data_dir("sf0.01")
+    feed, _ = _split_feed(spark, folder, "web_events", WEB_EVENTS, 4)
+    src_dir = tempfile.mkdtemp(prefix="shoplens-stream-")
+    os.rename(feed, os.path.join(src_dir, "web_events.parquet"))
+    work = tempfile.mkdtemp(prefix="shoplens-run-")
+    clean, counts = f"{work}/clean", f"{work}/counts"
+    src = stream_table(spark, src_dir, "web_events", WEB_EVENTS, max_files_per_trigger=1)
+    sj._run(ev.dedupe_events(src, clean, f"{work}/ck/dedupe"))
+    # A file limit feeds the dates over several batches in no particular
+    # order; each batch recounts the dates it touched.
+    stream = spark.readStream.schema(ev.STORED_EVENTS).option("maxFilesPerTrigger", 200).parquet(clean)
+    sj._run(ev.hourly_event_counts(stream, clean, counts, f"{work}/ck/hourly"))
+    got = spark.read.schema(ev.HOURLY).parquet(counts).drop("event_date")
+    _check(got, folder, "stream_hourly_event_counts")
