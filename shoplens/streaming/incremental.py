@@ -89,3 +89,32 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
         .partitionBy(column)
         .parquet(path)
     )
+
+
+def compact_partitions(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    column: str,
+    dates: list,
+    transform=None,
+) -> None:
+    """Rewrite the given date partitions with one file each, optionally
+    passing their rows through ``transform`` first (for example to keep only
+    the newest version of each row).
+
+    Run it only for dates no stream still writes to, such as dates older
+    than the allowed lateness. The rows are checkpointed to the session's
+    checkpoint folder before the partitions are replaced, because a table
+    cannot be overwritten from a plan that still reads it.
+    """
+    from shoplens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    rows = read_partitions(spark, path, schema, column, dates)
+    if rows is None:
+        return
+    if transform is not None:
+        rows = transform(rows)
+    frozen = rows.checkpoint(eager=True)
+    replace_partitions(frozen, path, column)

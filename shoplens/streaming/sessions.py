@@ -281,3 +281,15 @@ def abandoned_carts(resolved: DataFrame, input_complete: bool = False) -> DataFr
         s = s.where(F.col("closed"))
     s = s.where((F.col("add_to_carts") > 0) & (F.col("purchases") == 0))
     return s.select("customer_id", "session_start", "session_end", "add_to_carts")
+
+
+def compact_session_log(spark: SparkSession, log_path: str, dates: list) -> None:
+    """Keep only the newest live version of each session in the given date
+    partitions of the log, one file per date. Run it for dates whose
+    sessions are all closed."""
+    from shoplens.streaming.incremental import compact_partitions
+
+    compact_partitions(
+        spark, log_path, SESSION_VERSION, "session_date", dates,
+        transform=lambda rows: resolve_sessions(rows.dropDuplicates()).select(*SESSION_VERSION.fieldNames()),
+    )

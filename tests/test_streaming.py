@@ -131,3 +131,17 @@ def test_hourly_counts_over_many_batches(spark):
     sj._run(ev.hourly_event_counts(stream, clean, counts, f"{work}/ck/hourly"))
     got = spark.read.schema(ev.HOURLY).parquet(counts).drop("event_date")
     _check(got, folder, "stream_hourly_event_counts")
+
+
+def test_compacting_the_session_log_keeps_the_sessions(spark):
+    folder = ODD
+    work = tempfile.mkdtemp(prefix="shoplens-run-")
+    src = stream_table(spark, folder, "web_events", WEB_EVENTS)
+    sj._run(ev.dedupe_events(src, f"{work}/clean", f"{work}/ck/dedupe"))
+    sj._run(ss.maintain_sessions(ev.clean_event_stream(spark, f"{work}/clean"), f"{work}/log", None, f"{work}/ck/s"))
+    before = sorted(map(tuple, ss.read_sessions(spark, f"{work}/log").collect()), key=str)
+    dates = [r[0] for r in spark.read.parquet(f"{work}/log").select("session_date").distinct().collect()]
+    ss.compact_session_log(spark, f"{work}/log", dates)
+    after = sorted(map(tuple, ss.read_sessions(spark, f"{work}/log").collect()), key=str)
+    assert before == after
+    assert spark.read.parquet(f"{work}/log").where("deleted").count() == 0
