@@ -1,0 +1,19 @@
+"""Written intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shoplens.session import new_run_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read again.
+
+    It is computed once, its lineage ends there, and a lost executor costs no
+    more than its own tasks. The folder stays until the checkpoint folder is
+    cleared, since the returned DataFrame reads it lazily.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
