@@ -110,6 +110,13 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "text"):
+        shingles, bounds = shingle_hashes(*word_hashes(batch.column("text")))
+        sets = [np.unique(shingles[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shingles": pa.array(sets, pa.list_(pa.int64()))})
+
+
 def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough; ``texts`` has one text per doc_id."""
     a, b = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
@@ -159,27 +166,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = written(confirmed_links(near, texts), "links")
     groups = connected_components(links)
 
-    # Documents of one band that are still apart: every such pair is looked at.
+    # Documents of one band that are still apart: every such pair is looked at, and
+    # compared in full inside the join, so that only links leave it.
     placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     mixed = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    apart = written(
-        placed.join(mixed.where("low < high").select("band"), "band").join(sketches, "doc_id"), "bands-apart"
+    apart = written(placed.join(mixed.where("low < high").select("band"), "band"), "bands-apart")
+    sets = texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _full_sets, "doc_id bigint, shingles array<bigint>"
     )
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = (
-        x.join(
-            y,
-            (F.col("x.band") == F.col("y.band"))
-            & (F.col("x.component_id") < F.col("y.component_id"))
-            & _may_be_similar("x", "y"),
-        )
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .distinct()
-        .join(near, ["a", "b"], "left_anti")
+    full = written(sketches.join(sets, "doc_id"), "full-sets")
+    x, y = (apart.join(full, "doc_id").alias(name) for name in "xy")
+    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    alike = 100 * both >= SIMILAR_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles") - both)
+    others = (F.col("x.band") == F.col("y.band")) & (F.col("x.component_id") < F.col("y.component_id"))
+    more = x.join(y, others & _may_be_similar("x", "y") & alike).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
     )
-    groups = connected_components(links.unionByName(confirmed_links(rest, texts)))
+    groups = connected_components(links.unionByName(more))
     component = F.coalesce("component_id", "first_id", "doc_id")
     return (
         members.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
