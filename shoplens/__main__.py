@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--raw", required=True)
     run.add_argument("--out", required=True)
+    run.add_argument("--as-of", help="date that closes open memberships, for jobs that depend on it")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -62,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
         job = getattr(jobs, args.job, None) or getattr(stream_jobs, args.job, None)
         if job is None or args.job.startswith("_"):
             parser.error(f"unknown job {args.job}")
-        job(spark, args.raw).write.mode("errorifexists").parquet(args.out)
+        dated = {} if args.as_of is None else {"as_of": args.as_of}
+        if dated and "as_of" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not depend on a date")
+        job(spark, args.raw, **dated).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

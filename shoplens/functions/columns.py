@@ -71,8 +71,10 @@ def uplift_pct(sum_a: Column, n_a: Column, sum_b: Column, n_b: Column) -> Column
     Worked on the exact sums so that unrounded means are compared; NULL unless
     both means exist and b is positive.
     """
-    num = (sum_a * _dec(n_b) - sum_b * _dec(n_a)) * F.lit(100)
-    den = sum_b * _dec(n_a)
+    # Narrow enough that the quotient keeps its places: of 38 digits Spark would
+    # spend so many on the whole part that it would round twice.
+    num = ((sum_a * _dec(n_b) - sum_b * _dec(n_a)) * F.lit(100)).cast("decimal(26,2)")
+    den = (sum_b * _dec(n_a)).cast("decimal(24,2)")
     ok = (n_a > 0) & (n_b > 0) & (sum_b > 0)
     return F.when(ok, F.round(F.try_divide(num, den), 2).cast("double"))
 
@@ -84,13 +86,13 @@ def order_count_segment(orders: Column) -> Column:
     return expr
 
 
-def furthest_stage(reached: dict[str, Column], default: str = "bounce") -> Column:
-    """Label of the deepest stage whose flag is true, regardless of event order."""
+def furthest_stage(reached: dict[str, Column]) -> Column:
+    """Label of the deepest stage whose flag is true, regardless of event order; NULL without one."""
     expr = None
     for stage in STAGES_DEEPEST_FIRST:
         cond = reached[stage]
         expr = F.when(cond, F.lit(stage)) if expr is None else expr.when(cond, F.lit(stage))
-    return expr.otherwise(F.lit(default))
+    return expr
 
 
 def surrogate_key(*cols: Column) -> Column:

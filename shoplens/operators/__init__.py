@@ -7,7 +7,7 @@ from shoplens.operators.intervals import (
     overlapping_spans,
 )
 from shoplens.operators.sampling import sample_by_key
-from shoplens.operators.sessionize import session_rollup, sessionize
+from shoplens.operators.sessionize import bucket_summaries, merge_summaries, session_rollup, sessionize, sum_sessions
 from shoplens.operators.windows import rolling_sum_days, rolling_sum_rows
 
 __all__ = [
@@ -18,6 +18,9 @@ __all__ = [
     "rolling_sum_days",
     "rolling_sum_rows",
     "sample_by_key",
+    "bucket_summaries",
+    "merge_summaries",
     "session_rollup",
+    "sum_sessions",
     "sessionize",
 ]

@@ -104,26 +104,53 @@ def session_rollup(
     """One row per session with its start, end and event counts, without
     tagging every event.
 
-    Events are reduced to one summary per (key, bucket) with their counts;
-    buckets are numbered into sessions per key and summed per session.
+    Events are reduced to one summary per (key, bucket), see
+    ``bucket_summaries``, and those are summed per session.
     ``counts`` maps output names to per-event conditions; each becomes the
     number of the session's events meeting it. Output columns: ``key``,
     ``session_number`` (NULL for a NULL key, whose events form one row),
     ``session_start``, ``session_end``, ``total_events`` and the counts.
     """
+    return sum_sessions(bucket_summaries(events, counts, key, ts, gap_seconds, dedupe_on), list(counts), key, gap_seconds)
+
+
+def bucket_summaries(
+    events: DataFrame,
+    counts: dict[str, Column],
+    key: str = "customer_id",
+    ts: str = "event_timestamp",
+    gap_seconds: int = 1800,
+    dedupe_on: str | None = None,
+) -> DataFrame:
+    """One row per key and bucket: ``_bucket``, ``_first`` and ``_last`` event
+    time, ``total_events`` and ``counts``. Summaries of different events of
+    one bucket can be merged, so they may be kept and added to."""
     if gap_seconds <= 0:
         raise ValueError("gap_seconds must be positive")
-    k, b = F.col(key), "_bucket"
-    with_bucket = events.withColumn(b, gap_bucket(F.col(ts), gap_seconds))
-    rows = _distinct_events(with_bucket, key, b, dedupe_on)
-    buckets = rows.groupBy(key, b).agg(
+    with_bucket = events.withColumn("_bucket", gap_bucket(F.col(ts), gap_seconds))
+    return _distinct_events(with_bucket, key, "_bucket", dedupe_on).groupBy(key, "_bucket").agg(
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("total_events"),
         *[F.count_if(cond).alias(name) for name, cond in counts.items()],
     )
-    numbered = _number_buckets(buckets, key, b, gap_seconds)
-    numbered = numbered.withColumn("session_number", F.when(k.isNotNull(), F.col("_n")))
+
+
+def merge_summaries(summaries: DataFrame, counts: list[str], key: str = "customer_id") -> DataFrame:
+    """One row per key and bucket from summaries made of separate events."""
+    return summaries.groupBy(key, "_bucket").agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        *[F.sum(c).cast("long").alias(c) for c in ["total_events", *counts]],
+    )
+
+
+def sum_sessions(
+    buckets: DataFrame, counts: list[str], key: str = "customer_id", gap_seconds: int = 1800
+) -> DataFrame:
+    """Sessions from one summary per key and bucket, as ``session_rollup`` gives them."""
+    numbered = _number_buckets(buckets, key, "_bucket", gap_seconds)
+    numbered = numbered.withColumn("session_number", F.when(F.col(key).isNotNull(), F.col("_n")))
     sums = ["total_events", *counts]
     return numbered.groupBy(key, "session_number").agg(
         F.min("_first").alias("session_start"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import exact_mean, pct
+from shoplens.functions import as_of_date, exact_mean, pct
 from shoplens.operators import expand_month_ticks
 from shoplens.operators.intervals import months_between_starts
 
@@ -179,9 +179,10 @@ def approx_transit_quantiles(stg_deliveries: DataFrame, k: int = QUANTILE_K) ->
 
 def membership_fee_revenue_monthly(stg_memberships: DataFrame, as_of) -> DataFrame:
     """Fee income per calendar month and plan: each monthly tick of a
-    membership bills its monthly fee once. Ticks of memberships without a
-    fee are counted apart so that missing fees stay visible."""
+    membership up to ``as_of`` bills its monthly fee once. Ticks of memberships
+    without a fee are counted apart so that missing fees stay visible."""
     ticks = expand_month_ticks(stg_memberships, "started_at", "ended_at", as_of)
+    ticks = ticks.where(F.col("tick_date") <= as_of_date(as_of))
     fee = F.col("monthly_fee")
     return ticks.groupBy(F.col("tick_month").alias("billing_month"), "plan_name").agg(
         F.count(F.lit(1)).alias("billed_memberships"),

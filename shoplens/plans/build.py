@@ -72,15 +72,14 @@ def build_marts(
     out = version_dir(dst_root, version)
     paths = {name: f"{out}/intermediate/{name}" for name in SHARED}
     _write_all({name: (getattr(m, name), paths[name]) for name in SHARED}, parallel)
-    shared = {}
-    for name in SHARED:
-        shared[name] = spark.read.parquet(paths[name])
-        shared[name].createOrReplaceTempView(name)
-    for name in ShopModels.STAGING:
-        getattr(m, name).createOrReplaceTempView(name)
+    shared = {name: spark.read.parquet(path) for name, path in paths.items()}
     marts = compute_marts(m, shared, as_of)
     mart_paths = {name: f"{out}/{MART_DOMAINS[name]}/{name}" for name in marts}
     _write_all({name: (df, mart_paths[name]) for name, df in marts.items()}, parallel)
     report = [(name, MART_DOMAINS[name], spark.read.parquet(mart_paths[name]).count()) for name in marts]
     publish(spark, dst_root, version)
+    for name, df in shared.items():
+        df.createOrReplaceTempView(name)
+    for name in ShopModels.STAGING:
+        getattr(m, name).createOrReplaceTempView(name)
     return spark.createDataFrame(report, "mart_name string, domain string, row_count bigint")

@@ -110,7 +110,7 @@ def event_log_union(stg_events: DataFrame, stg_customers: DataFrame) -> DataFram
 
 def customers_without_orders(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Customers whose id appears on no order of any status."""
-    ordered = shop_orders.select("customer_id").where(F.col("customer_id").isNotNull())
+    ordered = shop_orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return customers.join(ordered, "customer_id", "left_anti")
 
 

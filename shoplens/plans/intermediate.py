@@ -12,12 +12,12 @@ joined by shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import DEFAULT_AS_OF
-from shoplens.functions import exact_mean, furthest_stage, order_count_segment
-from shoplens.operators import broadcast_if_small, interval_join, session_rollup, sessionize
+from shoplens.functions import as_of_date, exact_mean, furthest_stage, order_count_segment
+from shoplens.operators import broadcast_if_small, session_rollup, sessionize
 
 ORDERS_ENRICHED_COLUMNS = [
     "order_id", "customer_id", "country", "order_date", "order_status", "total_amount",
@@ -46,11 +46,16 @@ def orders_enriched(
     )
     delivery = stg_deliveries.select("order_id", "carrier", "transit_days", "delay_days", "is_on_time")
     by_order = stg_orders.join(basket, "order_id", "left").join(delivery, "order_id", "left")
-    with_country = by_order.join(stg_customers.select("customer_id", "country"), "customer_id", "left")
-    spans = stg_memberships.select(
-        "customer_id", "membership_id", F.col("plan_name").alias("membership_plan"), "started_at", "ended_at"
+    # A customer's country and memberships are put into one row first: orders
+    # then meet them in a single join, which Spark splits where a customer has
+    # very many orders.
+    span = F.struct("membership_id", F.col("plan_name").alias("membership_plan"), "started_at", "ended_at")
+    spans = stg_memberships.groupBy("customer_id").agg(F.collect_list(span).alias("_spans"))
+    people = stg_customers.select("customer_id", "country").join(spans, "customer_id", "full")
+    covering = F.filter(
+        "_spans", lambda s: F.col("order_date").between(s.started_at, F.coalesce(s.ended_at, as_of_date(as_of)))
     )
-    matched = interval_join(with_country, spans, "customer_id", "order_date", "started_at", "ended_at", as_of)
+    matched = by_order.join(people, "customer_id", "left").select("*", F.inline_outer(covering))
     return matched.select(
         "order_id", "customer_id", "country", "order_date",
         F.col("status").alias("order_status"), "total_amount", "net_amount", "is_free_shipping",
@@ -157,10 +162,21 @@ def session_funnel(web_events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     session and customer ids.
     """
     events = funnel_events(web_events).select("event_id", "customer_id", "event_name", "event_timestamp")
-    counts = {}
-    for stage, (count_col, _) in STAGE_COLUMNS.items():
-        counts[count_col] = F.col("event_name").isin([n for n, s in FUNNEL_EVENTS.items() if s == stage])
-    sessions = session_rollup(events, counts, "customer_id", "event_timestamp", gap_seconds, dedupe_on="event_id")
+    return as_session_funnel(
+        session_rollup(events, stage_counts(), "customer_id", "event_timestamp", gap_seconds, dedupe_on="event_id")
+    )
+
+
+def stage_counts() -> dict[str, Column]:
+    """The events that each stage's count column counts."""
+    return {
+        count_col: F.col("event_name").isin([n for n, s in FUNNEL_EVENTS.items() if s == stage])
+        for stage, (count_col, _) in STAGE_COLUMNS.items()
+    }
+
+
+def as_session_funnel(sessions: DataFrame) -> DataFrame:
+    """Summed sessions with id, duration, stage flags and date."""
     sessions = sessions.withColumn(
         "session_id", F.concat(F.col("customer_id"), F.lit("-"), F.col("session_number").cast("string"))
     )

@@ -179,7 +179,7 @@ def event_log_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _m(spark, data_dir).tables
-    return derive.customers_without_orders(t.customers, t.shop_orders)
+    return derive.customers_without_orders(t.customers, t.raw("shop_orders"))
 
 
 def sample_customers(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:

@@ -63,14 +63,13 @@ def _status(failures: str) -> F.Column:
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Non-NULL key values held by more than one row, with the number of rows
-    and of distinct row versions. Rows are first collapsed to distinct
-    versions with counts, so a heavily repeated key is pre-aggregated before
-    it is shuffled by key."""
-    versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.groupBy(key).agg(
-        F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_versions")
-    )
-    return per_key.where(F.col("occurrences") > 1)
+    and of distinct row versions. Keys are counted alone first; only rows of
+    repeated keys are read in full and compared."""
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+    repeated = repeated.where(F.col("occurrences") > 1)
+    versions = df.join(repeated.select(key), key, "left_semi").distinct()
+    per_key = versions.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_versions"))
+    return repeated.join(per_key, key)
 
 
 def check_unique_keys(raw: dict[str, DataFrame]) -> DataFrame:
@@ -127,7 +126,7 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
 def check_relationships(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Distinct order lines whose order does not exist."""
     lines = distinct_on(order_items, "order_items", ["order_item_id", "order_id", "product_id"])
-    return orphans(lines, "order_id", shop_orders, "order_id")
+    return orphans(lines, "order_id", shop_orders, "order_id").select("order_item_id", "order_id", "product_id")
 
 
 def distinct_on(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
@@ -140,16 +139,21 @@ def distinct_on(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     return out.distinct() if table in REPEATING_TABLES else out
 
 
+def _rows_where(condition: F.Column) -> F.Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+
 def check_all_references(raw: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for child, column, parent, parent_column in REFERENCES:
         keys = raw[parent].select(F.col(parent_column).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-        rows = distinct_on(raw[child], child, [key_of(child), column])
+        # One row per value before the join, so a value with very many rows is one row of it.
+        rows = distinct_on(raw[child], child, [key_of(child), column]).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
         hits = rows.join(keys, F.col(column) == F.col("_p"), "left")
         frames.append(
             hits.agg(
-                F.count_if(F.col(column).isNotNull() & F.col("_p").isNull()).alias("orphan_rows"),
-                F.count_if(F.col(column).isNull()).alias("null_rows"),
+                _rows_where(F.col(column).isNotNull() & F.col("_p").isNull()).alias("orphan_rows"),
+                _rows_where(F.col(column).isNull()).alias("null_rows"),
             ).select(
                 F.lit(f"{child}.{column}").alias("child"), F.lit(f"{parent}.{parent_column}").alias("parent"),
                 F.col("orphan_rows").cast("long"), F.col("null_rows").cast("long"),
@@ -279,7 +283,7 @@ def _key(relation: str, column: str) -> list[Assertion]:
 
 
 SEGMENTS = ("never_ordered", "one_time", "repeat", "loyal")
-FURTHEST_STAGES = ("bounce", "page_view", "product_view", "add_to_cart", "checkout_start", "purchase")
+FURTHEST_STAGES = ("page_view", "product_view", "add_to_cart", "checkout_start", "purchase")
 
 
 def shop_assertions() -> list[Assertion]:

@@ -14,14 +14,14 @@ line of every partition, which is found from the partition-local part of
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
-# Marker that no written field can equal: unquoted empty fields are NULL.
-_NULL_MARK = "\u0000"
 _PARTITION_LOCAL_BITS = 33
 
 
@@ -57,8 +57,12 @@ def _header_name(name: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    lines = csv_lines(df)
+    if df.isEmpty():
+        header = ",".join(_header_name(f.name) for f in df.schema.fields)
+        lines = df.sparkSession.range(1).select(F.lit(header).alias("value"))
     # One file per partition: a file split by a record limit would lose its header.
-    csv_lines(df).write.mode(mode).option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
+    lines.write.mode(mode).option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -70,7 +74,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", _NULL_MARK)
+        # Unquoted empty fields are NULL; no text is, so the mark is one that no file holds.
+        .option("nullValue", uuid.uuid4().hex)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

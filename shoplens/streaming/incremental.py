@@ -50,14 +50,10 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, column:
     return spark.read.schema(schema).parquet(path).where(F.col(column).isin(dates))
 
 
-def clustered(df: DataFrame, column: str, key: str | None = None, files_per_date: int = 1) -> DataFrame:
-    """Rows grouped so that each date is written by ``files_per_date``
-    tasks: a backfill batch spanning many dates then writes a few files per
-    date instead of one per task and date."""
-    parts = [F.col(column)]
-    if key is not None and files_per_date > 1:
-        parts.append(F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_date)))
-    return df.repartition(*parts)
+def clustered(df: DataFrame, column: str) -> DataFrame:
+    """Rows grouped by date for writing, by size: a batch of many dates writes
+    few files per date, and a date with very many rows is split over tasks."""
+    return df.hint("rebalance", F.col(column))
 
 
 def append_new(
@@ -68,7 +64,6 @@ def append_new(
     key: str,
     column: str,
     dates: list,
-    files_per_date: int = 1,
 ) -> None:
     """Append the batch's rows whose key is not yet in the table.
 
@@ -78,7 +73,7 @@ def append_new(
     """
     existing = read_partitions(spark, path, schema, column, dates)
     new = batch if existing is None else batch.join(existing.select(key, column), [key, column], "left_anti")
-    clustered(new, column, key, files_per_date).write.mode("append").partitionBy(column).parquet(path)
+    clustered(new, column).write.mode("append").partitionBy(column).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:

@@ -9,7 +9,6 @@ read as their source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.schemas import SHOP_ORDERS, WEB_EVENTS
 from shoplens.session import new_run_dir
@@ -52,33 +51,26 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ev.HOURLY).parquet(counts).drop("event_date")
 
 
-def _sessions(spark: SparkSession, data_dir: str, name: str, with_funnel: bool):
+def _sessions(spark: SparkSession, data_dir: str, name: str) -> str:
     run = new_run_dir(spark, name)
     clean = _clean_events(spark, data_dir, run)
-    log, funnel = f"{run}/session_log", f"{run}/funnel_daily"
-    _run(
-        ss.maintain_sessions(
-            ev.clean_event_stream(spark, clean), log, funnel if with_funnel else None, f"{run}/_checkpoints/sessions"
-        )
-    )
-    return log, funnel
+    summaries = f"{run}/session_summaries"
+    _run(ss.maintain_sessions(ev.clean_event_stream(spark, clean), summaries, f"{run}/_checkpoints/sessions"))
+    return summaries
 
 
 def stream_sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    log, _ = _sessions(spark, data_dir, "stream-sessions", False)
-    resolved = ss.sessions_as_funnel(ss.read_sessions(spark, log)).where(F.col("customer_id").isNotNull())
-    return resolved.select("customer_id", "session_start", "session_end", "total_events", "purchases", "furthest_stage")
+    sessions = ss.read_sessions(spark, _sessions(spark, data_dir, "stream-sessions")).where("customer_id is not null")
+    return sessions.select("customer_id", "session_start", "session_end", "total_events", "purchases", "furthest_stage")
 
 
 def stream_conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, funnel = _sessions(spark, data_dir, "stream-funnel", True)
-    return ss.read_funnel(spark, funnel)
+    return ss.read_funnel(spark, _sessions(spark, data_dir, "stream-funnel"))
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    log, _ = _sessions(spark, data_dir, "stream-carts", False)
-    # The run has processed all available input, so open sessions are final.
-    return ss.abandoned_carts(ss.read_sessions(spark, log), input_complete=True)
+    # The run has processed all available input, so its last sessions are final.
+    return ss.abandoned_carts(ss.read_sessions(spark, _sessions(spark, data_dir, "stream-carts")))
 
 
 def stream_order_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:

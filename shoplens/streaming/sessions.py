@@ -1,295 +1,91 @@
-"""Streaming sessionization with per-customer state.
-
-Sessions follow the batch rule: a customer's funnel events, by time, split
-where the gap exceeds ``gap_seconds``; a late event that bridges two
-sessions merges them. Events without a customer form one session of their
-own that never splits.
-
-State per customer is the list of its open sessions as summaries (start,
-end and stage counts), never the events. Each update emits a new version of
-every changed session and a deletion for every session absorbed by a merge;
-versions are numbered per customer. The session log keeps all versions and
-is resolved at read time to the newest live version per (customer, start).
-A session is dropped from state, with a final ``closed`` version, once the
-watermark is past its end plus the gap: any later event is either a new
-session or arrives after the allowed lateness.
+"""Sessions maintained from a stream of distinct events.
+
+Time is cut into buckets as long as the session gap, which no session boundary
+can fall into. Each batch adds one summary per customer and bucket (first and
+last event time, stage counts) to a table; sessions are summed from the merged
+summaries when they are read. An event counts however late it is, a late event
+that bridges two sessions merges them, and a very active customer is spread over
+their buckets. No state is kept between batches besides the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
 
-from shoplens.plans.intermediate import FUNNEL_EVENTS, STAGE_COLUMNS, with_stage_flags
+from shoplens.operators import bucket_summaries, merge_summaries, sum_sessions
+from shoplens.plans.intermediate import STAGE_COLUMNS, as_session_funnel, funnel_events, stage_counts
 from shoplens.plans.marts import conversion_funnel_daily
-from shoplens.streaming.incremental import batch_dates, clustered, replace_partitions
+from shoplens.streaming.incremental import clustered, compact_partitions
 
-COUNT_COLUMNS = ["total_events"] + [c for c, _ in STAGE_COLUMNS.values()]
-STAGE_OF_EVENT = {name: STAGE_COLUMNS[stage][0] for name, stage in FUNNEL_EVENTS.items()}
-
-SESSION_VERSION = StructType(
-    [
-        StructField("customer_id", StringType()),
-        StructField("session_start", TimestampNTZType()),
-        StructField("session_end", TimestampNTZType()),
-        *[StructField(c, LongType()) for c in COUNT_COLUMNS],
-        StructField("version", LongType()),
-        StructField("deleted", BooleanType()),
-        StructField("closed", BooleanType()),
-        StructField("session_date", DateType()),
-    ]
-)
-_LIST = "array<long>"
-STATE_DDL = ", ".join(
-    ["starts array<long>", "ends array<long>"] + [f"{c} {_LIST}" for c in COUNT_COLUMNS] + ["version long"]
+COUNT_COLUMNS = [count for count, _ in STAGE_COLUMNS.values()]
+SUMMARIES = (
+    "customer_id string, _bucket bigint, _first timestamp_ntz, _last timestamp_ntz, total_events bigint, "
+    + "".join(f"{c} bigint, " for c in COUNT_COLUMNS)
+    + "batch bigint, event_date date"
 )
-_OUT_COLUMNS = SESSION_VERSION.fieldNames()
-
-
-def _merge(sessions: list[list[int]], gap_us: int | None) -> list[list[int]]:
-    """Merge session summaries [start, end, counts...] sorted by start, where
-    the next start is within ``gap_us`` of the running end (None: always)."""
-    sessions.sort(key=lambda s: (s[0], s[1]))
-    merged: list[list[int]] = []
-    for s in sessions:
-        if merged and (gap_us is None or s[0] - merged[-1][1] <= gap_us):
-            cur = merged[-1]
-            cur[1] = max(cur[1], s[1])
-            for i in range(2, len(s)):
-                cur[i] += s[i]
-        else:
-            merged.append(list(s))
-    return merged
-
-
-def _rows(key, sessions, version, deleted, closed) -> dict:
-    return {
-        "customer_id": [key] * len(sessions),
-        "session_start": [s[0] for s in sessions],
-        "session_end": [s[1] for s in sessions],
-        **{c: [s[2 + i] for s in sessions] for i, c in enumerate(COUNT_COLUMNS)},
-        "version": [version] * len(sessions),
-        "deleted": [deleted] * len(sessions),
-        "closed": [closed] * len(sessions),
-    }
-
-
-def _frame(parts: list[dict]) -> pd.DataFrame:
-    cols = {c: [] for c in _OUT_COLUMNS if c != "session_date"}
-    for p in parts:
-        for c in cols:
-            cols[c].extend(p[c])
-    df = pd.DataFrame(cols)
-    for c in ("session_start", "session_end"):
-        df[c] = pd.to_datetime(np.asarray(df[c], dtype="int64"), unit="us")
-    df["session_date"] = df["session_start"].dt.date
-    for c in COUNT_COLUMNS + ["version"]:
-        df[c] = df[c].astype("int64")
-    return df[_OUT_COLUMNS]
-
-
-def _runs(batches: Iterator[pd.DataFrame], gap_us: int | None) -> list[list[int]]:
-    """The new events of one key as session summaries, vectorized: sorted
-    times are cut where the gap exceeds ``gap_us`` and each run's stage
-    counts are summed with ``reduceat``."""
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return []
-    pdf = pd.concat(frames, ignore_index=True)
-    ts = pdf["event_timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
-    order = np.argsort(ts, kind="stable")
-    ts = ts[order]
-    stage = pdf["event_name"].map(STAGE_OF_EVENT).to_numpy()[order]
-    counts = np.column_stack([np.ones(len(ts), dtype="int64")] + [(stage == c).astype("int64") for c in COUNT_COLUMNS[1:]])
-    if gap_us is None:
-        starts = np.array([0])
-    else:
-        starts = np.concatenate([[0], np.nonzero(np.diff(ts) > gap_us)[0] + 1])
-    ends = np.concatenate([starts[1:] - 1, [len(ts) - 1]])
-    sums = np.add.reduceat(counts, starts, axis=0)
-    return [[int(ts[a]), int(ts[b]), *map(int, row)] for a, b, row in zip(starts, ends, sums)]
-
-
-def make_session_updater(gap_seconds: int = 1800):
-    gap_us = int(gap_seconds) * 1_000_000
-    gap_ms = int(gap_seconds) * 1000
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        customer = key[0]
-        key_gap = None if customer is None else gap_us
-        if state.exists:
-            st = state.get
-            old = [list(x) for x in zip(st[0], st[1], *st[2 : 2 + len(COUNT_COLUMNS)])]
-            version = int(st[-1])
-        else:
-            old, version = [], 0
-        parts: list[dict] = []
-        if state.hasTimedOut:
-            closed, keep = old, []
-        else:
-            new_rows = _runs(batches, key_gap)
-            merged = _merge([list(s) for s in old] + new_rows, key_gap)
-            old_by_start = {s[0]: s for s in old}
-            changed = [s for s in merged if old_by_start.get(s[0]) != s]
-            kept_starts = {s[0] for s in merged}
-            absorbed = [s for s in old if s[0] not in kept_starts]
-            version += 1
-            if changed:
-                parts.append(_rows(customer, changed, version, False, False))
-            if absorbed:
-                parts.append(_rows(customer, absorbed, version, True, False))
-            watermark_us = state.getCurrentWatermarkMs() * 1000
-            if customer is None or watermark_us <= 0:
-                closed, keep = [], merged
-            else:
-                closed = [s for s in merged if s[1] + gap_us < watermark_us]
-                keep = [s for s in merged if s[1] + gap_us >= watermark_us]
-        if closed:
-            version += 1
-            parts.append(_rows(customer, closed, version, False, True))
-        if keep:
-            state.update(
-                (
-                    [s[0] for s in keep],
-                    [s[1] for s in keep],
-                    *[[s[2 + i] for s in keep] for i in range(len(COUNT_COLUMNS))],
-                    version,
-                )
-            )
-            if customer is not None:
-                state.setTimeoutTimestamp(max(s[1] for s in keep) // 1000 + gap_ms + 1)
-        else:
-            state.remove()
-        if parts:
-            yield _frame(parts)
-
-    return update
-
-
-def session_versions(clean_events: DataFrame, gap_seconds: int = 1800, allowed_lateness: str = "4 days") -> DataFrame:
-    """Stream of session versions from a stream of distinct events."""
-    # The watermark needs a zoned timestamp; this one has the same epoch
-    # microseconds as the zone-free event time, whatever the session zone.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    event_time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("event_timestamp")))
-    events = clean_events.where(F.col("event_name").isin(list(FUNNEL_EVENTS))).select(
-        "customer_id", "event_name", "event_timestamp", event_time.alias("event_time")
-    )
-    return (
-        events.withWatermark("event_time", allowed_lateness)
-        .groupBy("customer_id")
-        .applyInPandasWithState(
-            make_session_updater(gap_seconds),
-            SESSION_VERSION,
-            STATE_DDL,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def resolve_sessions(log: DataFrame) -> DataFrame:
-    """The newest version of each (customer, start) that is not deleted."""
-    w = Window.partitionBy("customer_id", "session_start").orderBy(F.col("version").desc(), F.col("closed").desc())
-    latest = log.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) & ~F.col("deleted"))
-    return latest.drop("_r")
-
-
-def sessions_as_funnel(resolved: DataFrame) -> DataFrame:
-    """Resolved sessions in the shape of the batch session model."""
-    minutes = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")).cast("double") / 60e6
-    sid = F.concat(F.col("customer_id"), F.lit("-"), F.date_format("session_start", "yyyyMMddHHmmssSSSSSS"))
-    out = with_stage_flags(resolved.withColumn("session_duration_minutes", minutes))
-    return out.withColumn("session_id", sid)
+# Batch number of summaries that compaction has merged.
+_COMPACTED = -1
 
 
 def maintain_sessions(
     clean_events: DataFrame,
-    log_path: str,
-    funnel_path: str | None,
+    summaries_path: str,
     checkpoint: str,
     gap_seconds: int = 1800,
-    allowed_lateness: str = "4 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append session versions to the log at ``log_path``; when
-    ``funnel_path`` is given, also recompute the daily funnel for every date
-    the batch touched and replace those partitions."""
+    """Append the summaries of each batch's funnel events to ``summaries_path``.
+
+    Rows carry their batch's number: a batch that is written again after a
+    failure repeats its rows exactly, and readers take each once. Use one path
+    for one stream and gap.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            clustered(rows, "session_date").write.mode("append").partitionBy("session_date").parquet(log_path)
-            if funnel_path is None:
-                return
-            dates = batch_dates(rows, "session_date")
-            if not dates:
-                return
-            log = spark.read.schema(SESSION_VERSION).parquet(log_path).where(F.col("session_date").isin(dates))
-            daily = conversion_funnel_daily(sessions_as_funnel(resolve_sessions(log.dropDuplicates())))
-            # A touched date whose sessions were all merged into an earlier
-            # date keeps a row marked empty, which replaces its old figures.
-            touched = spark.createDataFrame([(d,) for d in dates], "session_date date")
-            marked = touched.join(daily.withColumn("has_sessions", F.lit(True)), "session_date", "left")
-            marked = marked.withColumn("has_sessions", F.coalesce("has_sessions", F.lit(False)))
-            replace_partitions(marked, funnel_path, "session_date")
-        finally:
-            rows.unpersist()
+        rows = bucket_summaries(funnel_events(batch), stage_counts(), gap_seconds=gap_seconds)
+        rows = rows.withColumns({"batch": F.lit(batch_id).cast("bigint"), "event_date": F.to_date("_first")})
+        clustered(rows, "event_date").write.mode("append").partitionBy("event_date").parquet(summaries_path)
+
+    writer = clean_events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
 
-    w = session_versions(clean_events, gap_seconds, allowed_lateness).writeStream.foreachBatch(write)
-    w = w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-    return w.start()
+def _merged(rows: DataFrame) -> DataFrame:
+    return merge_summaries(rows.dropDuplicates(["customer_id", "_bucket", "batch"]), COUNT_COLUMNS)
 
 
-def read_sessions(spark: SparkSession, log_path: str) -> DataFrame:
-    return resolve_sessions(spark.read.schema(SESSION_VERSION).parquet(log_path).dropDuplicates())
+def read_sessions(spark: SparkSession, summaries_path: str, gap_seconds: int = 1800) -> DataFrame:
+    """All sessions so far, in the shape of the batch session model."""
+    rows = spark.read.schema(SUMMARIES).parquet(summaries_path)
+    return as_session_funnel(sum_sessions(_merged(rows), COUNT_COLUMNS, gap_seconds=gap_seconds))
 
 
-FUNNEL_COLUMNS = [
-    "session_date", "total_sessions", "product_view_sessions", "add_to_cart_sessions",
-    "checkout_start_sessions", "purchase_sessions", "avg_session_duration_minutes", "view_rate",
-    "view_to_cart_rate", "cart_to_checkout_rate", "checkout_to_purchase_rate", "overall_conversion_rate",
-]
+def read_funnel(spark: SparkSession, summaries_path: str, gap_seconds: int = 1800) -> DataFrame:
+    """The daily conversion funnel so far."""
+    return conversion_funnel_daily(read_sessions(spark, summaries_path, gap_seconds))
 
 
-def read_funnel(spark: SparkSession, funnel_path: str) -> DataFrame:
-    return spark.read.parquet(funnel_path).where(F.col("has_sessions")).select(*FUNNEL_COLUMNS)
+def abandoned_carts(sessions: DataFrame, ended_before=None) -> DataFrame:
+    """Sessions with an add-to-cart and no purchase.
 
+    While events still arrive, pass ``ended_before``, a time at least the gap and
+    the usual lateness ago: later sessions may go on. Without it the input is
+    taken as complete.
+    """
+    carts = sessions.where("customer_id is not null and add_to_carts > 0 and purchases = 0")
+    if ended_before is not None:
+        carts = carts.where(F.col("session_end") < F.lit(ended_before).cast("timestamp_ntz"))
+    return carts.select("customer_id", "session_start", "session_end", "add_to_carts")
 
-def abandoned_carts(resolved: DataFrame, input_complete: bool = False) -> DataFrame:
-    """Closed sessions with an add-to-cart and no purchase. When the input is
-    known to be complete, sessions still open at its end count as closed."""
-    s = resolved.where(F.col("customer_id").isNotNull())
-    if not input_complete:
-        s = s.where(F.col("closed"))
-    s = s.where((F.col("add_to_carts") > 0) & (F.col("purchases") == 0))
-    return s.select("customer_id", "session_start", "session_end", "add_to_carts")
 
+def compact_summaries(spark: SparkSession, summaries_path: str, dates: list) -> None:
+    """Merge the summaries of the given dates into one per customer and bucket.
+    Run it only while no batch is being written or waits to be written again."""
 
-def compact_session_log(spark: SparkSession, log_path: str, dates: list) -> None:
-    """Keep only the newest live version of each session in the given date
-    partitions of the log, one file per date. Run it for dates whose
-    sessions are all closed."""
-    from shoplens.streaming.incremental import compact_partitions
+    def merge(rows: DataFrame) -> DataFrame:
+        added = {"batch": F.lit(_COMPACTED).cast("bigint"), "event_date": F.to_date("_first")}
+        return _merged(rows).withColumns(added)
 
-    compact_partitions(
-        spark, log_path, SESSION_VERSION, "session_date", dates,
-        transform=lambda rows: resolve_sessions(rows.dropDuplicates()).select(*SESSION_VERSION.fieldNames()),
-    )
+    compact_partitions(spark, summaries_path, SUMMARIES, "event_date", dates, transform=merge)

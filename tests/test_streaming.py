@@ -77,17 +77,12 @@ def test_sessions_over_many_batches_with_restart(spark):
     paths = [os.path.join(events_dir, "web_events.parquet", os.path.basename(p)) for p in paths]
     hidden = _hide(paths[3:])
     work = tempfile.mkdtemp(prefix="shoplens-run-")
-    clean, log, funnel = f"{work}/clean", f"{work}/log", f"{work}/funnel"
+    clean, summaries = f"{work}/clean", f"{work}/summaries"
 
     def run_once():
         src = stream_table(spark, events_dir, "web_events", WEB_EVENTS, max_files_per_trigger=1)
         sj._run(ev.dedupe_events(src, clean, f"{work}/ck/dedupe"))
-        sj._run(
-            ss.maintain_sessions(
-                ev.clean_event_stream(spark, clean),
-                log, funnel, f"{work}/ck/sessions",
-            )
-        )
+        sj._run(ss.maintain_sessions(ev.clean_event_stream(spark, clean), summaries, f"{work}/ck/sessions"))
 
     run_once()
     for h, p in hidden:
@@ -96,11 +91,11 @@ def test_sessions_over_many_batches_with_restart(spark):
     run_once()
     clean_rows = spark.read.schema(ev.STORED_EVENTS).parquet(clean)
     assert clean_rows.count() == clean_rows.select("event_id").distinct().count()
-    sessions = ss.sessions_as_funnel(ss.read_sessions(spark, log)).where(F.col("customer_id").isNotNull())
+    sessions = ss.read_sessions(spark, summaries).where("customer_id is not null")
     got = sessions.select("customer_id", "session_start", "session_end", "total_events", "purchases", "furthest_stage")
     _check(got, folder, "stream_sessionize_events")
-    _check(ss.read_funnel(spark, funnel), folder, "stream_conversion_funnel_daily")
-    carts = ss.abandoned_carts(ss.read_sessions(spark, log), input_complete=True)
+    _check(ss.read_funnel(spark, summaries), folder, "stream_conversion_funnel_daily")
+    carts = ss.abandoned_carts(ss.read_sessions(spark, summaries))
     _check(carts, folder, "stream_abandoned_carts")
 
 
@@ -133,15 +128,61 @@ def test_hourly_counts_over_many_batches(spark):
     _check(got, folder, "stream_hourly_event_counts")
 
 
-def test_compacting_the_session_log_keeps_the_sessions(spark):
-    folder = ODD
+def _feed_sessions(spark, batches):
+    """Sessions after each batch of (event_id, customer, event name, time) is streamed in turn."""
+    work = tempfile.mkdtemp(prefix="shoplens-run-")
+    columns = "event_id string, customer_id string, event_name string, event_timestamp timestamp_ntz, properties string"
+    for rows in batches:
+        rows = spark.createDataFrame([(*r[:3], None, None) for r in rows], columns).drop("event_timestamp").join(
+            spark.createDataFrame([(r[0], r[3]) for r in rows], "event_id string, t string"), "event_id"
+        )
+        day = F.to_date("event_timestamp")
+        rows = rows.withColumn("event_timestamp", F.col("t").cast("timestamp_ntz")).withColumn("event_date", day)
+        rows.select(*ev.STORED_EVENTS.fieldNames()).write.mode("append").partitionBy("event_date").parquet(f"{work}/clean")
+        sj._run(ss.maintain_sessions(ev.clean_event_stream(spark, f"{work}/clean"), f"{work}/s", f"{work}/ck"))
+    return f"{work}/s"
+
+
+def _spans(spark, path):
+    rows = ss.read_sessions(spark, path).orderBy("session_start").collect()
+    return [(r.session_start.strftime("%d %H:%M"), r.session_end.strftime("%d %H:%M"), r.total_events) for r in rows]
+
+
+def test_late_events_count_and_merge_sessions(spark):
+    """Made-up events: one arrives ten days late, one bridges two sessions over midnight."""
+    first = [("a", "c", "page_view", "2024-01-01 23:40:00"), ("b", "c", "page_view", "2024-01-02 00:35:00")]
+    much_later = [("d", "c", "page_view", "2024-01-12 09:00:00")]
+    late = [("e", "c", "order_confirmed", "2024-01-02 00:10:00"), ("f", "c", "page_view", "2024-01-02 05:00:00")]
+    path = _feed_sessions(spark, [first, much_later, late])
+    want = [("01 23:40", "02 00:35", 3), ("02 05:00", "02 05:00", 1), ("12 09:00", "12 09:00", 1)]
+    assert _spans(spark, path) == want
+    # A batch written a second time, as after a failure behind its write, changes nothing.
+    again = spark.read.schema(ss.SUMMARIES).parquet(path).where("batch = 2").checkpoint()
+    again.write.mode("append").partitionBy("event_date").parquet(path)
+    assert _spans(spark, path) == want
+    dates = [r[0] for r in spark.read.schema(ss.SUMMARIES).parquet(path).select("event_date").distinct().collect()]
+    ss.compact_summaries(spark, path, dates)
+    assert _spans(spark, path) == want
+
+
+def test_one_large_date_is_written_by_several_tasks(spark):
+    from shoplens.streaming.incremental import append_new
+    from pyspark.sql.types import DateType, LongType, StructField, StructType
+
     work = tempfile.mkdtemp(prefix="shoplens-run-")
-    src = stream_table(spark, folder, "web_events", WEB_EVENTS)
-    sj._run(ev.dedupe_events(src, f"{work}/clean", f"{work}/ck/dedupe"))
-    sj._run(ss.maintain_sessions(ev.clean_event_stream(spark, f"{work}/clean"), f"{work}/log", None, f"{work}/ck/s"))
-    before = sorted(map(tuple, ss.read_sessions(spark, f"{work}/log").collect()), key=str)
-    dates = [r[0] for r in spark.read.parquet(f"{work}/log").select("session_date").distinct().collect()]
-    ss.compact_session_log(spark, f"{work}/log", dates)
-    after = sorted(map(tuple, ss.read_sessions(spark, f"{work}/log").collect()), key=str)
-    assert before == after
-    assert spark.read.parquet(f"{work}/log").where("deleted").count() == 0
+    spark.range(2_000_000).write.parquet(f"{work}/in")
+    schema = StructType([StructField("id", LongType()), StructField("day", DateType())])
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+
+    def write(batch, _):
+        append_new(batch.sparkSession, batch.withColumn("day", F.lit("2024-01-01").cast("date")), f"{work}/out", schema, "id", "day", ["2024-01-01"])
+
+    try:
+        stream = spark.readStream.schema("id bigint").parquet(f"{work}/in").writeStream.foreachBatch(write)
+        sj._run(stream.option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    out = spark.read.parquet(f"{work}/out")
+    assert out.count() == out.select("id").distinct().count() == 2_000_000
+    assert len(out.inputFiles()) > 2
