@@ -228,3 +228,53 @@ def time_to_first_order(customer_order_summary: DataFrame) -> DataFrame:
         exact_mean(F.col("_sum"), F.col("_n"), 1).alias("avg_days_to_first_order"),
         F.col("median_days_to_first_order").cast("double"),
     )
+
+
+def carrier_delay_by_route(deliveries: DataFrame, shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Arrivals, late arrivals and mean delay per carrier, warehouse city and
+    country of the ordering customer, to localise late deliveries. A parcel
+    without a known order or customer has a NULL country."""
+    delay = F.datediff("delivered_at", "estimated_delivery_at")
+    countries = customers.select("customer_id", "country")
+    routes = (
+        deliveries.select("order_id", "carrier", "warehouse_city", delay.alias("_delay"))
+        .join(shop_orders.select("order_id", "customer_id"), "order_id", "left")
+        .join(countries, "customer_id", "left")
+        .groupBy("carrier", "warehouse_city", "country")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count("_delay").alias("arrived_deliveries"),
+            F.count_if(F.col("_delay") > 0).alias("late_deliveries"),
+            F.sum("_delay").alias("_sum"),
+        )
+    )
+    return routes.select(
+        "carrier", "warehouse_city", "country", "deliveries", "arrived_deliveries", "late_deliveries",
+        pct(F.col("late_deliveries"), F.col("arrived_deliveries")).alias("late_rate"),
+        exact_mean(F.col("_sum"), F.col("arrived_deliveries"), 1).alias("avg_delay_days"),
+    )
+
+
+def products_bought_together(order_items_enriched: DataFrame) -> DataFrame:
+    """Pairs of products in one delivered order, and their lift: how much more
+    often they meet than if orders chose products independently. Pairs are made
+    within an order only, and an order has few products."""
+    delivered = order_items_enriched.where(F.col("order_status") == "delivered")
+    bought = delivered.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("_products")
+    )
+    orders = bought.select(F.explode("_products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    later = F.expr("slice(_products, _place + 2, greatest(size(_products) - _place - 1, 0))")
+    pairs = (
+        bought.select("_products", F.posexplode("_products").alias("_place", "product_id_a"))
+        .select("product_id_a", F.explode(later).alias("product_id_b"))
+        .groupBy("product_id_a", "product_id_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    a, b = (orders.select(F.col("product_id").alias(f"product_id_{x}"), F.col("n").alias(f"orders_{x}")) for x in "ab")
+    total = bought.agg(F.count(F.lit(1))).scalar()
+    lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (
+        pairs.join(a, "product_id_a").join(b, "product_id_b")
+        .select("product_id_a", "product_id_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+    )

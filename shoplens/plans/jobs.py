@@ -334,3 +334,12 @@ def data_test_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     shared = {name: getattr(m, name) for name in m.INTERMEDIATE}
     relations.update(compute_marts(m, shared, as_of))
     return quality.run_checks(relations, quality.shop_assertions())
+
+
+def carrier_delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _m(spark, data_dir).tables
+    return analytics.carrier_delay_by_route(t.deliveries, t.shop_orders, t.customers)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.products_bought_together(_m(spark, data_dir).order_items_enriched)
