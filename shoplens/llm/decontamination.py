@@ -74,13 +74,19 @@ class BenchmarkIndex:
             out[maybe[found]] = self.weights[place[found]]
         return out
 
-    def near_items(self, window_print: np.uint64) -> np.ndarray:
-        """Items whose fingerprint is within the radius."""
-        found = []
-        for (values, items), part in zip(self.blocks, np.array([window_print]).view(np.uint16)):
-            found.append(items[np.searchsorted(values, part) : np.searchsorted(values, part, side="right")])
-        candidates = np.unique(np.concatenate(found))
-        return candidates[np.bitwise_count(self.prints[candidates] ^ window_print) <= RADIUS]
+    def near_items(self, window_prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a window and an item whose fingerprints are within the radius."""
+        windows, found = [], []
+        for (values, items), part in zip(self.blocks, window_prints.view(np.uint16).reshape(-1, BLOCKS).T):
+            first = np.searchsorted(values, part)
+            n = np.searchsorted(values, part, side="right") - first
+            window = np.repeat(np.arange(len(part)), n)
+            windows.append(window)
+            found.append(items[np.arange(len(window)) + np.repeat(first - np.cumsum(n) + n, n)])
+        pairs = np.unique(np.concatenate(windows) * len(self.prints) + np.concatenate(found))
+        window, item = np.divmod(pairs, len(self.prints))
+        near = np.bitwise_count(self.prints[item] ^ window_prints[window]) <= RADIUS
+        return window[near], item[near]
 
     def similarity(self, shingles: np.ndarray, item: int) -> float:
         own = np.unique(shingles)
@@ -91,22 +97,24 @@ class BenchmarkIndex:
     def find(self, shingles: np.ndarray, weights: np.ndarray) -> dict[int, tuple[float, int]]:
         """Best similarity and first word per item that a document's windows match."""
         reach = np.concatenate([[0.0], np.cumsum(weights)])
-        sums, best = None, {}
+        windows = []
         for length in np.unique(self.lengths):
-            own = self.lengths == length
             size = min(int(length) - SHINGLE_WORDS + 1, len(shingles))
             # Known shingles of a window must reach the similarity times the item's weight.
             held = reach[size:] - reach[: len(reach) - size]
-            starts = np.flatnonzero(held >= SIMILARITY * self.totals[own].min() - 1e-9)
-            if not len(starts):
-                continue
-            sums = _signed_bits(shingles, weights) if sums is None else sums
-            for start, mark in zip(starts, _fingerprints(sums[starts + size] - sums[starts])):
-                for item in self.near_items(mark):
-                    if self.lengths[item] == length:
-                        alike = self.similarity(shingles[start : start + size], item)
-                        if alike >= SIMILARITY - 1e-9 and alike > best.get(item, (0.0, 0))[0]:
-                            best[int(item)] = (float(alike), int(start))
+            starts = np.flatnonzero(held >= SIMILARITY * self.totals[self.lengths == length].min() - 1e-9)
+            windows.append(np.stack([starts, np.full_like(starts, size), np.full_like(starts, length)]))
+        starts, sizes, lengths = np.concatenate(windows, axis=1)
+        best: dict[int, tuple[float, int]] = {}
+        if not len(starts):
+            return best
+        sums = _signed_bits(shingles, weights)
+        for window, item in zip(*self.near_items(_fingerprints(sums[starts + sizes] - sums[starts]))):
+            if self.lengths[item] == lengths[window]:
+                start = int(starts[window])
+                alike = self.similarity(shingles[start : start + sizes[window]], item)
+                if alike >= SIMILARITY - 1e-9 and alike > best.get(int(item), (0.0, 0))[0]:
+                    best[int(item)] = (float(alike), start)
         return best
 
 
