@@ -90,14 +90,13 @@ def _tree_rules(node, terms: tuple = ()) -> list[Rule]:
 def train_rule_model(labelled: DataFrame, trees: int = 12, depth: int = 3, lasso: float = 0.002) -> RuleModel:
     """Fit the ensemble on statistics with a ``label`` of 0 or 1 (null: ignored).
 
-    Without examples of both labels the model gives every text the share of
-    label 1 (0.5 without any).
+    If all examples have one label, every text gets it. Without any example nothing
+    speaks against a text, and all score as good.
     """
     rows = labelled.where("label is not null").select(F.col("label").cast("double").alias("label"), *STATISTICS)
     n, good = rows.select(F.count("*"), F.sum("label")).first()
     if not n or good in (0, n):
-        share = good / n if n else 0.5
-        return RuleModel((), 12.0 * (share - 0.5) * 2)
+        return RuleModel((), -12.0 if good == 0 else 12.0)
     features = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1).fit(features)
     rules = list(dict.fromkeys(r for tree in forest.trees for r in _tree_rules(tree._java_obj.rootNode())))

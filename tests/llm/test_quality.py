@@ -24,5 +24,5 @@ def test_odd_texts_and_one_sided_labels(spark):
     for known in (labels, labels.limit(0)):
         got = score_quality(docs, known).collect()
         assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
-    assert without_low_quality(docs, labels, 0.7).count() == len(rows)
+        assert without_low_quality(docs, known, 0.7).count() == len(rows)
     assert score_quality(docs.limit(0), labels).count() == 0
