@@ -1,9 +1,11 @@
-"""Command line: load raw tables, run a full build, or write one job's result.
+"""Command line: load raw tables, run a full build, test the data, or write one job's result.
 
     python -m shoplens load  --raw DIR --out DIR [--format csv]
     python -m shoplens build --raw DIR --out DIR [--as-of 2025-06-30]
+    python -m shoplens test  --raw DIR [--as-of 2025-06-30]
     python -m shoplens run JOB --raw DIR --out DIR
 
+``test`` prints the declared assertions that fail and exits with 1 if there are any.
 ``run`` writes the DataFrame of any job in ``shoplens.plans.jobs`` or
 ``shoplens.streaming.jobs`` as Parquet. The session comes from
 ``spark-submit`` settings; without a master a local one is used.
@@ -41,6 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--raw", required=True)
     build.add_argument("--out", required=True)
     build.add_argument("--as-of", default=DEFAULT_AS_OF)
+    test = sub.add_parser("test", help="check all declared assertions")
+    test.add_argument("--raw", required=True)
+    test.add_argument("--as-of", default=DEFAULT_AS_OF)
     run = sub.add_parser("run", help="write one job's result as Parquet")
     run.add_argument("job")
     run.add_argument("--raw", required=True)
@@ -57,6 +62,16 @@ def main(argv: list[str] | None = None) -> int:
         from shoplens.plans.build import build_marts
 
         build_marts(spark, args.raw, args.out, args.as_of).show(truncate=False)
+    elif args.command == "test":
+        from shoplens.plans.jobs import data_test_report
+
+        # One row per declared assertion, so the report is small.
+        report = data_test_report(spark, args.raw, args.as_of).collect()
+        failed = [r for r in report if r.status != "pass"]
+        for r in failed:
+            print(f"{r.relation}.{r.column_name} {r.test_name}: {r.failures} failures")
+        print(f"{len(report) - len(failed)} of {len(report)} assertions hold")
+        return 1 if failed else 0
     else:
         from shoplens.plans import jobs
         from shoplens.streaming import jobs as stream_jobs

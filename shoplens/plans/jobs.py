@@ -227,6 +227,7 @@ def raw_table_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_test_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     m = _m(spark, data_dir, as_of)
+    m.write_once(m.INTERMEDIATE)
     models = {
         "orders_enriched": (m.orders_enriched, "order_id"),
         "order_items_enriched": (m.order_items_enriched, "order_item_id"),
@@ -324,10 +325,13 @@ def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_test_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every declared assertion of the shop's tables and models, one row
-    each, after building the models over ``data_dir``."""
+    each. Staging and intermediate models are built and written once, and all
+    assertions and marts read those tables."""
     from shoplens.plans.build import compute_marts
 
     m = _m(spark, data_dir, as_of)
+    m.write_once(m.STAGING)
+    m.write_once(m.INTERMEDIATE)
     relations = {f"raw.{t}": m.tables.raw(t) for t in RAW_TABLES}
     for name in m.STAGING + m.INTERMEDIATE:
         relations[name] = getattr(m, name)

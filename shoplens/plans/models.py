@@ -1,12 +1,13 @@
 """The model graph over one data directory.
 
 ``ShopModels`` builds every staging and intermediate model once, lazily, so
-that marts sharing a model share one plan node; a full build can persist the
-shared ones.
+that marts sharing a model share one plan node; ``write_once`` computes those that
+many jobs read ahead of them.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens import DEFAULT_AS_OF
 from shoplens.plans import intermediate as im
 from shoplens.plans import staging as st
-from shoplens.sources.tables import ShopTables
+from shoplens.sources.tables import ShopTables, written
 
 
 class ShopModels:
@@ -23,6 +24,13 @@ class ShopModels:
         self.as_of = as_of
         self.tables = tables or ShopTables(spark, data_dir, as_of)
 
+    def write_once(self, names: tuple[str, ...], parallel: int = 4) -> None:
+        """Compute the named models now; they, and models built on them later, read the written tables."""
+        frames = [getattr(self, name) for name in names]
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for name, df in zip(names, list(pool.map(written, frames, names)), strict=True):
+                setattr(self, name, df)
+
     # staging
     @cached_property
     def stg_customers(self) -> DataFrame:

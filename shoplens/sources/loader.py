@@ -13,29 +13,28 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.broadcast import broadcast_if_small
 from shoplens.schemas import RAW_TABLES
 from shoplens.sources.publish import new_version, publish, version_dir
-from shoplens.sources.tables import read_raw
+from shoplens.sources.tables import read_raw, written
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, duplicate_rows bigint, quarantined_rows bigint, rows_written bigint"
 
 
-def classify_rows(raw: DataFrame) -> DataFrame:
+def classify_rows(rows: DataFrame) -> DataFrame:
     """Distinct rows with their copy count and a flag for a bad key.
 
     A key has conflicting versions when the smallest and largest of its
     distinct rows differ. Both are plain aggregates, combined before the
     shuffle, so a key held by a large share of the rows is not gathered into
-    one task; only the (normally tiny) set of conflicting keys is joined
-    back.
+    one task.
     """
-    cols = raw.columns
+    cols = rows.columns
     key = cols[0]
-    versions = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     row = F.struct(*[F.col(c) for c in cols])
     spread = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     conflicting = spread.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(
@@ -46,22 +45,29 @@ def classify_rows(raw: DataFrame) -> DataFrame:
     return flagged.withColumn("_bad", bad).drop("_conflict_key", "_conflict")
 
 
+def repeated_keys(raw: DataFrame) -> DataFrame:
+    """Keys held by more than one row, found by reading and shuffling the key alone."""
+    key = raw.columns[0]
+    return raw.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+
+
 def _load_table(spark: SparkSession, src_dir: str, out: str, table: str, fmt: str) -> tuple:
     raw = read_raw(spark, src_dir, table, fmt)
     cols = raw.columns
-    classified = classify_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified.where(~F.col("_bad")).select(*cols).write.parquet(f"{out}/raw/{table}")
-        classified.where(F.col("_bad")).select(*cols).write.parquet(f"{out}/quarantine/{table}")
-        stats = classified.agg(
-            F.sum("_copies").alias("read"), F.count(F.lit(1)).alias("distinct"), F.count_if("_bad").alias("bad")
-        ).first()
-    finally:
-        classified.unpersist()
-    read = int(stats["read"] or 0)
-    distinct = int(stats["distinct"])
-    bad = int(stats["bad"])
-    return (table, read, read - distinct, bad, distinct - bad)
+    key = cols[0]
+    repeated = broadcast_if_small(written(repeated_keys(raw), f"{table}-repeated-keys"))
+    # Only rows without a key or with a repeated one need a look at all columns.
+    doubtful = raw.where(F.col(key).isNull()).unionByName(raw.join(repeated, key, "left_semi"))
+    classified = written(classify_rows(doubtful), f"{table}-repeated-rows")
+    single = raw.where(F.col(key).isNotNull()).join(repeated, key, "left_anti").select(*cols)
+    single.unionByName(classified.where(~F.col("_bad")).select(*cols)).write.parquet(f"{out}/raw/{table}")
+    classified.where(F.col("_bad")).select(*cols).write.parquet(f"{out}/quarantine/{table}")
+    copies, distinct, bad = classified.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1)), F.count_if("_bad")
+    ).first()
+    read = raw.count()
+    repeats = copies - distinct
+    return (table, read, repeats, bad, read - repeats - bad)
 
 
 def load_raw_tables(

@@ -1,5 +1,6 @@
 """Generic assertions pass on clean rows and fail on corrupted ones."""
 
+from shoplens.__main__ import main
 from shoplens.plans import jobs, quality
 from shoplens.plans.quality import Assertion, run_checks
 from tests.compare import data_dir
@@ -34,3 +35,12 @@ def test_declared_assertions_agree_with_the_raw_key_report(spark):
     models = {(r.model, r.test_name): r.failures for r in jobs.model_test_report(spark, folder).collect()}
     for (model, test), failures in models.items():
         assert report[(model, test)] == failures
+
+
+def test_command_fails_when_an_assertion_does(spark, capsys, monkeypatch):
+    """The raw feeds hold repeated keys, so some assertions fail on them."""
+    monkeypatch.setattr("shoplens.__main__._session", lambda: spark)
+    assert main(["test", "--raw", data_dir("sf0.001")]) == 1
+    lines = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("raw.web_events.event_id unique: ") for line in lines)
+    assert lines[-1] == f"{69 - len(lines) + 1} of 69 assertions hold"

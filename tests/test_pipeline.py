@@ -10,7 +10,7 @@ from shoplens.plans import jobs
 from shoplens.plans.build import build_marts
 from shoplens.schemas import RAW_TABLES
 from shoplens.sources.csv import read_csv, write_csv
-from shoplens.sources.loader import load_raw_tables
+from shoplens.sources.loader import load_raw_tables, repeated_keys
 from shoplens.sources.publish import latest_version, read_published
 from shoplens.sources.tables import SchemaMismatch, read_raw
 from tests.compare import data_dir
@@ -56,6 +56,12 @@ def test_load_quarantines_conflicting_keys_and_counts_add_up(spark):
     assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
 
 
+def test_repeated_keys_are_found_by_the_key_alone(spark):
+    plan = repeated_keys(read_raw(spark, data_dir("sf0.001"), "web_events"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<event_id:string>" in text
+
+
 def test_load_rejects_a_changed_schema(spark):
     work = tempfile.mkdtemp(prefix="shoplens-test-")
     _copy_tables(
