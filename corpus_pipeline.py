@@ -17,8 +17,7 @@ from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import without_near_duplicates
 from shoplens.llm.pii import replace_personal_data
 from shoplens.llm.quality import without_low_quality
-from shoplens.llm.tables import written
-from shoplens.sources.tables import table_path
+from shoplens.sources.tables import table_path, written
 
 
 def _with_length(docs: DataFrame) -> DataFrame:

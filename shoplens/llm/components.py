@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import written
+from shoplens.sources.tables import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.recurrent import VOCABULARY, RecurrentModel
 from shoplens.llm.shingles import text_slices, word_hashes
-from shoplens.llm.tables import written
+from shoplens.sources.tables import written
 
 # Words whose counts every task holds; the others are looked up in a join.
 FREQUENT_WORDS = 1 << 17

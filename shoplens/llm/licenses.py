@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import written
+from shoplens.sources.tables import written
 
 # Usual wordings of licence notices by family.
 NOTICES = {

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import written
 from shoplens.operators.broadcast import broadcast_if_small
+from shoplens.sources.tables import written
 
 SPACE = r"\x20\x09-\x0D"
 # Key ranges per source: the top 12 bits of a 64-bit key.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import mix, shingle_hashes, text_slices, word_hashes
-from shoplens.llm.tables import written
+from shoplens.sources.tables import written
 
 SAMPLES = 256
 BANDS, BAND_ROWS = 32, 4

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.mixing import word_count
-from shoplens.llm.tables import written
+from shoplens.sources.tables import written
 
 # Labelled texts the model is fitted on at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.tables import written
+from shoplens.sources.tables import written
 
 CODEWORDS, PARTS = 32, 3
 SPACE_DIMENSIONS = 64
