@@ -2,6 +2,7 @@
 
     python -m shoplens load  --raw DIR --out DIR [--format csv]
     python -m shoplens build --raw DIR --out DIR [--as-of 2025-06-30]
+    python -m shoplens publish --raw DIR --out DIR [--as-of 2025-06-30]
     python -m shoplens test  --raw DIR [--as-of 2025-06-30]
     python -m shoplens run JOB --raw DIR --out DIR
 
@@ -43,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--raw", required=True)
     build.add_argument("--out", required=True)
     build.add_argument("--as-of", default=DEFAULT_AS_OF)
+    models = sub.add_parser("publish", help="publish the staging and intermediate models")
+    models.add_argument("--raw", required=True)
+    models.add_argument("--out", required=True)
+    models.add_argument("--as-of", default=DEFAULT_AS_OF)
     test = sub.add_parser("test", help="check all declared assertions")
     test.add_argument("--raw", required=True)
     test.add_argument("--as-of", default=DEFAULT_AS_OF)
@@ -62,6 +67,10 @@ def main(argv: list[str] | None = None) -> int:
         from shoplens.plans.build import build_marts
 
         build_marts(spark, args.raw, args.out, args.as_of).show(truncate=False)
+    elif args.command == "publish":
+        from shoplens.plans.build import publish_models
+
+        publish_models(spark, args.raw, args.out, args.as_of).show(truncate=False)
     elif args.command == "test":
         from shoplens.plans.jobs import data_test_report
 

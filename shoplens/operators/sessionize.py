@@ -145,14 +145,18 @@ def merge_summaries(summaries: DataFrame, counts: list[str], key: str = "custome
     )
 
 
+def number_buckets(buckets: DataFrame, key: str = "customer_id", gap_seconds: int = 1800) -> DataFrame:
+    """Adds ``session_number`` to one summary per key and bucket; NULL for a NULL key."""
+    numbered = _number_buckets(buckets, key, "_bucket", gap_seconds)
+    return numbered.withColumn("session_number", F.when(F.col(key).isNotNull(), F.col("_n"))).drop("_open", "_n")
+
+
 def sum_sessions(
     buckets: DataFrame, counts: list[str], key: str = "customer_id", gap_seconds: int = 1800
 ) -> DataFrame:
     """Sessions from one summary per key and bucket, as ``session_rollup`` gives them."""
-    numbered = _number_buckets(buckets, key, "_bucket", gap_seconds)
-    numbered = numbered.withColumn("session_number", F.when(F.col(key).isNotNull(), F.col("_n")))
     sums = ["total_events", *counts]
-    return numbered.groupBy(key, "session_number").agg(
+    return number_buckets(buckets, key, gap_seconds).groupBy(key, "session_number").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
         *[F.sum(c).cast("long").alias(c) for c in sums],

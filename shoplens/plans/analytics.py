@@ -6,10 +6,10 @@ bounded-memory, single-pass plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import as_of_date, exact_mean, pct
+from shoplens.functions import as_of_date, exact_mean, pct, ratio
 from shoplens.operators import expand_month_ticks
 from shoplens.operators.intervals import months_between_starts
 
@@ -278,3 +278,34 @@ def products_bought_together(order_items_enriched: DataFrame) -> DataFrame:
         pairs.join(a, "product_id_a").join(b, "product_id_b")
         .select("product_id_a", "product_id_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
     )
+
+
+def cohort_lifetime_value_curve(stg_customers: DataFrame, stg_orders: DataFrame, as_of) -> DataFrame:
+    """Revenue of each signup-month cohort per month since signup, and its running
+    sum per customer of the cohort, up to the month of ``as_of`` without gaps.
+    Orders are summed per customer and month before they meet the customers."""
+    last = as_of_date(as_of)
+    customers = stg_customers.select("customer_id", F.trunc("registration_date", "month").alias("signup_cohort"))
+    months = (
+        customers.where(F.col("signup_cohort") <= last)
+        .groupBy("signup_cohort")
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+        .withColumn("month_offset", F.explode(F.sequence(F.lit(0), months_between_starts(F.col("signup_cohort"), F.trunc(last, "month")).cast("int"))))
+    )
+    earned = (
+        stg_orders.where((F.col("order_date") <= last) & F.col("net_amount").isNotNull())
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("_month"))
+        .agg(F.sum("net_amount").alias("_revenue"))
+        .join(customers, "customer_id")
+        .groupBy("signup_cohort", months_between_starts(F.col("signup_cohort"), F.col("_month")).cast("int").alias("month_offset"))
+        .agg(F.sum("_revenue").alias("_revenue"))
+    )
+    so_far = Window.partitionBy("signup_cohort").orderBy("month_offset")
+    curve = months.join(earned, ["signup_cohort", "month_offset"], "left").withColumn(
+        "revenue", F.coalesce("_revenue", F.lit(0)).cast("decimal(21,2)")
+    )
+    curve = curve.withColumn("cumulative_revenue", F.sum("revenue").over(so_far).cast("decimal(31,2)"))
+    return curve.select(
+        "signup_cohort", "month_offset", "cohort_size", "revenue", "cumulative_revenue",
+        ratio(F.col("cumulative_revenue"), F.col("cohort_size"), 2, num_scale=2).alias("revenue_per_customer"),
+    )

@@ -83,3 +83,25 @@ def build_marts(
     for name in ShopModels.STAGING:
         getattr(m, name).createOrReplaceTempView(name)
     return spark.createDataFrame(report, "mart_name string, domain string, row_count bigint")
+
+
+def publish_models(
+    spark: SparkSession, raw_dir: str, dst_root: str, as_of=DEFAULT_AS_OF, parallel: int = 4
+) -> DataFrame:
+    """Write the staging and intermediate models as tables that outlive the session.
+
+    All are published together under ``dst_root``, where ``read_published`` finds
+    each by its name. Intermediate models are computed from the written staging
+    tables. Returns (model, layer, row_count). Older versions stay in place.
+    """
+    m = ShopModels(spark, raw_dir, as_of)
+    version = new_version()
+    out = version_dir(dst_root, version)
+    report = []
+    for layer, names in (("staging", m.STAGING), ("intermediate", m.INTERMEDIATE)):
+        _write_all({name: (getattr(m, name), f"{out}/{name}") for name in names}, parallel)
+        for name in names:
+            setattr(m, name, spark.read.parquet(f"{out}/{name}"))
+            report.append((name, layer, getattr(m, name).count()))
+    publish(spark, dst_root, version)
+    return spark.createDataFrame(report, "model string, layer string, row_count bigint")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import DEFAULT_AS_OF
-from shoplens.plans import analytics, derive, marts, quality
+from shoplens.plans import analytics, carts, derive, marts, quality
 from shoplens.schemas import RAW_TABLES
 from shoplens.session import new_run_dir
 from shoplens.plans.models import ShopModels
@@ -347,3 +347,24 @@ def carrier_delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.products_bought_together(_m(spark, data_dir).order_items_enriched)
+
+
+def cohort_lifetime_value_curve(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    m = _m(spark, data_dir, as_of)
+    return analytics.cohort_lifetime_value_curve(m.stg_customers, m.stg_orders, as_of)
+
+
+def cart_abandonment_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _m(spark, data_dir).tables
+    return carts.cart_abandonment_value_daily(t.raw("web_events"), t.event_products)
+
+
+def conversion_funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _m(spark, data_dir).tables
+    return carts.conversion_funnel_by_category(t.raw("web_events"), t.event_products, t.products)
+
+
+def publish_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from shoplens.plans.build import publish_models as publish
+
+    return publish(spark, data_dir, new_run_dir(spark, "models"), as_of)

@@ -104,6 +104,13 @@ MEMBERSHIP_BENEFITS = _schema(
     ("order_id", StringType()),
 )
 
+EVENT_PRODUCTS = _schema(
+    ("event_id", StringType()),
+    ("product_id", StringType()),
+    ("quantity", IntegerType()),
+    ("unit_price", MONEY),
+)
+
 # Raw table name -> declared schema; the first column of each is its key.
 RAW_TABLES = {
     "customers": CUSTOMERS,
@@ -117,11 +124,18 @@ RAW_TABLES = {
     "membership_benefits": MEMBERSHIP_BENEFITS,
 }
 
+# Tables that only single reports read; the load and the checks leave them out.
+DETAIL_TABLES = {"event_products": EVENT_PRODUCTS}
+
 # Tables whose feed may deliver the same row more than once. A repeat is a
 # full copy of the row, so keeping one row per key equals keeping one row per
 # distinct row. The other tables arrive with a unique first column.
-REPEATING_TABLES = ("web_events", "shop_orders", "order_items", "order_returns", "membership_benefits")
+REPEATING_TABLES = ("web_events", "shop_orders", "order_items", "order_returns", "membership_benefits", "event_products")
+
+
+def schema_of(table: str) -> StructType:
+    return (RAW_TABLES | DETAIL_TABLES)[table]
 
 
 def key_of(table: str) -> str:
-    return RAW_TABLES[table].fieldNames()[0]
+    return schema_of(table).fieldNames()[0]

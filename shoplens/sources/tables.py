@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import DEFAULT_AS_OF
-from shoplens.schemas import RAW_TABLES, REPEATING_TABLES, key_of
+from shoplens.schemas import DETAIL_TABLES, RAW_TABLES, REPEATING_TABLES, key_of, schema_of
 from shoplens.session import new_run_dir
 
 
@@ -26,7 +26,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def check_schema(df: DataFrame, table: str) -> None:
-    declared = [(f.name, f.dataType.simpleString()) for f in RAW_TABLES[table].fields]
+    declared = [(f.name, f.dataType.simpleString()) for f in schema_of(table).fields]
     found = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     if declared != found:
         raise SchemaMismatch(f"{table}: expected columns {declared}, found {found}")
@@ -43,9 +43,9 @@ def read_raw(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet
 
         path = os.path.join(data_dir, f"{table}.csv")
         header = spark.read.option("header", True).csv(path).columns
-        if header != RAW_TABLES[table].fieldNames():
-            raise SchemaMismatch(f"{table}: expected columns {RAW_TABLES[table].fieldNames()}, found {header}")
-        return read_csv(spark, path, RAW_TABLES[table])
+        if header != schema_of(table).fieldNames():
+            raise SchemaMismatch(f"{table}: expected columns {schema_of(table).fieldNames()}, found {header}")
+        return read_csv(spark, path, schema_of(table))
     if fmt != "parquet":
         raise ValueError("fmt must be 'parquet' or 'csv'")
     df = spark.read.parquet(table_path(data_dir, table))
@@ -113,6 +113,6 @@ class ShopTables:
         return self._clean[table]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
+        if name in RAW_TABLES or name in DETAIL_TABLES:
             return self.clean(name)
         raise AttributeError(name)

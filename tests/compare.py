@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from shoplens.schemas import RAW_TABLES
+from shoplens.schemas import DETAIL_TABLES, RAW_TABLES
 
 
 def data_dir(sf: str) -> str:
@@ -18,7 +18,7 @@ def data_dir(sf: str) -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in [*RAW_TABLES, *DETAIL_TABLES]:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"create view {t} as select * from read_parquet('{path}')")
     return con

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from shoplens.plans import jobs
-from shoplens.plans.build import build_marts
+from shoplens.plans.build import build_marts, publish_models
 from shoplens.schemas import RAW_TABLES
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.loader import load_raw_tables, repeated_keys
@@ -118,3 +118,18 @@ def test_load_from_csv_equals_load_from_parquet(spark):
         a = read_published(spark, os.path.join(work, "a"), f"raw/{t}")
         b = read_published(spark, os.path.join(work, "b"), f"raw/{t}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_published_models_are_read_by_name_and_replaced_together(spark):
+    folder, dst = data_dir("sf0.001"), tempfile.mkdtemp(prefix="shoplens-test-")
+    report = publish_models(spark, folder, dst).collect()
+    assert len(report) == 13 and {r["layer"] for r in report} == {"staging", "intermediate"}
+    for r in report:
+        published, direct = read_published(spark, dst, r["model"]), getattr(jobs, r["model"])(spark, folder)
+        assert published.count() == r["row_count"]
+        assert published.exceptAll(direct).isEmpty() and direct.exceptAll(published).isEmpty()
+    first = latest_version(spark, dst)
+    # A run that fails midway, here for want of a table, leaves the published one in place.
+    with pytest.raises(Exception):
+        publish_models(spark, os.path.join(dst, "missing"), dst)
+    assert latest_version(spark, dst) == first
