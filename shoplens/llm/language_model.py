@@ -1,8 +1,8 @@
 """Log-likelihood of whole documents under a word model of the corpus.
 
 Word counts over all training documents give every word its probability; a gated
-recurrent network, trained on a bounded sample, predicts the frequent words and the
-share of all others from what was read before. Words are known by 64-bit hashes, so
+recurrent network, trained on the same documents where they lie, predicts the frequent
+words and the share of all others from what was read before. Words are known by 64-bit hashes, so
 counts travel as pairs of numbers.
 """
 
@@ -22,8 +22,12 @@ from shoplens.sources.tables import written
 
 # Words whose counts every task holds; the others are looked up in a join.
 FREQUENT_WORDS = 1 << 17
-# Documents that the network is trained on at most, chosen by a hash of their id.
-TRAINING_DOCUMENTS = 1500
+# Between rounds of training the networks of all partitions are averaged.
+ROUNDS = 6
+# Words that training reads at least: smaller corpora are read repeatedly, up to once a round.
+READ_WORDS = 1 << 22
+RATE = 0.02
+_PIECES = 64
 _END = np.uint64(1)
 _SLICE_BYTES = 8 << 20
 
@@ -67,16 +71,46 @@ class Vocabulary:
         return np.where(here, self.counts[at], -1), np.where(here, self.numbers[at], np.where(words == _END, 0, VOCABULARY))
 
 
-def _numbered(vocabulary) -> callable:
+def _learn(vocabulary, model, rate: float) -> callable:
+    """Train a copy of the network on a partition; its weights leave in pieces, with the words it read."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", _SLICE_BYTES):
-            words, bounds = _tokens(batch.column("text"))
-            numbers = vocabulary.value.look_up(words)[1].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(bounds.astype(np.int32), numbers)], ["words"])
+        slices = text_slices(batches, "text", _SLICE_BYTES)
+        own = model.value.with_weights(model.value.flat())
+        n = own.train((vocabulary.value.look_up(_tokens(s.column("text"))[0])[1] for s in slices), rate)
+        if n:
+            pieces = [p.astype(np.float64) * n for p in np.array_split(own.flat(), _PIECES)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(_PIECES), pa.int32()), pa.array([n] * _PIECES), pa.array(pieces, pa.list_(pa.float64()))],
+                ["piece", "n", "weights"],
+            )
 
     return run
 
 
+def _mean(pieces: pa.Table) -> pa.Table:
+    """Mean of one piece of the weights, by words read."""
+    weights = pieces.column("weights").combine_chunks().flatten().to_numpy().reshape(len(pieces), -1)
+    mean = weights.sum(axis=0) / pieces.column("n").to_numpy().sum()
+    return pa.table({"piece": pieces.column("piece")[:1], "weights": pa.array([mean], pa.list_(pa.float64()))})
+
+
+def _trained(model: RecurrentModel, vocabulary: Vocabulary, texts: DataFrame, total: int) -> RecurrentModel:
+    """The network after reading all ``texts``, which have ``total`` words, the same number of times."""
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(vocabulary)
+    passes = min(max(-(-READ_WORDS // max(total, 1)), 1), ROUNDS)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
+    for k in range(ROUNDS):
+        own = texts.where(part.isin([(k * passes + i) % ROUNDS for i in range(passes)])).select("text")
+        learn = _learn(shared, context.broadcast(model), RATE * (1 - k / ROUNDS))
+        pieces = own.mapInArrow(learn, "piece int, n bigint, weights array<double>")
+        means = pieces.groupBy("piece").applyInArrow(_mean, "piece int, weights array<double>").toArrow().sort_by("piece")
+        if len(means):
+            model = model.with_weights(means.column("weights").combine_chunks().flatten().to_numpy())
+    return model
+
+
 def _score(shared) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
@@ -106,7 +140,7 @@ def _score(shared) -> callable:
     return run
 
 
-def score_texts(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+def score_texts(docs: DataFrame) -> DataFrame:
     """Log10-probability of each whole text, learned from the texts that aren't held out.
 
     ``docs`` needs doc_id, text and held_out (null: false); other columns are ignored.
@@ -115,9 +149,8 @@ def score_texts(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -
     training), train_tokens (their number there), base_score (words independent of
     each other, one added to each count) and score (the network's).
 
-    All training texts are counted. The network itself is trained on
-    ``training_documents`` of them at most; with none, it gives every frequent word
-    the same probability.
+    All training texts are counted, and the network is trained on all of them; with
+    none, it gives every frequent word the same probability.
     """
     spark = docs.sparkSession
     docs = docs.select(
@@ -137,12 +170,7 @@ def score_texts(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -
     inside = sizes[:VOCABULARY].sum()
     sizes[VOCABULARY] = total - inside
 
-    model = RecurrentModel.new(sizes)
-    sample = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents).select("text")
-    texts = sample.mapInArrow(_numbered(spark.sparkContext.broadcast(vocabulary)), "words array<int>").toArrow()
-    if len(texts):
-        model.train(texts.column("words").combine_chunks().flatten().to_numpy())
-
+    model = _trained(RecurrentModel.new(sizes), vocabulary, learned, total)
     scored = docs.select("row", "text").mapInArrow(
         _score(spark.sparkContext.broadcast((vocabulary, model))),
         "row bigint, n_tokens bigint, n_known bigint, n_outside bigint, logs double, outside_logs double, "

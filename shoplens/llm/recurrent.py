@@ -6,6 +6,7 @@ The last class has no words of its own; it stands for all words outside the voca
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,6 +98,8 @@ class RecurrentModel:
         logs, slope = self.log_likelihood(np.concatenate(states), said.ravel(), grads)
         slope = slope.reshape(*read.shape, HIDDEN)
         carried = np.zeros_like(state)
+        inputs, pasts = (np.empty((*read.shape, 3 * HIDDEN), state.dtype) for _ in range(2))
+        befores = np.empty((*read.shape, HIDDEN), state.dtype)
         for t in range(len(read) - 1, -1, -1):
             words, going, before, keep, reset, fresh, past = tape[t]
             up = carried + slope[t]
@@ -104,32 +107,51 @@ class RecurrentModel:
             d_keep = up * (before - fresh) * keep * (1 - keep)
             d_reset = d_fresh * past * reset * (1 - reset)
             d_past = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
-            np.add.at(grads["input"], words, np.concatenate([d_keep, d_reset, d_fresh], axis=1))
-            grads["state"] += before.T @ d_past
+            inputs[t] = np.concatenate([d_keep, d_reset, d_fresh], axis=1)
+            pasts[t], befores[t] = d_past, before
             carried = (up * keep + d_past @ w["state"].T) * going
+        grads["state"] = befores.reshape(-1, HIDDEN).T @ pasts.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(read, axis=None, kind="stable")
+        words, first = np.unique(read.ravel()[order], return_index=True)
+        grads["input"][words] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
         return logs, grads, state
 
-    def train(self, words: np.ndarray, epochs: int = 3, streams: int = 64, rate: float = 0.01) -> None:
-        """Adam on truncated windows. ``words`` are whole texts in a row, each ended by 0."""
-        length = len(words) // streams
-        if length < 2:
-            return
-        said = words[: length * streams].reshape(streams, length).T
-        read = np.concatenate([np.zeros((1, streams), said.dtype), said[:-1]])
+    def flat(self) -> np.ndarray:
+        """All weights in a row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def with_weights(self, flat: np.ndarray) -> RecurrentModel:
+        """A model of the same shape with weights from a row made by ``flat``."""
+        ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        parts = zip(self.weights.items(), np.split(flat.astype(np.float32), ends))
+        return RecurrentModel({k: part.reshape(w.shape).copy() for (k, w), part in parts})
+
+    def train(self, runs: Iterable[np.ndarray], rate: float, most_streams: int = 256) -> int:
+        """Adam on truncated windows of all words; returns their number.
+
+        A run holds whole texts, each ended by 0. It is cut into streams of equal length
+        that are read side by side; the few words left over are read alone.
+        """
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        total, done = epochs * -(-length // WINDOW), 0
-        for _ in range(epochs):
-            state = np.zeros((streams, HIDDEN), np.float32)
-            for t in range(0, length, WINDOW):
-                logs, grads, state = self.window_gradients(read[t : t + WINDOW], said[t : t + WINDOW], state)
-                done += 1
-                pace = rate * (1 - done / (total + 1))
-                for k, g in grads.items():
-                    g /= len(logs)
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g**2 - square[k])
-                    scale = np.sqrt(square[k] / (1 - 0.99**done)) + 1e-6
-                    self.weights[k] -= pace * mean[k] / (1 - 0.9**done) / scale
+        steps = total = 0
+        for said in runs:
+            streams = min(max(len(said) // (32 * WINDOW), 1), most_streams)
+            read = np.concatenate([np.zeros(1, said.dtype), said[:-1]])
+            even = len(said) - len(said) % streams
+            for part, width in ((slice(0, even), streams), (slice(even, None), 1)):
+                reads, says = (x[part].reshape(width, -1).T for x in (read, said))
+                state = np.zeros((width, HIDDEN), np.float32)
+                for t in range(0, len(says), WINDOW):
+                    _, grads, state = self.window_gradients(reads[t : t + WINDOW], says[t : t + WINDOW], state)
+                    steps += 1
+                    for k, g in grads.items():
+                        g /= streams * WINDOW
+                        mean[k] += 0.1 * (g - mean[k])
+                        square[k] += 0.01 * (g * g - square[k])
+                        scale = np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-6
+                        self.weights[k] -= rate / (1 - 0.9**steps) * mean[k] / scale
+            total += len(said)
+        return total
 
     def score(self, words: np.ndarray, bounds: np.ndarray, lanes: int = 512) -> np.ndarray:
         """Natural log-probability of each whole text; ``words`` holds them in a row, each ended by 0.

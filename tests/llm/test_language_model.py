@@ -37,6 +37,27 @@ def test_held_out_texts_are_likelier_than_by_counts(spark):
     assert score / n > base / n + 0.1
 
 
+def test_sequences_are_learned_from_all_texts(spark):
+    """Made-up texts: only the third with the largest hashed ids has a regular word order."""
+    r = np.random.default_rng(5)
+    names = [f"w{i}" for i in range(40)]
+    ids = [x.id for x in spark.range(3000).orderBy(F.xxhash64("id")).collect()]
+    texts = [" ".join(r.permutation(names * 4)) for _ in range(2000)] + [" ".join(names * 4)] * 1000
+    rows = [(i, t, False) for i, t in zip(ids, texts)] + [(-1, texts[-1], True)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean"))
+    base, score = got.where("held_out").select("base_score", "score").first()
+    print(base, score)
+    assert score > 0.5 * base
+
+
+def test_training_reads_every_word():
+    r = np.random.default_rng(2)
+    model = RecurrentModel.new(r.integers(0, 50, VOCABULARY + 1))
+    runs = [np.append(r.integers(1, VOCABULARY + 1, n), 0) for n in (0, 1, 130, 40_001)]
+    assert model.train(iter(runs), 0.01) == sum(map(len, runs))
+    assert all(np.isfinite(w).all() for w in model.weights.values())
+
+
 def test_probabilities_sum_to_one_and_lanes_change_nothing():
     r = np.random.default_rng(0)
     model = RecurrentModel.new(r.integers(0, 50, VOCABULARY + 1))
