@@ -16,13 +16,20 @@ TITLES = {
     "male": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин"),
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+# National phone numbers: three groups of one separator, or a leading 0 and an area code.
+_NATIONAL = "|".join(
+    [rf"(?:1{s})?[2-9]\d\d{s}\d{{3}}{s}\d{{4}}" for s in (" ", r"\.", "-")]
+    + [rf"0\d(?:{s}\d\d){{4}}" for s in (" ", r"\.", "-")]
+    + [r"0\d{1,4}[ /-]\d{3,4}[ -]\d{3,4}", r"0\d{1,4}[ /-]\d{5,8}"]
+)
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|(?<!\d)\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|(?<!\d)\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
+    rf"|(?<![\p{{L}}\d])(?<!\d[.,/-])(?:{_NATIONAL})(?![.,/-]?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    "card": r"(?<![\d.])\d{4}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})(?!\d)",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}{{1,30}}(?:[ -]\p{{Lu}}\p{{Ll}}{{1,30}}){{0,2}}",
 }
@@ -132,7 +139,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     digest = F.sha2(F.concat(key, value, F.lit("|"), attempt.cast("string")), 512)
     octets = F.array_join(F.array(*[(1 + _byte(digest, i) % 254).cast("string") for i in range(4)]), ".")
     hexadecimal = F.substring(digest, F.lit(1), F.length(value))
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    code = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|\d)", 0)
     phone = F.concat(code, _same_classes(F.substring(value, F.length(code) + 1, F.length(value)), digest))
     is_a = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
     return (

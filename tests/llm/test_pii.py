@@ -39,6 +39,20 @@ def test_surrogates(spark):
     assert [r.text for r in replace_personal_data(docs, "other").orderBy("doc_id").collect()][1] != got[0]
 
 
+def test_national_phone_numbers_and_card_groups(spark):
+    """Numbers made up for the test; dates, amounts and other plain numbers stay."""
+    numbers = ["555-123-4567", "555.123.4567", "555 123 4567", "1-800-555-0199", "030 1234567", "0171/1234567",
+               "01 23 45 67 89", "020 7946 0958", "07700 900123", "3782 822463 10005"]
+    plain = ["2024-01-02", "01.02.2024", "01-02-2024 10:30", "2024-01-02 03:04:05", "1234567", "1 234 567", "0.1234567",
+             "12,345,678.90", "100 200 3000", "3.14159", "007", "1999-2004", "10 20 30 40 50"]
+    rows = [(i, f"See {n}, then.") for i, n in enumerate(numbers + plain)]
+    got = [r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").orderBy("doc_id").collect()]
+    for (_, old), new in zip(rows[: len(numbers)], got):
+        assert new != old and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old) and new[4] == old[4]
+    assert luhn(got[len(numbers) - 1]) % 10 == 0
+    assert got[len(numbers) :] == [t for _, t in rows[len(numbers) :]]
+
+
 def test_many_values_stay_distinct(spark):
     """Short phone numbers and names have few surrogates, so first draws collide."""
     rows = [(i, f"+1 {i % 100:02d} {i // 100:02d}") for i in range(3000)]
