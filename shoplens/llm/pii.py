@@ -22,6 +22,12 @@ _NATIONAL = "|".join(
     + [rf"0\d(?:{s}\d\d){{4}}" for s in (" ", r"\.", "-")]
     + [r"0\d{1,4}[ /-]\d{3,4}[ -]\d{3,4}", r"0\d{1,4}[ /-]\d{5,8}"]
 )
+_TITLE_START = rf"^(?:{_TITLE})\.? "
+_NAME_WORD = r"\p{Lu}\p{L}{0,30}(?:['’]\p{Lu}\p{L}{1,30})?"
+_INITIALS = r"(?:\p{Lu}\.){1,3}(?=[ -]\p{Lu})"
+_NAME_PART = f"(?:{_INITIALS}|{_NAME_WORD})"
+# A word that may be part of a name mentioned without its title.
+_MENTION = rf"(?<![\p{{L}}\p{{N}}]){_NAME_WORD}(?![\p{{L}}\p{{N}}])"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
@@ -31,7 +37,7 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.])\d{4}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})(?!\d)",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}{{1,30}}(?:[ -]\p{{Lu}}\p{{Ll}}{{1,30}}){{0,2}}",
+    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? {_NAME_PART}(?:[ -]{_NAME_PART}){{0,3}}",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -101,16 +107,21 @@ def _email(value: Column, digest: Column, key: Column) -> Column:
     return F.concat(_same_classes(name, digest), F.lit("@"), host, F.lit(".example."), _pick("com net org", _byte(own, 9)))
 
 
+def _name_parts(value: Column) -> Column:
+    """The words of a titled name without the title."""
+    return F.split(F.regexp_replace(value, _TITLE_START, ""), "[ -]")
+
+
 def _name(value: Column, key: Column, attempt: Column) -> Column:
     """Title as it was, given names of the same gender and script, a surname made of syllables.
 
     Each part of a name has its own surrogate, so a person keeps a surname with and
     without the given name.
     """
-    title = F.regexp_extract(value, rf"^(?:{_TITLE})\.? ", 0)
+    title = F.regexp_extract(value, _TITLE_START, 0)
     female = title.rlike(rf"^(?:{'|'.join(TITLES['female'])})\b")
     cyrillic = F.substring(value, F.length(title) + 1, F.lit(1)).rlike(r"\p{IsCyrillic}")
-    words = F.split(F.substring(value, F.length(title) + 1, F.length(value)), "[ -]")
+    words = _name_parts(value)
 
     def by_script(make) -> Column:
         return F.when(cyrillic, make("cyrillic")).otherwise(make("latin"))
@@ -128,7 +139,11 @@ def _name(value: Column, key: Column, attempt: Column) -> Column:
         ending = F.when(~cyrillic, SURNAME_ENDINGS["latin", "any"]).otherwise(
             F.when(female, SURNAME_ENDINGS["cyrillic", "female"]).otherwise(SURNAME_ENDINGS["cyrillic", "male"])
         )
-        return F.when(i < F.size(words) - 1, given).otherwise(F.initcap(F.concat(stem, ending)))
+        return (
+            F.when(w.endswith("."), F.concat(F.substring(given, 1, 1), F.lit(".")))
+            .when(i < F.size(words) - 1, given)
+            .otherwise(F.initcap(F.concat(stem, ending)))
+        )
 
     return F.concat(title, F.array_join(F.transform(words, word), " "))
 
@@ -153,6 +168,27 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     )
 
 
+def _replaced(text: Column, found: Column, new: Column) -> Column:
+    """``text`` with the ``found`` values replaced, and the names among them also where they have no title."""
+    between = F.split(text, ENTITY, -1)
+    titled = F.filter(F.zip_with(found, new, lambda a, b: F.struct(a.alias("old"), b.alias("new"))), lambda e: e["old"].rlike(_TITLE_START))
+    parts = F.struct(
+        F.flatten(F.transform(titled, lambda e: _name_parts(e["old"]))).alias("old"),
+        F.flatten(F.transform(titled, lambda e: _name_parts(e["new"]))).alias("new"),
+    )
+
+    def untitled(piece: Column, names: Column) -> Column:
+        words = F.regexp_extract_all(piece, F.lit(_MENTION), F.lit(0))
+        swapped = F.transform(words, lambda w: F.coalesce(F.get(names["new"], F.array_position(names["old"], w).cast("int") - 1), w))
+        return F.array_join(F.zip_with(F.split(piece, _MENTION, -1), F.concat(swapped, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+    def hidden(names: Column) -> Column:
+        return F.when(F.size(names["old"]) > 0, F.transform(between, lambda piece: untitled(piece, names))).otherwise(between)
+
+    pieces = F.transform(F.array(parts), hidden)[0]
+    return F.array_join(F.zip_with(pieces, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+
 def _retries(docs: DataFrame, key: str) -> DataFrame:
     """Values whose first surrogate is taken: value, attempt (1 or more)."""
     found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("value")).distinct()
@@ -173,7 +209,8 @@ def _retries(docs: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with e-mail and IP addresses, phone, card, account and social security
-    numbers, secrets and titled names in ``text`` replaced by surrogates.
+    numbers, secrets and titled names in ``text`` replaced by surrogates. Words of a
+    titled name are replaced everywhere in its text, with and without the title.
 
     Surrogates depend on ``key`` and the value alone. They are checked against each
     other and against all real values of the table, and those that collide are drawn
@@ -191,7 +228,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash")).join(again, "text_hash", "left")
     text = F.col("row.text")
     found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    new = F.transform(found, lambda v: surrogate(v, key, F.coalesce(F.col("attempts")[v], F.lit(0))))
-    joined = F.zip_with(F.split(text, ENTITY, -1), F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b))
-    changed = F.when(F.size(found) > 0, F.array_join(joined, "")).otherwise(text)
+
+    def new_of(values: Column) -> Column:
+        return F.transform(values, lambda v: surrogate(v, key, F.coalesce(F.col("attempts")[v], F.lit(0))))
+
+    # Arrays of one element hold the values and surrogates, so that each is computed once.
+    pair = F.transform(F.array(found), lambda old: F.struct(old.alias("old"), new_of(old).alias("new")))
+    changed = F.transform(pair, lambda e: _replaced(text, e["old"], e["new"]))[0]
+    changed = F.when(text.rlike(ENTITY), changed).otherwise(text)
     return rows.select(*[changed.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

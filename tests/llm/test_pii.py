@@ -53,6 +53,18 @@ def test_national_phone_numbers_and_card_groups(spark):
     assert got[len(numbers) :] == [t for _, t in rows[len(numbers) :]]
 
 
+def test_whole_names_and_untitled_mentions(spark):
+    """Names made up for the test."""
+    texts = ["Anna came. Mrs Anna Berg called. Anna Berg signed; Berg's pen, Bergen stays.",
+             "Mr O'Neil met Mr McDonald. McDonald and O'Neil left.", "Mr J. Smith and Mr. J.R. Smith: Smith!", "Anna Berg has no title."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.text for r in replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"(\w+) came\. Mrs \1 (\w+) called\. \1 \2 signed; \2's pen, Bergen stays\.", got[0])
+    assert re.fullmatch(r"Mr (\w+) met Mr (\w+)\. \2 and \1 left\.", got[1])
+    assert re.fullmatch(r"Mr [A-Z]\. (\w+) and Mr\. [A-Z]\. \1: \1!", got[2])
+    assert not re.search(r"Anna|Berg\b|Neil|Donald|Smith", " ".join(got[:3])) and got[3] == texts[3]
+
+
 def test_many_values_stay_distinct(spark):
     """Short phone numbers and names have few surrogates, so first draws collide."""
     rows = [(i, f"+1 {i % 100:02d} {i // 100:02d}") for i in range(3000)]
