@@ -126,7 +126,7 @@ def _score(shared) -> callable:
                 return pa.array(np.add.reduceat(values, bounds[:-1]))
 
             columns = {
-                "row": batch.column("row"),
+                **{name: batch.column(name) for name in ("row", "doc_id", "held_out")},
                 "n_tokens": pa.array(np.diff(bounds)),
                 "n_known": per_text((counts > 0).astype(np.int64)),
                 "n_outside": per_text(outside.astype(np.int64)),
@@ -154,7 +154,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(
-        F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce("held_out", F.lit(False)).alias("held_out"),
         F.col("text").cast("string").alias("text"),
@@ -171,25 +170,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sizes[VOCABULARY] = total - inside
 
     model = _trained(RecurrentModel.new(sizes), vocabulary, learned, total)
-    scored = docs.select("row", "text").mapInArrow(
+    # Row numbers depend on how the rows are dealt, so they are given once and then only read.
+    scored = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         _score(spark.sparkContext.broadcast((vocabulary, model))),
-        "row bigint, n_tokens bigint, n_known bigint, n_outside bigint, logs double, outside_logs double, "
-        "network double, rare array<bigint>",
+        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, n_outside bigint, "
+        "logs double, outside_logs double, network double, rare array<bigint>",
     )
-    scored = written(scored.withColumnRenamed("row", "id"), "text-scores")
+    scored = written(scored, "text-scores")
     rest = (
-        scored.select("id", F.explode("rare").alias("word"))
+        scored.select("row", F.explode("rare").alias("word"))
         .join(counts, "word")
-        .groupBy("id")
+        .groupBy("row")
         .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     )
     more_logs, more_known = F.coalesce("more_logs", F.lit(0.0)), F.coalesce("more_known", F.lit(0))
     # Words outside the network's vocabulary share its last class by their counts, one of them unseen.
     outside = (total - inside) + (distinct - int((vocabulary.numbers < VOCABULARY).sum())) + 1
-    ids = docs.select(F.col("row").alias("id"), "doc_id", "held_out")
     return (
-        ids.join(scored.drop("rare"), "id")
-        .join(rest, "id", "left")
+        scored.drop("rare")
+        .join(rest, "row", "left")
         .select(
             "doc_id",
             "held_out",

@@ -29,6 +29,18 @@ def test_counts_and_base_scores(spark, prose):
         assert r.train_tokens == total and math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
+def test_rows_from_a_shuffle_keep_their_counts(spark):
+    """Small partitions, which Spark merges differently in each branch of a plan."""
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', cast(id % 50 as int))").alias("text"))
+    docs = rows.groupBy("doc_id").agg(F.first("text").alias("text"), F.lit(False).alias("held_out"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        got = {r.doc_id: r.n_tokens for r in score_texts(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert got == {i: i % 50 + 1 for i in range(3000)}
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
     got = score_texts(docs.withColumn("held_out", F.col("doc_id") % 7 == 2)).where("held_out")
