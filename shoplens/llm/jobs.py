@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.collocations import find_collocations
 from shoplens.llm.decontamination import find_benchmark_items
+from shoplens.llm.language_id import identify_languages, learn_languages
 from shoplens.llm.licenses import find_licenses
 from shoplens.llm.language_model import score_texts
 from shoplens.llm.mixing import mix_plan
@@ -14,6 +16,7 @@ from shoplens.llm.pii import replace_personal_data
 from shoplens.llm.quality import score_quality
 from shoplens.llm.url_filter import example_urls, judge_urls, train_url_model
 from shoplens.llm.vectors import near_vector_groups
+from shoplens.llm.whitening import whiten
 from shoplens.sources.tables import table_path
 
 GOOD_SCORE = 0.7
@@ -83,3 +86,20 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each document gives to a mix of all sources."""
     plan = mix_plan(_table(spark, data_dir, "documents"))
     return plan.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of each language in all documents."""
+    return find_collocations(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones among three in four."""
+    docs = _table(spark, data_dir, "documents")
+    found = identify_languages(docs, learn_languages(docs.where(~held_out(4))))
+    return found.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading components of every embedding, at unit variance."""
+    return whiten(_table(spark, data_dir, "embeddings"))

@@ -66,15 +66,20 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return raw - raw[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin (one more entry than texts)."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts behind each other (null: empty), and where each text begins, with the end."""
     texts = texts.fill_null("")
+    if not len(texts) or _offsets(texts)[-1] == 0:
+        return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
     bounds = _offsets(texts)
-    if not len(texts) or bounds[-1] == 0:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     first = int(np.frombuffer(texts.buffers()[1], dtype=kind)[texts.offset])
-    data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[first : first + int(bounds[-1])]
+    return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[first : first + int(bounds[-1])], bounds
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin (one more entry than texts)."""
+    data, bounds = text_bytes(texts)
     hashes, starts, at = [], [], 0
     while at < len(data):
         stop = _cut(data, at)
