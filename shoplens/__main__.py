@@ -3,10 +3,12 @@
     python -m shoplens load  --raw DIR --out DIR [--format csv]
     python -m shoplens build --raw DIR --out DIR [--as-of 2025-06-30]
     python -m shoplens publish --raw DIR --out DIR [--as-of 2025-06-30]
+    python -m shoplens old   --out DIR [--days 1]
     python -m shoplens test  --raw DIR [--as-of 2025-06-30]
     python -m shoplens run JOB --raw DIR --out DIR
 
 ``test`` prints the declared assertions that fail and exits with 1 if there are any.
+``old`` lists the folders under DIR that newer runs have replaced and that are safe to remove.
 ``run`` writes the DataFrame of any job in ``shoplens.plans.jobs`` or
 ``shoplens.streaming.jobs`` as Parquet. The session comes from
 ``spark-submit`` settings; without a master a local one is used.
@@ -48,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     models.add_argument("--raw", required=True)
     models.add_argument("--out", required=True)
     models.add_argument("--as-of", default=DEFAULT_AS_OF)
+    old = sub.add_parser("old", help="list folders that newer runs have replaced")
+    old.add_argument("--out", required=True)
+    old.add_argument("--days", type=float, default=1.0, help="only runs begun at least this long ago")
     test = sub.add_parser("test", help="check all declared assertions")
     test.add_argument("--raw", required=True)
     test.add_argument("--as-of", default=DEFAULT_AS_OF)
@@ -71,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
         from shoplens.plans.build import publish_models
 
         publish_models(spark, args.raw, args.out, args.as_of).show(truncate=False)
+    elif args.command == "old":
+        from shoplens.sources.publish import superseded_versions
+
+        print("\n".join(superseded_versions(spark, args.out, args.days)))
     elif args.command == "test":
         from shoplens.plans.jobs import data_test_report
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens import DEFAULT_AS_OF
 from shoplens.plans import analytics, carts, derive, marts, quality
 from shoplens.schemas import RAW_TABLES
-from shoplens.session import new_run_dir
+from shoplens.session import lasting_dir, new_run_dir
 from shoplens.plans.models import ShopModels
 
 
@@ -301,17 +301,17 @@ def approx_transit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_transit_quantiles(_m(spark, data_dir).stg_deliveries)
 
 
-# ingest, build and export
+# ingest, build and export: published under "raw", "marts" and "models" in the checkpoint root
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.sources.loader import load_raw_tables as load
 
-    return load(spark, data_dir, new_run_dir(spark, "raw"))
+    return load(spark, data_dir, lasting_dir(spark, "raw"))
 
 
 def build_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     from shoplens.plans.build import build_marts as build
 
-    return build(spark, data_dir, new_run_dir(spark, "marts"), as_of)
+    return build(spark, data_dir, lasting_dir(spark, "marts"), as_of)
 
 
 def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,4 +367,14 @@ def conversion_funnel_by_category(spark: SparkSession, data_dir: str) -> DataFra
 def publish_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     from shoplens.plans.build import publish_models as publish
 
-    return publish(spark, data_dir, new_run_dir(spark, "models"), as_of)
+    return publish(spark, data_dir, lasting_dir(spark, "models"), as_of)
+
+
+def refresh_marts_incrementally(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Order marts built from ``shop_orders`` and then brought up to date with ``order_updates``."""
+    from shoplens.plans.refresh import build_order_marts, refresh_order_marts
+
+    m = _m(spark, data_dir, as_of)
+    root = lasting_dir(spark, "order-marts")
+    build_order_marts(spark, m, root)
+    return refresh_order_marts(spark, data_dir, m.tables.order_updates, root, as_of)

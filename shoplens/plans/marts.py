@@ -202,6 +202,9 @@ def customer_ltv(customer_order_summary: DataFrame, stg_memberships: DataFrame)
     )
 
 
+REVENUE_KEYS = ["order_date", "country", "category", "is_member_order"]
+
+
 def _delivered_pairs(orders_enriched: DataFrame, order_items_enriched: DataFrame) -> DataFrame:
     orders = orders_enriched.where(F.col("order_status") == "delivered").select(
         "order_id", "customer_id", "order_date", "country", "is_member_order", "net_amount"
@@ -210,27 +213,18 @@ def _delivered_pairs(orders_enriched: DataFrame, order_items_enriched: DataFrame
     return orders.join(lines, "order_id", "inner")
 
 
-def revenue_daily(
-    orders_enriched: DataFrame, order_items_enriched: DataFrame, frame: str = "rows"
-) -> DataFrame:
-    """Daily delivered revenue by country, category and membership.
-
-    ``frame='rows'`` sums the current and six preceding rows per country and
-    category (the default rule, ordered by date then membership flag,
-    false first); ``frame='days'`` sums the seven calendar days ending on the
-    row's date across both membership flags.
-    """
-    keys = ["order_date", "country", "category", "is_member_order"]
+def daily_revenue(orders_enriched: DataFrame, order_items_enriched: DataFrame) -> DataFrame:
+    """Delivered revenue per day, country, category and membership, without trailing sums."""
     pairs = _delivered_pairs(orders_enriched, order_items_enriched)
     # First roll lines up to one row per group and order: the customer is a
     # property of the order, so distinct customers need only that row set.
-    per_order = pairs.groupBy(*keys, "order_id", "customer_id").agg(
+    per_order = pairs.groupBy(*REVENUE_KEYS, "order_id", "customer_id").agg(
         F.sum("line_total").alias("_revenue"),
         F.sum("quantity").alias("_units"),
         F.sum("net_amount").alias("_net_sum"),
         F.count("net_amount").alias("_net_n"),
     )
-    daily = per_order.groupBy(*keys).agg(
+    daily = per_order.groupBy(*REVENUE_KEYS).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("_revenue").cast("decimal(31,2)").alias("gross_revenue"),
         F.count_distinct("customer_id").alias("unique_customers"),
@@ -238,9 +232,13 @@ def revenue_daily(
         F.sum("_net_sum").alias("_net_sum"),
         F.sum("_net_n").alias("_net_n"),
     )
-    daily = daily.withColumn(
+    return daily.withColumn(
         "avg_order_value", exact_mean(F.col("_net_sum"), F.col("_net_n"), total_scale=2)
     ).drop("_net_sum", "_net_n")
+
+
+def with_trailing_revenue(daily: DataFrame, frame: str = "rows") -> DataFrame:
+    """``daily_revenue`` with its sums over the last seven rows or calendar days."""
     sums = {"revenue_7d_rolling": "gross_revenue", "orders_7d_rolling": "order_count"}
     if frame == "rows":
         order = [F.col("order_date").asc(), F.col("is_member_order").asc_nulls_first()]
@@ -250,12 +248,25 @@ def revenue_daily(
     else:
         raise ValueError("frame must be 'rows' or 'days'")
     return out.select(
-        *keys, "order_count", "gross_revenue", "unique_customers", "units_sold", "avg_order_value",
+        *REVENUE_KEYS, "order_count", "gross_revenue", "unique_customers", "units_sold", "avg_order_value",
         F.col("revenue_7d_rolling").cast("decimal(38,2)").alias("revenue_7d_rolling"),
         F.col("orders_7d_rolling").cast("long").alias("orders_7d_rolling"),
     )
 
 
+def revenue_daily(
+    orders_enriched: DataFrame, order_items_enriched: DataFrame, frame: str = "rows"
+) -> DataFrame:
+    """Daily delivered revenue by country, category and membership.
+
+    ``frame='rows'`` sums the current and six preceding rows per country and
+    category (the default rule, ordered by date then membership flag,
+    false first); ``frame='days'`` sums the seven calendar days ending on the
+    row's date across both membership flags.
+    """
+    return with_trailing_revenue(daily_revenue(orders_enriched, order_items_enriched), frame)
+
+
 def membership_impact(
     customer_order_summary: DataFrame,
     stg_memberships: DataFrame,

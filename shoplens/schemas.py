@@ -125,7 +125,8 @@ RAW_TABLES = {
 }
 
 # Tables that only single reports read; the load and the checks leave them out.
-DETAIL_TABLES = {"event_products": EVENT_PRODUCTS}
+# ``order_updates`` are orders sent again or late, ``customers_later`` the next full load.
+DETAIL_TABLES = {"event_products": EVENT_PRODUCTS, "order_updates": SHOP_ORDERS, "customers_later": CUSTOMERS}
 
 # Tables whose feed may deliver the same row more than once. A repeat is a
 # full copy of the row, so keeping one row per key equals keeping one row per

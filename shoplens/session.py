@@ -59,3 +59,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder under the checkpoint root where every run of a job publishes its tables."""
+    return os.path.join(checkpoint_root(spark), name)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MARKERS = "_published"
 VERSIONS = "versions"
+STAMP = "%Y%m%dT%H%M%S%f"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,7 +28,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def new_version() -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime(STAMP)
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -41,12 +42,28 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     fs.create(marker, False).close()
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    fs, markers = _fs(spark, f"{root.rstrip('/')}/{MARKERS}")
-    if not fs.exists(markers):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(markers)]
-    return max(names) if names else None
+    names = _names(spark, f"{root.rstrip('/')}/{MARKERS}")
+    return names[-1] if names else None
+
+
+def superseded_versions(spark: SparkSession, root: str, days: float = 1.0) -> list[str]:
+    """Folders of runs that no new reader uses, for an operator to remove.
+
+    These are all versions older than the newest published one, stopped runs included, that
+    began at least ``days`` before now: long enough for readers and runs still at work to end.
+    """
+    latest = latest_version(spark, root)
+    if latest is None:
+        return []
+    limit = (dt.datetime.now(dt.timezone.utc) - dt.timedelta(days=days)).strftime(STAMP)
+    versions = _names(spark, f"{root.rstrip('/')}/{VERSIONS}")
+    return [version_dir(root, v) for v in versions if v < min(latest, limit)]
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
