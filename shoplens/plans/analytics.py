@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens import DEFAULT_AS_OF
 from shoplens.functions import as_of_date, exact_mean, pct, ratio
 from shoplens.operators import expand_month_ticks
 from shoplens.operators.intervals import months_between_starts
@@ -309,3 +310,25 @@ def cohort_lifetime_value_curve(stg_customers: DataFrame, stg_orders: DataFrame,
         "signup_cohort", "month_offset", "cohort_size", "revenue", "cumulative_revenue",
         ratio(F.col("cumulative_revenue"), F.col("cohort_size"), 2, num_scale=2).alias("revenue_per_customer"),
     )
+
+
+def membership_survival_curve(memberships: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of memberships of each plan still running after each number of days.
+
+    Open memberships, and those that end after ``as_of``, count as at risk for as long as they were
+    observed and never as ended (the product-limit estimate). Memberships that start after ``as_of``
+    or end before they start are left out. One row per plan and day on which a membership ended.
+    """
+    day = as_of_date(as_of)
+    ended = F.coalesce(F.col("ended_at") <= day, F.lit(False))
+    known = memberships.where((F.col("started_at") <= day) & F.coalesce(F.col("ended_at") >= F.col("started_at"), F.lit(True)))
+    lengths = known.select(
+        "plan_name", F.datediff(F.when(ended, F.col("ended_at")).otherwise(day), "started_at").alias("day"), ended.alias("_ended")
+    )
+    # One row per plan and day, however many memberships there are.
+    daily = lengths.groupBy("plan_name", "day").agg(F.count_if("_ended").alias("ended"), F.count(F.lit(1)).alias("_n"))
+    by_day = Window.partitionBy("plan_name").orderBy("day")
+    at_risk = F.sum("_n").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = daily.withColumn("at_risk", at_risk).withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+    return rows.where("ended > 0").select("plan_name", "day", "ended", "at_risk", "survival")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import DEFAULT_AS_OF
-from shoplens.plans import analytics, carts, derive, marts, quality
+from shoplens.plans import analytics, carts, derive, marts, quality, sales
 from shoplens.schemas import RAW_TABLES
 from shoplens.session import lasting_dir, new_run_dir
 from shoplens.plans.models import ShopModels
@@ -378,3 +378,42 @@ def refresh_marts_incrementally(spark: SparkSession, data_dir: str, as_of=DEFAUL
     root = lasting_dir(spark, "order-marts")
     build_order_marts(spark, m, root)
     return refresh_order_marts(spark, data_dir, m.tables.order_updates, root, as_of)
+
+
+def customer_history(
+    spark: SparkSession, data_dir: str, loads=(("customers", "2025-06-30"), ("customers_later", "2025-07-31"))
+) -> DataFrame:
+    """Versions of every customer over the loads: tables of ``data_dir`` and the dates they were loaded."""
+    from shoplens.plans.history import take_load
+
+    tables, root = _m(spark, data_dir).tables, new_run_dir(spark, "customer-history")
+    for table, loaded_on in loads:
+        history = take_load(spark, root, tables.raw(table), loaded_on, "customer_id")
+    return history.select("customer_id", "valid_from", "valid_to", "registered_at", "country", "city", "acquisition_channel")
+
+
+def last_price_seen_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _m(spark, data_dir).tables
+    events = t.raw("web_events").select("event_id", "customer_id", "event_timestamp").distinct()
+    return sales.last_price_seen_before_order(t.order_items, t.shop_orders, events, t.event_products)
+
+
+def membership_survival_curve(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return analytics.membership_survival_curve(_m(spark, data_dir).tables.memberships, as_of)
+
+
+def revenue_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _m(spark, data_dir)
+    return sales.revenue_with_subtotals(m.order_items_enriched, m.stg_customers)
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_products_by_category(_m(spark, data_dir).order_items_enriched)
+
+
+def customer_value_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_value_quintiles(_m(spark, data_dir).customer_order_summary)
+
+
+def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_anomalies(_m(spark, data_dir).order_items_enriched)
