@@ -15,14 +15,14 @@ from shoplens.functions import exact_mean, pct, ratio, run_rate, uplift_pct
 from shoplens.operators import broadcast_if_small, expand_month_ticks, rolling_sum_days, rolling_sum_rows
 
 
-def conversion_funnel_daily(session_funnel: DataFrame) -> DataFrame:
-    """Sessions reaching each stage per day and step-to-step conversion.
+def funnel_sums(session_funnel: DataFrame) -> DataFrame:
+    """Sessions of each day that reach each stage, and the sum of their durations.
 
     Session ids are unique, so distinct counts are plain conditional counts
     of non-NULL ids. The NULL-customer row counts in the mean duration only.
     """
     has_id = F.col("session_id").isNotNull()
-    daily = session_funnel.groupBy("session_date").agg(
+    return session_funnel.groupBy("session_date").agg(
         F.count_if(has_id).alias("total_sessions"),
         F.count_if(has_id & F.col("reached_product_view")).alias("product_view_sessions"),
         F.count_if(has_id & F.col("reached_add_to_cart")).alias("add_to_cart_sessions"),
@@ -33,7 +33,11 @@ def conversion_funnel_daily(session_funnel: DataFrame) -> DataFrame:
         F.sum(F.round(F.col("session_duration_minutes") * 60e6).cast("long")).alias("_micros"),
         F.count("session_duration_minutes").alias("_n"),
     )
-    daily = daily.withColumn(
+
+
+def funnel_rates(sums: DataFrame) -> DataFrame:
+    """The daily funnel from its sums: mean duration and step-to-step conversion."""
+    daily = sums.withColumn(
         "avg_session_duration_minutes",
         F.try_divide(F.col("_micros").cast("double"), F.col("_n").cast("double") * 60e6),
     )
@@ -49,6 +53,11 @@ def conversion_funnel_daily(session_funnel: DataFrame) -> DataFrame:
     )
 
 
+def conversion_funnel_daily(session_funnel: DataFrame) -> DataFrame:
+    """Sessions reaching each stage per day and step-to-step conversion."""
+    return funnel_rates(funnel_sums(session_funnel))
+
+
 def product_performance(
     order_items_enriched: DataFrame,
     stg_returns: DataFrame,

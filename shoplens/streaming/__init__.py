@@ -9,6 +9,6 @@ funnel. Results are maintained in Parquet tables partitioned by date:
   neither loses nor repeats rows, and no unbounded dedupe state is kept;
 * aggregates are recomputed for the dates a batch touched and replace those
   partitions, so late rows of any age are counted;
-* sessions keep per-customer state in ``applyInPandasWithState``: open
-  sessions only, as compact summaries, pruned once the watermark passes.
+* sessions are summed from one summary per customer and time bucket, so no state is kept for them;
+* carts meet purchases in a join of two streams, whose state expires with the watermark.
 """

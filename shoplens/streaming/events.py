@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 from shoplens.functions.json_text import valid_json
 from shoplens.plans.quality import ACCEPTED_VALUES
 from shoplens.schemas import WEB_EVENTS
-from shoplens.streaming.incremental import append_new, batch_dates, replace_partitions
+from shoplens.streaming.incremental import append_new, batch_dates, ensure_folder, replace_partitions
 
 # Clean and quarantined events are stored partitioned by event date.
 STORED_EVENTS = StructType(WEB_EVENTS.fields + [StructField("event_date", DateType())])
@@ -50,6 +50,7 @@ def _start(query_writer, checkpoint: str, trigger: dict | None) -> StreamingQuer
 
 def dedupe_events(events: DataFrame, clean_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each event once to the clean events table at ``clean_path``."""
+    ensure_folder(events.sparkSession, clean_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,6 +80,8 @@ def quarantine_events(
 ) -> StreamingQuery:
     """Route each distinct event once: to the clean table when it passes all
     checks, else to the quarantine with the reason it failed."""
+    for path in (clean_path, quarantine_path):
+        ensure_folder(events.sparkSession, path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -114,6 +117,7 @@ def hourly_event_counts(
     clean table and their partitions replaced, so late events of any age are
     counted and a replayed batch writes the same result again.
     """
+    ensure_folder(clean_events.sparkSession, counts_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -24,6 +24,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder of a table if there is none, so that it reads as empty before its first row."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    return path
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, schema: StructType, max_files_per_trigger=None) -> DataFrame:
     """A file stream over ``<data_dir>/<table>.parquet``, a file or a folder
     of files, read in file order."""

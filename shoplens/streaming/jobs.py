@@ -14,6 +14,7 @@ from shoplens.schemas import SHOP_ORDERS, WEB_EVENTS
 from shoplens.session import new_run_dir
 from shoplens.streaming import events as ev
 from shoplens.streaming import orders as od
+from shoplens.streaming import purchases as pu
 from shoplens.streaming import sessions as ss
 from shoplens.streaming.incremental import stream_table
 
@@ -51,12 +52,13 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ev.HOURLY).parquet(counts).drop("event_date")
 
 
-def _sessions(spark: SparkSession, data_dir: str, name: str) -> str:
+def _sessions(spark: SparkSession, data_dir: str, name: str, funnel: str | None = None) -> str:
     run = new_run_dir(spark, name)
     clean = _clean_events(spark, data_dir, run)
-    summaries = f"{run}/session_summaries"
-    _run(ss.maintain_sessions(ev.clean_event_stream(spark, clean), summaries, f"{run}/_checkpoints/sessions"))
-    return summaries
+    summaries, funnel_path = f"{run}/session_summaries", f"{run}/{funnel}" if funnel else None
+    stream = ev.clean_event_stream(spark, clean)
+    _run(ss.maintain_sessions(stream, summaries, f"{run}/_checkpoints/sessions", funnel_path=funnel_path))
+    return funnel_path or summaries
 
 
 def stream_sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def stream_sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ss.read_funnel(spark, _sessions(spark, data_dir, "stream-funnel"))
+    return ss.read_funnel(spark, _sessions(spark, data_dir, "stream-funnel", funnel="daily_funnel"))
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +80,12 @@ def stream_order_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     source = stream_table(spark, data_dir, "shop_orders", SHOP_ORDERS)
     daily = f"{run}/daily"
     _run(od.order_revenue_daily(source, f"{run}/orders", daily, f"{run}/_checkpoints/orders"))
-    return spark.read.parquet(daily).select(*od.DAILY_COLUMNS)
+    return spark.read.schema(od.DAILY).parquet(daily).select(*od.DAILY_COLUMNS)
+
+
+def stream_cart_to_purchase_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-purchases")
+    clean = _clean_events(spark, data_dir, run)
+    _run(pu.split_late_events(ev.clean_event_stream(spark, clean), run, f"{run}/_checkpoints/split"))
+    _run(pu.join_carts_and_purchases(spark, run, f"{run}/_checkpoints/join"))
+    return pu.read_cart_to_purchase_time(spark, run)

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shoplens.schemas import SHOP_ORDERS
-from shoplens.streaming.incremental import append_new, batch_dates, replace_partitions
+from shoplens.streaming.incremental import append_new, batch_dates, ensure_folder, replace_partitions
 
 STORED_ORDERS = StructType(SHOP_ORDERS.fields + [StructField("order_date", DateType())])
+DAILY = "status string, orders bigint, gross_amount decimal(20,2), net_amount decimal(21,2), order_date date"
 DAILY_COLUMNS = ["order_date", "status", "orders", "gross_amount", "net_amount"]
 
 
@@ -29,6 +30,7 @@ def order_revenue_daily(
 ) -> StreamingQuery:
     """Keep each order once in a store partitioned by order date, then
     recount the dates the batch touched and replace their partitions."""
+    ensure_folder(orders.sparkSession, daily_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

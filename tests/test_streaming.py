@@ -13,6 +13,7 @@ from shoplens.schemas import SHOP_ORDERS, WEB_EVENTS
 from shoplens.streaming import events as ev
 from shoplens.streaming import jobs as sj
 from shoplens.streaming import orders as od
+from shoplens.streaming import purchases as pu
 from shoplens.streaming import sessions as ss
 from shoplens.streaming.incremental import stream_table
 from tests.compare import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -36,12 +37,21 @@ def _check(df, folder, name):
         "stream_sessionize_events",
         "stream_conversion_funnel_daily",
         "stream_abandoned_carts",
+        "stream_cart_to_purchase_time",
     ],
 )
 def test_single_run_matches_batch(spark, name):
     _check(getattr(sj, name)(spark, ODD), ODD, name)
 
 
+@pytest.mark.parametrize("name", [n for n in dir(sj) if n.startswith("stream_") and n != "stream_table"])
+def test_an_empty_feed_gives_no_rows(spark, name):
+    folder = tempfile.mkdtemp(prefix="shoplens-empty-")
+    for table, schema in (("web_events", WEB_EVENTS), ("shop_orders", SHOP_ORDERS)):
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{table}.parquet")
+    assert getattr(sj, name)(spark, folder).count() == 0
+
+
 def _split_feed(spark, folder, table, schema, pieces):
     """Write the table's rows, in stored (arrival) order, as ``pieces``
     files of a feed folder, oldest first."""
@@ -77,12 +87,15 @@ def test_sessions_over_many_batches_with_restart(spark):
     paths = [os.path.join(events_dir, "web_events.parquet", os.path.basename(p)) for p in paths]
     hidden = _hide(paths[3:])
     work = tempfile.mkdtemp(prefix="shoplens-run-")
-    clean, summaries = f"{work}/clean", f"{work}/summaries"
+    clean, summaries, funnel = f"{work}/clean", f"{work}/summaries", f"{work}/funnel"
 
     def run_once():
         src = stream_table(spark, events_dir, "web_events", WEB_EVENTS, max_files_per_trigger=1)
         sj._run(ev.dedupe_events(src, clean, f"{work}/ck/dedupe"))
-        sj._run(ss.maintain_sessions(ev.clean_event_stream(spark, clean), summaries, f"{work}/ck/sessions"))
+        stream = ev.clean_event_stream(spark, clean)
+        sj._run(ss.maintain_sessions(stream, summaries, f"{work}/ck/sessions", funnel_path=funnel))
+        sj._run(pu.split_late_events(ev.clean_event_stream(spark, clean), f"{work}/carts", f"{work}/ck/split"))
+        sj._run(pu.join_carts_and_purchases(spark, f"{work}/carts", f"{work}/ck/join"))
 
     run_once()
     for h, p in hidden:
@@ -94,7 +107,8 @@ def test_sessions_over_many_batches_with_restart(spark):
     sessions = ss.read_sessions(spark, summaries).where("customer_id is not null")
     got = sessions.select("customer_id", "session_start", "session_end", "total_events", "purchases", "furthest_stage")
     _check(got, folder, "stream_sessionize_events")
-    _check(ss.read_funnel(spark, summaries), folder, "stream_conversion_funnel_daily")
+    _check(ss.read_funnel(spark, funnel), folder, "stream_conversion_funnel_daily")
+    _check(pu.read_cart_to_purchase_time(spark, f"{work}/carts"), folder, "stream_cart_to_purchase_time")
     carts = ss.abandoned_carts(ss.read_sessions(spark, summaries))
     _check(carts, folder, "stream_abandoned_carts")
 
@@ -186,3 +200,30 @@ def test_one_large_date_is_written_by_several_tasks(spark):
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == out.select("id").distinct().count() == 2_000_000
     assert len(out.inputFiles()) > 2
+
+
+def test_late_carts_and_purchases_count_and_have_a_table_of_their_own(spark):
+    """Made-up events: after a purchase in March, a cart and a purchase of January arrive."""
+    batches = [
+        [("c1", "a", "added_to_cart", "2024-01-01 10:00:00"), ("x", "b", "page_view", "2024-01-01 11:00:00")],
+        [("p9", "b", "order_confirmed", "2024-03-01 10:00:00")],
+        [
+            ("p1", "a", "payment_submitted", "2024-01-02 10:00:00"),
+            ("p2", "a", "order_confirmed", "2024-01-02 10:00:01"),
+            ("c2", "a", "added_to_cart", "2024-01-02 10:00:00"),
+            ("c3", "a", "added_to_cart", "2024-01-01 09:59:59"),
+            ("c4", "b", "added_to_cart", "2024-03-01 09:59:30"),
+        ],
+    ]
+    work = tempfile.mkdtemp(prefix="shoplens-run-")
+    for rows in batches:
+        df = spark.createDataFrame(rows, "event_id string, customer_id string, event_name string, t string")
+        df = df.withColumn("event_timestamp", F.col("t").cast("timestamp_ntz")).withColumn("properties", F.lit(""))
+        df = df.withColumn("event_date", F.to_date("event_timestamp")).select(*ev.STORED_EVENTS.fieldNames())
+        df.write.mode("append").partitionBy("event_date").parquet(f"{work}/clean")
+        sj._run(pu.split_late_events(ev.clean_event_stream(spark, f"{work}/clean"), f"{work}/carts", f"{work}/ck/split"))
+        sj._run(pu.join_carts_and_purchases(spark, f"{work}/carts", f"{work}/ck/join"))
+    late = spark.read.schema(pu.STEPS).parquet(f"{work}/carts/late")
+    assert {r.event_id for r in late.collect()} == {"p1", "p2", "c2", "c3"}
+    got = {r.cart_event_id: r.minutes_to_purchase for r in pu.read_cart_to_purchase_time(spark, f"{work}/carts").collect()}
+    assert got == {"c1": 1440.0, "c2": 0.0, "c4": 0.5}
