@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same kind and format.
 
 One value always gets the same surrogate under one key, so mentions of one person or
-account still belong together, and different values get different surrogates.
+account still belong together, and different values get different surrogates. In names
+this holds for every word: a surname has one surrogate, whatever stands before it.
 """
 
 from __future__ import annotations
@@ -14,30 +15,37 @@ from shoplens.sources.tables import written
 TITLES = {
     "female": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "г-жа", "госпожа"),
     "male": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин"),
+    "either": ("Dr", "Prof", "Professor", "Professorin", "д-р", "профессор"),
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 # National phone numbers: three groups of one separator, or a leading 0 and an area code.
 _NATIONAL = "|".join(
     [rf"(?:1{s})?[2-9]\d\d{s}\d{{3}}{s}\d{{4}}" for s in (" ", r"\.", "-")]
     + [rf"0\d(?:{s}\d\d){{4}}" for s in (" ", r"\.", "-")]
-    + [r"0\d{1,4}[ /-]\d{3,4}[ -]\d{3,4}", r"0\d{1,4}[ /-]\d{5,8}"]
+    + [r"0\d{1,4}[ /-]\d{3,4}[ -]\d{3,4}", r"0\d{1,4}[ /-]\d{5,8}", r"[2-9]\d\d[2-9]\d{6}"]
 )
-_TITLE_START = rf"^(?:{_TITLE})\.? "
-_NAME_WORD = r"\p{Lu}\p{L}{0,30}(?:['’]\p{Lu}\p{L}{1,30})?"
+_TITLES = rf"(?:(?:{_TITLE})\.? ){{1,4}}"
+_TITLE_START = rf"^{_TITLES}"
+_NAME_WORD = r"\p{Lu}\p{L}*+(?:['’]\p{Lu}\p{L}++)?"
 _INITIALS = r"(?:\p{Lu}\.){1,3}(?=[ -]\p{Lu})"
 _NAME_PART = f"(?:{_INITIALS}|{_NAME_WORD})"
 # A word that may be part of a name mentioned without its title.
 _MENTION = rf"(?<![\p{{L}}\p{{N}}]){_NAME_WORD}(?![\p{{L}}\p{{N}}])"
+_KEY_STARTS = "AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|AIza|sk_live_|sk-"
+_HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,9}[A-Za-z]{2,63}",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])",
+    # Access keys of common services, known by their first letters.
+    "access_key": rf"(?<![0-9A-Za-z])(?:{_KEY_STARTS})[0-9A-Za-z_-]{{16,}}+",
+    "ipv6": rf"(?<![0-9A-Za-z:.])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[A-Fa-f:]*\d)(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?)(?![0-9A-Za-z:])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|(?<!\d)\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
     rf"|(?<![\p{{L}}\d])(?<!\d[.,/-])(?:{_NATIONAL})(?![.,/-]?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.])\d{4}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})(?!\d)",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? {_NAME_PART}(?:[ -]{_NAME_PART}){{0,3}}",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLES}{_NAME_PART}(?:[ -]{_NAME_PART})*+",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -51,7 +59,14 @@ SYLLABLES = {
     "latin": "ba be bo da do fe ga ha jo ka ke la le li lo ma me mi mo na ne ni no pa re ri ro sa se ta te vo",
     "cyrillic": "ба бе бо ва ве да до за зо ка ко ла ле ли ло ма ме ми мо на не ни но па пе ра ре ро са се та то",
 }
-SURNAME_ENDINGS = {("latin", "any"): "mann", ("cyrillic", "male"): "нов", ("cyrillic", "female"): "нова"}
+# Endings of made-up names: surnames, and given names once those of the lists are taken.
+ENDINGS = {
+    ("surname", "latin"): "mann", ("surname", "cyrillic"): "нов",
+    ("female", "latin"): "na", ("female", "cyrillic"): "на",
+    ("male", "latin"): "rik", ("male", "cyrillic"): "рик",
+}
+# How a word of a name is written where it stands for itself: its role, a bar, the word.
+_ROLES = {"surname": "s", "female": "f", "male": "m"}
 
 
 def _byte(digest: Column, i: Column | int) -> Column:
@@ -112,58 +127,61 @@ def _name_parts(value: Column) -> Column:
     return F.split(F.regexp_replace(value, _TITLE_START, ""), "[ -]")
 
 
-def _name(value: Column, key: Column, attempt: Column) -> Column:
-    """Title as it was, given names of the same gender and script, a surname made of syllables.
-
-    Each part of a name has its own surrogate, so a person keeps a surname with and
-    without the given name.
-    """
-    title = F.regexp_extract(value, _TITLE_START, 0)
-    female = title.rlike(rf"^(?:{'|'.join(TITLES['female'])})\b")
-    cyrillic = F.substring(value, F.length(title) + 1, F.lit(1)).rlike(r"\p{IsCyrillic}")
+def _words_with_roles(value: Column) -> Column:
+    """The words of a titled name, each with its role: the last is a surname."""
+    female = F.regexp_extract(value, _TITLE_START, 0).rlike(rf"\b(?:{'|'.join(TITLES['female'])})\b")
+    given = F.when(female, _ROLES["female"]).otherwise(_ROLES["male"])
     words = _name_parts(value)
+    return F.transform(words, lambda w, i: F.concat(F.when(i < F.size(words) - 1, given).otherwise(_ROLES["surname"]), F.lit("|"), w))
 
-    def by_script(make) -> Column:
-        return F.when(cyrillic, make("cyrillic")).otherwise(make("latin"))
 
-    def word(w: Column, i: Column) -> Column:
-        digest = F.sha2(F.concat(key, w, attempt.cast("string")), 512)
-        given = by_script(
-            lambda s: F.when(female, _pick(GIVEN_NAMES["female", s], _byte(digest, 0))).otherwise(
-                _pick(GIVEN_NAMES["male", s], _byte(digest, 0))
-            )
-        )
-        # Each new attempt has a syllable more, so there is always a free surname.
-        count = F.sequence(F.lit(1), 3 + attempt)
-        stem = by_script(lambda s: F.array_join(F.transform(count, lambda k: _pick(SYLLABLES[s], _byte(digest, k))), ""))
-        ending = F.when(~cyrillic, SURNAME_ENDINGS["latin", "any"]).otherwise(
-            F.when(female, SURNAME_ENDINGS["cyrillic", "female"]).otherwise(SURNAME_ENDINGS["cyrillic", "male"])
-        )
-        return (
-            F.when(w.endswith("."), F.concat(F.substring(given, 1, 1), F.lit(".")))
-            .when(i < F.size(words) - 1, given)
-            .otherwise(F.initcap(F.concat(stem, ending)))
-        )
+def _syllables(script: str, digest: Column, n: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(F.lit(1), n), lambda k: _pick(SYLLABLES[script], _byte(digest, k))), "")
+
+
+def _name_word(value: Column, digest: Column, attempt: Column) -> Column:
+    """Another word of the same role and script. Given names come from a list first; later attempts,
+    and surnames, are put together from syllables, one more each time, so there is always a free one."""
+    role, word = F.substring(value, 1, 1), F.substring(value, F.lit(3), F.length(value))
+    new = None
+    for (name, script), ending in ENDINGS.items():
+        stem = _syllables(script, digest, (3 if name == "surname" else 1) + attempt)
+        made = F.initcap(F.concat(stem, F.lit(ending)))
+        if (name, script) == ("surname", "cyrillic"):
+            made = F.when(word.rlike("[ая]$"), F.concat(made, F.lit("а"))).otherwise(made)
+        if name != "surname":
+            made = F.when(attempt == 0, _pick(GIVEN_NAMES[name, script], _byte(digest, 0))).otherwise(made)
+        mine = (role == _ROLES[name]) & (word.rlike(r"^\p{IsCyrillic}") == F.lit(script == "cyrillic"))
+        new = F.when(mine, made) if new is None else new.when(mine, made)
+    return F.concat(role, F.lit("|"), F.when(word.endswith("."), F.regexp_replace(new, r"^(.).*", "$1.")).otherwise(new))
 
-    return F.concat(title, F.array_join(F.transform(words, word), " "))
+
+def _parts(values: Column) -> Column:
+    """Detected values with each name replaced by its words, for which surrogates are drawn one by one."""
+    return F.flatten(F.transform(values, lambda v: F.when(v.rlike(_TITLE_START), _words_with_roles(v)).otherwise(F.array(v))))
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The replacement of a detected value; another ``attempt`` gives another one."""
+    """The replacement of a detected value, or of one word of a name; another ``attempt`` gives another one."""
     key = F.lit(f"{key}|")
     digest = F.sha2(F.concat(key, value, F.lit("|"), attempt.cast("string")), 512)
     octets = F.array_join(F.array(*[(1 + _byte(digest, i) % 254).cast("string") for i in range(4)]), ".")
-    hexadecimal = F.substring(digest, F.lit(1), F.length(value))
+    hexadecimal = F.substring(F.repeat(digest, F.ceil(F.length(value) / 128).cast("int")), F.lit(1), F.length(value))
+    group = F.transform(F.split(value, ""), lambda c, i: F.when(c == ":", c).otherwise(F.substring(digest, i % 128 + 1, F.lit(1))))
+    start = F.regexp_extract(value, f"^(?:{_KEY_STARTS})", 0)
+    access_key = F.concat(start, _same_classes(F.substring(value, F.length(start) + 1, F.length(value)), digest))
     code = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|\d)", 0)
     phone = F.concat(code, _same_classes(F.substring(value, F.length(code) + 1, F.length(value)), digest))
     is_a = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
     return (
-        F.when(is_a["email"], _email(value, digest, key))
+        F.when(value.rlike(r"^[fms]\|"), _name_word(value, digest, attempt))
+        .when(is_a["email"], _email(value, digest, key))
         .when(is_a["secret"], F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal))
+        .when(is_a["access_key"], access_key)
         .when(is_a["ip"], octets)
+        .when(is_a["ipv6"], F.array_join(group, ""))
         .when(is_a["phone"], phone)
         .when(is_a["card"], _card(value, digest))
-        .when(is_a["name"], _name(value, key, attempt))
         .otherwise(_same_classes(value, digest))
     )
 
@@ -189,9 +207,10 @@ def _replaced(text: Column, found: Column, new: Column) -> Column:
     return F.array_join(F.zip_with(pieces, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
 
 
-def _retries(docs: DataFrame, key: str) -> DataFrame:
+def _retries(values: DataFrame, key: str) -> DataFrame:
     """Values whose first surrogate is taken: value, attempt (1 or more)."""
-    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("value")).distinct()
+    # Initials stand for many names, so they may share surrogates.
+    found = values.where(~F.col("value").rlike(r"^[fm]\|.*\.$")).select("value").distinct()
     now = written(found.select("value", F.lit(0).alias("attempt"), surrogate(F.col("value"), key, F.lit(0)).alias("new")), "surrogates")
     while True:
         turn = F.row_number().over(Window.partitionBy("new").orderBy("attempt", "value"))
@@ -209,17 +228,20 @@ def _retries(docs: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with e-mail and IP addresses, phone, card, account and social security
-    numbers, secrets and titled names in ``text`` replaced by surrogates. Words of a
-    titled name are replaced everywhere in its text, with and without the title.
+    numbers, secrets, access keys and titled names in ``text`` replaced by surrogates. Words of a
+    titled name are replaced everywhere in its text where they begin with a capital letter, with and
+    without the title. That includes ordinary words: after "Mr Young", "Young people" changes too,
+    since a name left in the text would be worse.
 
     Surrogates depend on ``key`` and the value alone. They are checked against each
     other and against all real values of the table, and those that collide are drawn
     again. Null texts stay null; columns and rows are otherwise as they were.
     """
-    retries = _retries(docs.select("text"), key)
-    values = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("value"))
+    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
+    parts = F.array_distinct(_parts(found))
+    values = written(docs.select(F.xxhash64("text").alias("text_hash"), F.explode(parts).alias("value")), "personal-values")
     again = written(
-        values.join(retries, "value")
+        values.join(_retries(values, key), "value")
         .distinct()
         .groupBy("text_hash")
         .agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("attempts")),
@@ -229,8 +251,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("row.text")
     found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
+    def drawn(part: Column) -> Column:
+        return surrogate(part, key, F.coalesce(F.col("attempts")[part], F.lit(0)))
+
+    def name(value: Column) -> Column:
+        words = F.transform(_words_with_roles(value), lambda w: F.regexp_replace(drawn(w), r"^.\|", ""))
+        return F.concat(F.regexp_extract(value, _TITLE_START, 0), F.array_join(words, " "))
+
     def new_of(values: Column) -> Column:
-        return F.transform(values, lambda v: surrogate(v, key, F.coalesce(F.col("attempts")[v], F.lit(0))))
+        return F.transform(values, lambda v: F.when(v.rlike(_TITLE_START), name(v)).otherwise(drawn(v)))
 
     # Arrays of one element hold the values and surrogates, so that each is computed once.
     pair = F.transform(F.array(found), lambda old: F.struct(old.alias("old"), new_of(old).alias("new")))

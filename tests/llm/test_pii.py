@@ -65,6 +65,31 @@ def test_whole_names_and_untitled_mentions(spark):
     assert not re.search(r"Anna|Berg\b|Neil|Donald|Smith", " ".join(got[:3])) and got[3] == texts[3]
 
 
+def test_long_values_and_further_kinds(spark):
+    """Secrets, keys and addresses made up for the test."""
+    values = ["0123456789abcdef" * 10, "AKIA" + "Q7" * 8, "ghp_" + "a1B2" * 9, "fe80::1ff:fe23:4567:890a", "2001:db8:0:0:0:0:2:1",
+              "5552345678", "x" * 90 + "@mail.example.com"]
+    plain = ["a::b", "std::vector", "12:30:45", "1700000000", "AKIA", "C::"]
+    rows = [(i, f"See {v}, then.") for i, v in enumerate(values + plain)]
+    got = [r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").orderBy("doc_id").collect()]
+    for value, new in zip(values, got):
+        assert value not in new and (len(new) == len(value) + 11 or "@" in value)
+    assert re.fullmatch(r"See [0-9a-f]{160}, then\.", got[0]) and got[1].startswith("See AKIA") and got[2].startswith("See ghp_")
+    assert re.fullmatch(r"See [0-9a-f]{4}::[0-9a-f]{3}(:[0-9a-f]{4}){2}:[0-9a-f]{4}, then\.", got[3])
+    assert got[len(values) :] == [t for _, t in rows[len(values) :]]
+
+
+def test_a_surname_keeps_one_surrogate(spark):
+    """Names made up for the test: many given names before one surname, and a name of five words."""
+    firsts = [f"{a}{b}" for a in ("Ann", "Bet", "Cor", "Dor") for b in ("a", "ina", "ka", "ela", "is")]
+    rows = [(i, f"Mrs {f} Berg came. Mrs Berg left. Prof. Dr. {f} Berg wrote.") for i, f in enumerate(firsts)]
+    rows += [(100, "Mrs Anna Maria Luisa Clara Berg"), (101, "Mr " + "Xa" * 40), (102, "Mr " + "Ab " * 20_000)]
+    got = [r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").orderBy("doc_id").collect()]
+    found = [re.fullmatch(r"Mrs (\w+) (\w+) came\. Mrs (\w+) left\. Prof\. Dr\. (\w+) (\w+) wrote\.", t) for t in got[: len(firsts)]]
+    assert len({x for m in found for x in (m[2], m[3], m[5])}) == 1 and len({m[1] for m in found}) == len(firsts)
+    assert re.fullmatch(rf"Mrs (\w+ ){{4}}{found[0][2]}", got[-3]) and not re.search("Berg|Anna|Xa|Ab ", " ".join(got))
+
+
 def test_many_values_stay_distinct(spark):
     """Short phone numbers and names have few surrogates, so first draws collide."""
     rows = [(i, f"+1 {i % 100:02d} {i // 100:02d}") for i in range(3000)]
