@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.shingles import SHINGLE_WORDS, shingle_hashes, text_slices, word_hashes
+from shoplens.sources.tables import written
 
 # Items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 1000
@@ -38,9 +39,13 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Shingles, weights and block index of some benchmark items, in under 100 MB."""
+    """Shingles, weights and block index of some benchmark items, in under 100 MB.
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    ``counted`` has each of their shingles with the number of items in the whole benchmark that
+    hold it, of ``total`` items.
+    """
+
+    def __init__(self, ids: list[int], texts: list[str], counted: dict[int, int], total: int):
         words, at = word_hashes(pa.array(texts, pa.string()))
         shingles, starts = shingle_hashes(words, at)
         long_enough = [i for i in range(len(ids)) if at[i + 1] - at[i] >= SHINGLE_WORDS]
@@ -49,10 +54,10 @@ class BenchmarkIndex:
         runs = [shingles[starts[i] : starts[i + 1]] for i in long_enough]
         self.sets = [np.unique(r) for r in runs]
         known = np.concatenate(self.sets) if self.sets else np.empty(0, np.uint64)
-        self.known, items = np.unique(known, return_counts=True)
-        # Shingles of many items say less; one that no item has counts as if one item had it.
-        self.unseen = float(np.log1p(len(self.sets)))
-        self.weights = np.log1p(len(self.sets) / items) if len(items) else np.empty(0)
+        self.known = np.unique(known)
+        # Shingles of many items say less; one that the item lacks counts as if one item had it.
+        self.unseen = float(np.log1p(total))
+        self.weights = np.log1p(total / np.array([counted[s] for s in self.known.view(np.int64).tolist()], np.float64))
         self.sparse = np.zeros(1 << _SPARSE_BITS, bool)
         self.sparse[self.known >> np.uint64(64 - _SPARSE_BITS)] = True
         self.totals = np.array([self.weigh(s).sum() for s in self.sets])
@@ -90,9 +95,8 @@ class BenchmarkIndex:
 
     def similarity(self, shingles: np.ndarray, item: int) -> float:
         own = np.unique(shingles)
-        weights = self.weigh(own)
-        both = weights[np.isin(own, self.sets[item], assume_unique=True)].sum()
-        return both / (np.where(weights > 0, weights, self.unseen).sum() + self.totals[item] - both)
+        shared = np.isin(own, self.sets[item], assume_unique=True)
+        return self.weigh(own[shared]).sum() / (self.totals[item] + self.unseen * (~shared).sum())
 
     def find(self, shingles: np.ndarray, weights: np.ndarray) -> dict[int, tuple[float, int]]:
         """Best similarity and first word per item that a document's windows match."""
@@ -118,6 +122,17 @@ class BenchmarkIndex:
         return best
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct shingles of each item, and one null for the item itself; nothing for short items."""
+    for batch in text_slices(batches, "text"):
+        words, at = word_hashes(batch.column("text"))
+        shingles, starts = shingle_hashes(words, at)
+        for row in np.flatnonzero(np.diff(at) >= SHINGLE_WORDS):
+            own = np.unique(shingles[starts[row] : starts[row + 1]]).view(np.int64).tolist()
+            part = pa.array([batch.column("part")[int(row)].as_py()] * (len(own) + 1), pa.int64())
+            yield pa.RecordBatch.from_arrays([part, pa.array([None, *own], pa.int64())], ["part", "shingle"])
+
+
 def _search(index) -> callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = index.value
@@ -141,26 +156,33 @@ def _search(index) -> callable:
     return run
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """Benchmark items that documents contain, whole or slightly changed.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Returns doc_id, item_id, start_word (from 0), words (the item's length)
     and similarity (0.75 or more) of each item's best window in a document. Null and
     empty texts match nothing, nor do items of fewer than five words, which have no
-    five-word shingle. The benchmark is searched for in passes of ``ITEMS_PER_PASS``
-    items, so only a bounded part of it is ever held in memory.
+    five-word shingle. The benchmark is searched for in passes of ``items_per_pass``
+    items, so only a bounded part of it is ever held in memory. Shingles are weighted by how many
+    items of the whole benchmark have them, so a similarity doesn't depend on the passes.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text").distinct()
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    passes = max(1, -(-items.count() // items_per_pass))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    shingles = written(items.select("part", "text").mapInArrow(_item_shingles, "part bigint, shingle bigint"), "item-shingles")
+    total = shingles.where("shingle is null").count()
+    counts = shingles.where("shingle is not null").groupBy("shingle").agg(F.count("*").alias("items"))
     schema = "doc_id bigint, item_id bigint, start_word bigint, words bigint, similarity double"
     found = None
     for k in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        index = spark.sparkContext.broadcast(BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows]))
-        part = docs.mapInArrow(_search(index), schema)
+        rows = items.where(F.col("part") == k).collect()
+        own = counts.join(shingles.where(F.col("part") == k), "shingle", "left_semi").toArrow()
+        counted = dict(zip(own.column("shingle").to_pylist(), own.column("items").to_pylist()))
+        index = BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows], counted, total)
+        part = docs.mapInArrow(_search(spark.sparkContext.broadcast(index)), schema)
         found = part if found is None else found.unionByName(part)
     return found
 

@@ -39,6 +39,15 @@ def test_items_are_found_as_by_trying_all_windows(spark, prose):
     assert clean.columns == frame.columns and clean.count() == len(docs) - len({d for d, _ in got})
 
 
+def test_similarity_does_not_depend_on_the_passes(spark, prose):
+    """Made-up items that share their first half; documents hold them with two words changed."""
+    items = [(i, f"{prose(i % 4, 12)} {prose(100 + i, 20)}") for i in range(40)]
+    docs = [(i, f"{prose(i + 900, 40)} {t.rsplit(' ', 2)[0]} two changed") for i, t in items]
+    frame, bench = (spark.createDataFrame(rows, f"{key} bigint, text string") for rows, key in ((docs, "doc_id"), (items, "item_id")))
+    results = [sorted((x.doc_id, x.item_id, round(x.similarity, 9)) for x in find_benchmark_items(frame, bench, n).collect()) for n in (40, 13)]
+    assert results[0] == results[1] and {(d, i) for d, i, _ in results[0]} >= {(i, i) for i in range(40)}
+
+
 def test_empty_tables(spark):
     docs, bench = "doc_id bigint, text string", "item_id bigint, text string"
     some = [(1, "a b c d e f g h")]
