@@ -47,7 +47,8 @@ PATTERNS = {
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLES}{_NAME_PART}(?:[ -]{_NAME_PART})*+",
 }
-ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Nothing begins at white space or at a letter inside a word, which spares most places a closer look.
+ENTITY = rf"(?!\s|(?<=[0-9A-Za-z])[A-Za-z])(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
 
 GIVEN_NAMES = {
     ("female", "latin"): "Alma Berta Clara Dora Elena Flora Greta Helga Irma Julia Karla Laura Mona Nora Olga Paula",
@@ -131,8 +132,14 @@ def _words_with_roles(value: Column) -> Column:
     """The words of a titled name, each with its role: the last is a surname."""
     female = F.regexp_extract(value, _TITLE_START, 0).rlike(rf"\b(?:{'|'.join(TITLES['female'])})\b")
     given = F.when(female, _ROLES["female"]).otherwise(_ROLES["male"])
-    words = _name_parts(value)
-    return F.transform(words, lambda w, i: F.concat(F.when(i < F.size(words) - 1, given).otherwise(_ROLES["surname"]), F.lit("|"), w))
+    # An array of one element holds the words, so that they are split once.
+    name = F.array(F.struct(_name_parts(value).alias("words"), given.alias("given")))
+
+    def with_role(e: Column) -> Column:
+        last = F.size(e["words"]) - 1
+        return F.transform(e["words"], lambda w, i: F.concat(F.when(i < last, e["given"]).otherwise(_ROLES["surname"]), F.lit("|"), w))
+
+    return F.transform(name, with_role)[0]
 
 
 def _syllables(script: str, digest: Column, n: Column) -> Column:
