@@ -1,5 +1,6 @@
 """Reusable table operators, independent of the shop's schema."""
 
+from shoplens.operators.absorption import absorption_odds
 from shoplens.operators.asof import join_latest_before
 from shoplens.operators.broadcast import broadcast_if_small
 from shoplens.operators.intervals import (
@@ -13,6 +14,7 @@ from shoplens.operators.sessionize import bucket_summaries, merge_summaries, ses
 from shoplens.operators.windows import rolling_sum_days, rolling_sum_rows
 
 __all__ = [
+    "absorption_odds",
     "broadcast_if_small",
     "expand_month_ticks",
     "interval_join",

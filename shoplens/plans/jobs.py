@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import DEFAULT_AS_OF
-from shoplens.plans import analytics, carts, derive, marts, quality, sales
+from shoplens.plans import analytics, carts, derive, marts, prediction, quality, sales, visits
 from shoplens.schemas import RAW_TABLES
 from shoplens.session import lasting_dir, new_run_dir
 from shoplens.plans.models import ShopModels
@@ -417,3 +417,22 @@ def customer_value_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_anomalies(_m(spark, data_dir).order_items_enriched)
+
+
+def page_step_conversion_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _m(spark, data_dir).tables
+    return visits.page_step_conversion_odds(t.raw("web_events"), t.raw("event_products"))
+
+
+def purchase_probability(spark: SparkSession, data_dir: str, as_of="2025-03-31") -> DataFrame:
+    t = _m(spark, data_dir).tables
+    return prediction.purchase_probability(t.customers, t.shop_orders, as_of)
+
+
+def erase_removed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables with personal data, without the customers that the later load lacks."""
+    from shoplens.plans.erasure import publish_without_removed
+
+    t = _m(spark, data_dir).tables
+    names = ("customers", "web_events", "event_products", "shop_orders", "order_updates", "memberships", "membership_benefits")
+    return publish_without_removed(spark, {n: t.raw(n) for n in names}, t.customers_later, lasting_dir(spark, "without-removed"))
