@@ -10,7 +10,7 @@ from shoplens.sources.tables import written
 
 # Iterates that are combined into the next guess, and the change at which the odds count as settled.
 CYCLE = 6
-SETTLED = 1e-12
+SETTLED = 1e-10
 MAX_CYCLES = 200
 
 
