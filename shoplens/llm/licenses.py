@@ -1,18 +1,19 @@
-"""Licence notices in texts, paragraph by paragraph.
+"""Licence notices in texts, on single lines or wrapped over several.
 
 A multinomial logistic regression on words and word pairs names the licence family of a
-paragraph or calls it unknown. Its threshold is set on held-out ordinary paragraphs, and
+passage or calls it unknown. Its threshold is set on held-out ordinary paragraphs, and
 a predicted family must be confirmed by the word pairs of one of its notices.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.tables import written
@@ -50,6 +51,10 @@ HASH_BUCKETS = 1 << 14
 BACKGROUND_ROWS = 3000
 # Share of a notice's word pairs that a paragraph must have.
 CONFIRMING_SHARE = 0.6
+# Lines that a wrapped notice may be spread over, and words read from where it begins; notices have up to 25.
+WRAPPED_LINES, PASSAGE_WORDS = 12, 40
+# What begins the lines of a comment.
+COMMENT_MARK = r"(?m)^[ \t]*(?://+|/?\*+/?|#+|;+|--+|%+|>+|<!--)?[ \t\r]*"
 # Share of held-out ordinary paragraphs that may pass the classifier, before confirmation.
 FALSE_ALARMS = 0.001
 
@@ -93,6 +98,36 @@ def _confirmed_share(grams: Column, notices: list[list[str]]) -> Column:
     return F.greatest(F.lit(0.0), *shares)
 
 
+def telling_words(pairs: dict[str, list[list[str]]]) -> list[str]:
+    """Words of which every text has one that can be confirmed as a notice.
+
+    For each notice its longest words are taken, until too few of its pairs are left without them.
+    """
+    chosen: set[str] = set()
+    for notice in (n for notices in pairs.values() for n in notices):
+        words = sorted({w for pair in notice for w in pair.split(" ")}, key=lambda w: (w not in chosen, -len(w), w))
+        left = list(notice)
+        for word in words:
+            if len(left) < CONFIRMING_SHARE * len(notice):
+                break
+            chosen.add(word)
+            left = [pair for pair in left if word not in pair.split(" ")]
+    return sorted(chosen)
+
+
+def passages(docs: DataFrame) -> DataFrame:
+    """doc_id, paragraph (line number from 0) and text of what begins at each line and goes on in the next.
+
+    Lines are joined up to a blank one, without comment marks. Lines that nothing follows are left out.
+    """
+    lines = F.split(F.regexp_replace("text", COMMENT_MARK, ""), "\n")
+    opening = F.transform(lines, lambda line: F.regexp_extract(line, rf"^(?:\S+\s+){{0,{PASSAGE_WORDS - 1}}}\S*", 0))
+    rows = docs.select("doc_id", opening.alias("lines")).select("doc_id", "lines", F.posexplode("lines").alias("paragraph", "line"))
+    joined = F.substring_index(F.array_join(F.slice("lines", F.col("paragraph") + 1, F.lit(WRAPPED_LINES)), "\n"), "\n\n", 1)
+    words = F.slice(F.split(joined, r"\s+"), 1, PASSAGE_WORDS)
+    return rows.where((F.col("line") != "") & joined.contains("\n")).select("doc_id", "paragraph", F.array_join(words, " ").alias("text"))
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """doc_id, paragraph (from 0) and text of each line that isn't blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
@@ -125,23 +160,48 @@ def train_license_model(texts: DataFrame) -> LicenseModel:
     return LicenseModel(fit, max(0.5, passed or 0.0), pairs)
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
-    """Licence notices in ``docs`` (doc_id and text; other columns are ignored).
-
-    Returns doc_id, paragraph (line number from 0), license (family), probability (that
-    it is a notice at all) and confirmed_share (of a known notice's word pairs), one row
-    per notice. Null, empty and blank texts have none.
-    """
-    lines = paragraphs(docs)
-    model = train_license_model(lines)
+def _confirmed(texts: DataFrame, model: LicenseModel) -> DataFrame:
+    """The rows of ``texts`` that the classifier names and a notice confirms."""
     scores = vector_to_array("probability")
-    named = model.classifier.transform(_hashed(lines.withColumn("grams", _grams(F.col("text")))))
+    named = model.classifier.transform(_hashed(texts.withColumn("grams", _grams(F.col("text")))))
     family = F.element_at(F.array(*[F.lit(f) for f in FAMILIES]), F.col("prediction").cast("int") + 1)
-    hits = named.select("doc_id", "paragraph", "grams", family.alias("license"), (1 - scores[0]).alias("probability"))
+    hits = named.select("doc_id", "paragraph", "wrapped", "grams", family.alias("license"), (1 - scores[0]).alias("probability"))
     hits = hits.where((F.col("license") != UNKNOWN) & (F.col("probability") > model.threshold))
     share = F.lit(0.0)
     for name, notices in model.pairs.items():
         share = F.when(F.col("license") == name, _confirmed_share(F.col("grams"), notices)).otherwise(share)
-    return hits.select("doc_id", "paragraph", "license", "probability", share.alias("confirmed_share")).where(
-        F.col("confirmed_share") >= CONFIRMING_SHARE
-    )
+    return hits.withColumn("confirmed_share", share).drop("grams").where(F.col("confirmed_share") >= CONFIRMING_SHARE)
+
+
+def find_licenses(docs: DataFrame) -> DataFrame:
+    """Licence notices in ``docs`` (doc_id and text; other columns are ignored).
+
+    Returns doc_id, paragraph (number from 0 of the line where it begins), license (family),
+    probability (that it is a notice at all) and confirmed_share (of a known notice's word
+    pairs), one row per notice. A notice may be wrapped over up to 12 lines, in a comment too. Null,
+    empty and blank texts have none. Rows that share a doc_id and a text give their notices once each.
+    """
+    model = train_license_model(paragraphs(docs))
+    # Texts without any of these words can't be confirmed, so they needn't be taken apart.
+    telling = "(?iu)" + "|".join(re.escape(w) for w in telling_words(model.pairs))
+    # Different texts may share a doc_id, so a hash of the text goes with it.
+    docs = docs.where(F.col("text").rlike(telling)).select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
+    texts = paragraphs(docs).withColumn("wrapped", F.lit(False)).unionByName(passages(docs).withColumn("wrapped", F.lit(True)))
+    hits = written(_confirmed(texts.where(F.col("text").rlike(telling)), model), "licence-notices")
+    return _without_overlaps(hits).select("doc_id.doc_id", "paragraph", "license", "probability", "confirmed_share")
+
+
+def _without_overlaps(hits: DataFrame) -> DataFrame:
+    """Notices on lines of their own, and of overlapping passages those where a notice begins.
+
+    A passage that begins a line early has no more of the notice than the next one, and one that
+    begins late has less than the one before.
+    """
+    near = Window.partitionBy("doc_id", "license").orderBy("paragraph")
+    share = F.when(F.col("wrapped"), F.col("confirmed_share"))
+    line = F.when(~F.col("wrapped"), 1)
+    early = F.max(share).over(near.rangeBetween(1, 1)) >= F.col("confirmed_share")
+    late = F.max(share).over(near.rangeBetween(-1, -1)) > F.col("confirmed_share")
+    whole = F.max(line).over(near.rangeBetween(-1, WRAPPED_LINES - 1)).isNotNull()
+    marked = hits.withColumn("extra", F.col("wrapped") & (F.coalesce(early, F.lit(False)) | F.coalesce(late, F.lit(False)) | whole))
+    return marked.where(~F.col("extra"))

@@ -1,4 +1,5 @@
 import os
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -17,6 +18,23 @@ def test_notices_are_found_and_named(spark, prose):
     assert got == {(i, 1): f for i, f in enumerate(families)}
 
 
+def test_wrapped_notices(spark, prose):
+    """Notices wrapped at several widths, plain and in comments, after a blank line or right after other text."""
+    rows, want = [], {}
+    long = [(f, n) for f, ns in NOTICES.items() for n in ns.split("\n") if len(n) > 100]
+    for i, (family, notice) in enumerate((f, n) for f, n in long for _ in range(4)):
+        lines = textwrap.wrap(notice, (70, 40, 60, 50)[i % 4])
+        mark = ("", " * ", "# ", "// ")[i % 4]
+        before = [prose(i, 12), ""] if i % 2 else [prose(i, 12)]
+        rows.append((i, "\n".join([*before, *[mark + line for line in lines], "", prose(-i, 20)]), "x"))
+        want[i] = [(len(before), family)]
+    docs = spark.createDataFrame(rows + [(2000 + i, prose(i, 30), None) for i in range(200)], SCHEMA)
+    got = {}
+    for r in find_licenses(docs).collect():
+        got.setdefault(r.doc_id, []).append((r.paragraph, r.license))
+    assert got == want
+
+
 def test_all_notices_of_the_test_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     want = docs.where(F.col("text").rlike("(?i)licen[sc]ed? under|under the .{1,20}License")).select("doc_id").distinct()
