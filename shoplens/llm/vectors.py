@@ -3,7 +3,8 @@
 A filter is a direction put together from three random codewords, one for each third
 of the (randomly rotated) space. A vector belongs to all filters whose direction it
 comes nearly as close to as to its closest one; the product structure lets those be
-listed without trying all 32,768.
+listed without trying all. Codewords grow with the square root of the number of vectors,
+which keeps the comparisons for each vector about level.
 Vectors that are near each other share filters, and are compared there in full.
 """
 
@@ -20,54 +21,74 @@ from pyspark.sql import functions as F
 from shoplens.llm.components import connected_components
 from shoplens.sources.tables import written
 
-CODEWORDS, PARTS = 32, 3
+PARTS = 3
+# Codewords of each part for a table of that many vectors; smaller tables have as many.
+CODEWORDS, CODEWORDS_FOR = 32, 10_000
 SPACE_DIMENSIONS = 64
 # How far a filter's cosine may lie below that of the closest filter, in standard
-# deviations of a random direction's cosine. A vector then has about 20 filters.
+# deviations of a random direction's cosine. A vector then has 20 filters of 32 codewords, 80 of 320.
 CAP_DEPTH = 0.4
 # Vectors of one filter that are compared in one piece at most.
 PIECE = 1024
 
 
+def codewords_for(vectors: int) -> int:
+    """Codewords of each part for a table of so many vectors."""
+    return round(CODEWORDS * max(1.0, vectors / CODEWORDS_FOR) ** 0.5)
+
+
 @cache
-def _directions(dimensions: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _directions(dimensions: int, codewords: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """A rotation into a space of at least 64 dimensions, and the codewords of its parts."""
     random = np.random.default_rng(dimensions)
     space = max(dimensions, SPACE_DIMENSIONS)
     rotation = np.linalg.qr(random.normal(size=(space, dimensions)))[0]
-    books = [random.normal(size=(CODEWORDS, len(p))) for p in np.array_split(np.arange(space), PARTS)]
+    books = [random.normal(size=(codewords, len(p))) for p in np.array_split(np.arange(space), PARTS)]
     return rotation, [b / np.linalg.norm(b, axis=1, keepdims=True) / np.sqrt(PARTS) for b in books]
 
 
-def filters_of(units: np.ndarray) -> list[np.ndarray]:
+def filters_of(units: np.ndarray, codewords: int = CODEWORDS) -> list[np.ndarray]:
     """For each unit vector the sorted numbers of all filters it comes close to.
 
     Vectors of another length have filters of their own.
     """
-    rotation, books = _directions(units.shape[1])
+    rotation, books = _directions(units.shape[1], codewords)
     parts = np.split(units @ rotation.T, np.cumsum([b.shape[1] for b in books])[:-1], axis=1)
-    a, b, c = (p @ book.T for p, book in zip(parts, books))
-    least = a.max(axis=1) + b.max(axis=1) + c.max(axis=1) - CAP_DEPTH / np.sqrt(len(rotation))
-    row, i, j = np.nonzero(a[:, :, None] + b[:, None, :] >= (least - c.max(axis=1))[:, None, None])
-    hit, k = np.nonzero((a[row, i] + b[row, j])[:, None] + c[row] >= least[row][:, None])
-    number = ((units.shape[1] * CODEWORDS + i[hit]) * CODEWORDS + j[hit]) * CODEWORDS + k
-    return np.split(number.astype(np.int32), np.searchsorted(row[hit], np.arange(1, len(units))))
-
-
-def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, whole.num_rows, 512):
-            batch = whole.slice(start, 512)
-            vectors = batch.column("embedding").to_pylist()
-            placed: list = [None] * len(vectors)
-            for n in {len(v) for v in vectors}:
-                rows = [i for i, v in enumerate(vectors) if len(v) == n]
-                units = np.array([vectors[i] for i in rows])
-                units /= np.abs(units).max(axis=1, keepdims=True)
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                for i, f in zip(rows, filters_of(units)):
-                    placed[i] = f
-            yield batch.append_column("filters", pa.array(placed, pa.list_(pa.int32())))
+    row, number = np.arange(len(units)), np.full(len(units), units.shape[1], np.int64)
+    # What a filter may still lose against the closest one, after the codewords chosen so far.
+    left = np.full(len(units), CAP_DEPTH / np.sqrt(len(rotation)))
+    for part, book in zip(parts, books):
+        near = part @ book.T
+        loss = near.max(axis=1, keepdims=True) - near
+        hit, k = np.nonzero(loss[row] <= left[:, None])
+        left = left[hit] - loss[row[hit], k]
+        row, number = row[hit], number[hit] * codewords + k
+    return np.split(number, np.searchsorted(row, np.arange(1, len(units))))
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _place(codewords: int) -> callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 512):
+                batch = whole.slice(start, 512)
+                vectors = batch.column("embedding")
+                values = vectors.flatten().to_numpy()
+                lengths = vectors.value_lengths().to_numpy()
+                begins = np.cumsum(lengths) - lengths
+                placed: list = [None] * len(vectors)
+                for n in np.unique(lengths):
+                    rows = np.flatnonzero(lengths == n)
+                    units = _units(values[begins[rows][:, None] + np.arange(n)])
+                    for i, f in zip(rows, filters_of(units, codewords)):
+                        placed[i] = f
+                yield batch.append_column("filters", pa.array(placed, pa.list_(pa.int64())))
+
+    return run
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -103,9 +124,7 @@ def _compare(least: float):
                 continue
             ids, copies = (group.column(c).to_numpy() for c in ("vec_id", "copies"))
             vectors = group.column("embedding").combine_chunks()
-            units = np.array(vectors.to_pylist())
-            units /= np.abs(units).max(axis=1, keepdims=True)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            units = _units(vectors.flatten().to_numpy().reshape(len(group), -1))
             linked = units @ units.T >= least
             np.fill_diagonal(linked, False)
             piece = group.column("piece").to_numpy()
@@ -149,8 +168,8 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     distinct = rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    schema = "embedding array<double>, vec_id bigint, copies bigint, filters array<int>"
-    placed = written(distinct.mapInArrow(_place, schema), "vectors-in-filters")
+    schema = "embedding array<double>, vec_id bigint, copies bigint, filters array<bigint>"
+    placed = written(distinct.mapInArrow(_place(codewords_for(vectors.count())), schema), "vectors-in-filters")
 
     listed = placed.select("vec_id", F.explode("filters").alias("filter"))
     crowds = listed.groupBy("filter").count().where("count > 1")

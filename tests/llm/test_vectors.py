@@ -1,6 +1,6 @@
 import numpy as np
 
-from shoplens.llm.vectors import near_vector_groups
+from shoplens.llm.vectors import codewords_for, filters_of, near_vector_groups
 
 SCHEMA = "vec_id bigint, embedding array<float>, copies string"
 
@@ -14,7 +14,8 @@ def test_links_against_all_pairs(spark):
     vectors = np.concatenate([base, near, crowd, base[:40], base[:40] * 2]).astype(np.float32)
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     odd = [None, [], [0.0] * 64, [float("nan")] * 64, [float("inf")] + [1.0] * 63, [None] + [1.0] * 63, [1.0, 2.0]]
-    got = near_vector_groups(spark.createDataFrame(rows + [(10_000 + i, v, "x") for i, v in enumerate(odd)], SCHEMA))
+    table = spark.createDataFrame(rows + [(10_000 + i, v, "x") for i, v in enumerate(odd)], SCHEMA)
+    got = near_vector_groups(table.withColumn("filters", table.copies))
     got = {x.vec_id: x for x in got.collect()}
     assert len(got) == len(rows) + len(odd)
     for i in range(len(odd)):
@@ -33,5 +34,21 @@ def test_links_against_all_pairs(spark):
     assert same.mean() > 0.98
 
 
+def test_comparisons_stay_level_and_neighbours_share_filters():
+    """Random vectors stand for tables of growing size; their neighbours lie right at the threshold."""
+    r = np.random.default_rng(3)
+    a, b = r.normal(size=(2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    compared = []
+    for size in (10_000, 100_000, 1_000_000):
+        own, other = (filters_of(x, codewords_for(size)) for x in (a, b))
+        assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(own, other)]) > 0.99
+        crowd = np.unique(np.concatenate(own), return_counts=True)[1]
+        compared.append((crowd * (crowd - 1)).sum() / len(a) ** 2 * size)
+    assert max(compared) < 2.5 * min(compared)
+
+
 def test_empty_table(spark):
     assert near_vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
