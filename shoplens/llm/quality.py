@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.mixing import word_count
+from shoplens.llm.samples import hash_sample
 from shoplens.sources.tables import written
 
 # Labelled texts the model is fitted on at most, chosen by a hash of their id.
@@ -25,7 +26,7 @@ RUNS = {
     "capitals": r"\p{Lu}{2,}",
     "symbols": r"[^\p{L}\p{N}\s.,;:'\"()?-]+",
     "digits": r"\p{N}+",
-    "repeated_words": r"(?<!\S)(\S{1,100})\s+(?=\1(?!\S))",
+    "repeated_words": r"(?<!\S)(\S++)\s++(?=\1(?!\S))",
 }
 STATISTICS = ("characters", "word_length", "line_length", "sentence_length", *RUNS)
 
@@ -116,7 +117,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     on, chosen by a hash of their id.
     """
     counted = written(docs.select("doc_id", *text_statistics(F.col("text"))), "text-statistics")
-    chosen = labels.where("label is not null").select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(training_rows)
+    known = labels.where("label is not null").select("doc_id", "label")
+    chosen = hash_sample(known, F.xxhash64("doc_id"), training_rows)
     examples = written(counted.join(F.broadcast(chosen), "doc_id"), "quality-examples")
     return counted.select("doc_id", train_rule_model(examples).score().alias("score"))
 
