@@ -1,8 +1,8 @@
 """Licence notices in texts, on single lines or wrapped over several.
 
 A multinomial logistic regression on words and word pairs names the licence family of a
-passage or calls it unknown. Its threshold is set on held-out ordinary paragraphs, and
-a predicted family must be confirmed by the word pairs of one of its notices.
+passage or calls it unknown. Its threshold is set on all ordinary passages that it judges and
+hasn't learned from, and a predicted family must be confirmed by the word pairs of one of its notices.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.samples import below_hash
 from shoplens.sources.tables import written
 
 # Usual wordings of licence notices by family.
@@ -44,10 +45,23 @@ This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 Int
     "public-domain": """Released into the public domain under CC0 1.0.
 To the extent possible under law, the author has waived all copyright and related rights to this work.""",
 }
+# Identifiers that follow ``SPDX-License-Identifier:`` by family.
+SPDX_IDENTIFIERS = {
+    "apache": "Apache-2.0",
+    "mit": "MIT MIT-0",
+    "gpl": "GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later",
+    "lgpl": "LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later",
+    "bsd": "BSD-2-Clause BSD-3-Clause 0BSD",
+    "mpl": "MPL-1.1 MPL-2.0",
+    "cc-by": "CC-BY-3.0 CC-BY-4.0",
+    "cc-by-sa": "CC-BY-SA-3.0 CC-BY-SA-4.0",
+    "cc-by-nc": "CC-BY-NC-3.0 CC-BY-NC-4.0",
+    "public-domain": "CC0-1.0 Unlicense",
+}
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
 HASH_BUCKETS = 1 << 14
-# Ordinary paragraphs that the unknown class is learned from at most; as many set the threshold.
+# Different ordinary paragraphs that the unknown class is learned from at most.
 BACKGROUND_ROWS = 3000
 # Share of a notice's word pairs that a paragraph must have.
 CONFIRMING_SHARE = 0.6
@@ -55,14 +69,13 @@ CONFIRMING_SHARE = 0.6
 WRAPPED_LINES, PASSAGE_WORDS = 12, 40
 # What begins the lines of a comment.
 COMMENT_MARK = r"(?m)^[ \t]*(?://+|/?\*+/?|#+|;+|--+|%+|>+|<!--)?[ \t\r]*"
-# Share of held-out ordinary paragraphs that may pass the classifier, before confirmation.
+# Share of ordinary lines, with the passages that begin there, that may pass the classifier, before confirmation.
 FALSE_ALARMS = 0.001
 
 
 @dataclass(frozen=True)
 class LicenseModel:
     classifier: LogisticRegressionModel
-    threshold: float
     # Word pairs of each notice by family.
     pairs: dict[str, list[list[str]]]
 
@@ -80,7 +93,9 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def _notices(spark: SparkSession) -> DataFrame:
-    rows = [F.struct(F.lit(f).alias("family"), F.lit(n).alias("text")) for f, ns in NOTICES.items() for n in ns.split("\n")]
+    tags = [(f, f"SPDX-License-Identifier: {name}") for f, names in SPDX_IDENTIFIERS.items() for name in names.split()]
+    notices = [(f, n) for f, ns in NOTICES.items() for n in ns.split("\n")] + tags
+    rows = [F.struct(F.lit(f).alias("family"), F.lit(n).alias("text")) for f, n in notices]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
@@ -134,43 +149,67 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("text") != "")
 
 
-def train_license_model(texts: DataFrame) -> LicenseModel:
-    """Fit the classifier on the notices, whole and in part, and on ordinary paragraphs of ``texts``.
+def _ordinary(grams: Column, pairs: dict[str, list[list[str]]]) -> Column:
+    """Whether a passage resembles no notice at all."""
+    return _confirmed_share(grams, [n for notices in pairs.values() for n in notices]) < CONFIRMING_SHARE / 2
+
+
+def _to_learn() -> Column:
+    """Whether a paragraph may serve to learn the unknown class; the others serve to set the threshold."""
+    return F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(2)) == 0
 
-    A bounded number of paragraphs is drawn by a hash of their text; those that
-    resemble a notice are left out of the unknown class.
+
+def train_license_model(docs: DataFrame) -> LicenseModel:
+    """Fit the classifier on the notices, whole and in part, and on ordinary paragraphs of ``docs``.
+
+    A bounded number of different paragraphs is drawn, from documents with the lowest hashes; those
+    that resemble a notice are left out of the unknown class.
     """
-    spark = texts.sparkSession
+    spark = docs.sparkSession
     words = F.split("text", " ")
     part = F.array_join(F.slice(words, F.col("start") + 1, F.greatest(F.ceil(F.size(words) * 0.75).cast("int"), F.lit(3))), " ")
     whole = _notices(spark)
     parts = whole.withColumn("start", F.explode(F.sequence(F.lit(0), F.floor(F.size(words) / 4).cast("int"))))
     known = whole.unionByName(parts.select("family", part.alias("text"))).select("family", _grams(F.col("text")).alias("grams"))
-    drawn = texts.select("text").orderBy(F.xxhash64("text"), "text").limit(2 * BACKGROUND_ROWS)
-    ordinary = drawn.select(_grams(F.col("text")).alias("grams"), (F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(2)) == 0).alias("learn"))
+    some = below_hash(docs.where("text is not null").select("doc_id", "text"), F.xxhash64("doc_id", "text"), 2 * BACKGROUND_ROWS)
+    drawn = paragraphs(some).where(_to_learn()).select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(BACKGROUND_ROWS)
     pairs = _notice_pairs(whole)
-    resembling = _confirmed_share(F.col("grams"), [n for notices in pairs.values() for n in notices])
-    ordinary = written(ordinary.where(resembling < CONFIRMING_SHARE / 2), "ordinary-paragraphs")
-    unknown = ordinary.where("learn").select(F.lit(UNKNOWN).alias("family"), "grams")
+    unknown = drawn.select(F.lit(UNKNOWN).alias("family"), _grams(F.col("text")).alias("grams")).where(_ordinary(F.col("grams"), pairs))
     label = F.array_position(F.array(*[F.lit(f) for f in FAMILIES]), F.col("family")).cast("double") - 1
-    rows = _hashed(known.unionByName(unknown)).withColumn("label", label)
-    fit = LogisticRegression(regParam=0.0005, elasticNetParam=0.5, maxIter=60, family="multinomial").fit(rows)
-    chance = 1 - vector_to_array("probability")[0]
-    passed = fit.transform(_hashed(ordinary.where("not learn"))).select(F.percentile(chance, 1 - FALSE_ALARMS)).first()[0]
-    return LicenseModel(fit, max(0.5, passed or 0.0), pairs)
+    rows = written(known.unionByName(unknown), "licence-examples")
+    fit = LogisticRegression(regParam=0.0005, elasticNetParam=0.5, maxIter=60, family="multinomial").fit(
+        _hashed(rows).withColumn("label", label)
+    )
+    return LicenseModel(fit, pairs)
+
 
+def _judged(texts: DataFrame, model: LicenseModel) -> DataFrame:
+    """Family and probability of each of ``texts``, and the share of one of the family's notices that it has.
 
-def _confirmed(texts: DataFrame, model: LicenseModel) -> DataFrame:
-    """The rows of ``texts`` that the classifier names and a notice confirms."""
+    ``unseen`` marks ordinary ones that the classifier hasn't learned from.
+    """
     scores = vector_to_array("probability")
     named = model.classifier.transform(_hashed(texts.withColumn("grams", _grams(F.col("text")))))
     family = F.element_at(F.array(*[F.lit(f) for f in FAMILIES]), F.col("prediction").cast("int") + 1)
-    hits = named.select("doc_id", "paragraph", "wrapped", "grams", family.alias("license"), (1 - scores[0]).alias("probability"))
-    hits = hits.where((F.col("license") != UNKNOWN) & (F.col("probability") > model.threshold))
     share = F.lit(0.0)
     for name, notices in model.pairs.items():
         share = F.when(F.col("license") == name, _confirmed_share(F.col("grams"), notices)).otherwise(share)
-    return hits.withColumn("confirmed_share", share).drop("grams").where(F.col("confirmed_share") >= CONFIRMING_SHARE)
+    judged = named.select("doc_id", "paragraph", "wrapped", "text", "grams", family.alias("license"), (1 - scores[0]).alias("probability"))
+    unseen = ~_to_learn() & _ordinary(F.col("grams"), model.pairs)
+    # At an even chance or less nothing passes, whatever the threshold.
+    return judged.where("probability > 0.5").withColumns({"confirmed_share": share, "unseen": unseen}).drop("grams", "text")
+
+
+def _threshold(judged: DataFrame, lines: int) -> float:
+    """Probability above which only ``FALSE_ALARMS`` of all ``lines`` pass that the classifier hasn't learned from.
+
+    Lines without telling words are never judged, so they count among those that don't pass.
+    """
+    unseen = judged.where("unseen")
+    passing, allowed = unseen.count(), FALSE_ALARMS * lines / 2
+    if passing <= allowed:
+        return 0.5
+    return unseen.select(F.percentile_approx("probability", F.lit(1 - allowed / passing), F.lit(100_000))).first()[0]
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -180,15 +219,18 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     probability (that it is a notice at all) and confirmed_share (of a known notice's word
     pairs), one row per notice. A notice may be wrapped over up to 12 lines, in a comment too. Null,
     empty and blank texts have none. Rows that share a doc_id and a text give their notices once each.
+    SPDX tags count as notices; of several identifiers the first counts.
     """
-    model = train_license_model(paragraphs(docs))
+    model = train_license_model(docs)
+    lines = paragraphs(docs.select("doc_id", "text")).count()
     # Texts without any of these words can't be confirmed, so they needn't be taken apart.
     telling = "(?iu)" + "|".join(re.escape(w) for w in telling_words(model.pairs))
     # Different texts may share a doc_id, so a hash of the text goes with it.
     docs = docs.where(F.col("text").rlike(telling)).select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
     texts = paragraphs(docs).withColumn("wrapped", F.lit(False)).unionByName(passages(docs).withColumn("wrapped", F.lit(True)))
-    hits = written(_confirmed(texts.where(F.col("text").rlike(telling)), model), "licence-notices")
-    return _without_overlaps(hits).select("doc_id.doc_id", "paragraph", "license", "probability", "confirmed_share")
+    judged = written(_judged(texts.where(F.col("text").rlike(telling)), model), "judged-passages")
+    hits = judged.where((F.col("license") != UNKNOWN) & (F.col("confirmed_share") >= CONFIRMING_SHARE))
+    return _without_overlaps(hits.where(F.col("probability") > _threshold(judged, lines))).select("doc_id.doc_id", "paragraph", "license", "probability", "confirmed_share")
 
 
 def _without_overlaps(hits: DataFrame) -> DataFrame:

@@ -35,6 +35,17 @@ def test_wrapped_notices(spark, prose):
     assert got == want
 
 
+def test_spdx_tags(spark, prose):
+    """Tags as they stand at the top of source files, and lines that only look like one."""
+    tags = {"// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+            "/* SPDX-License-Identifier: Apache-2.0 */": "apache", "SPDX-License-Identifier: (BSD-3-Clause OR MIT)": "bsd",
+            "SPDX-License-Identifier: LicenseRef-Own": None, "The SPDX identifier of MIT is short.": None}
+    rows = [(i, f"{tag}\n{prose(i, 30)}", "x") for i, tag in enumerate(tags)]
+    docs = spark.createDataFrame(rows + [(2000 + i, prose(i, 30), None) for i in range(200)], SCHEMA)
+    got = {(r.doc_id, r.paragraph): r.license for r in find_licenses(docs).collect()}
+    assert got == {(i, 0): family for i, family in enumerate(tags.values()) if family}
+
+
 def test_all_notices_of_the_test_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     want = docs.where(F.col("text").rlike("(?i)licen[sc]ed? under|under the .{1,20}License")).select("doc_id").distinct()
