@@ -9,12 +9,15 @@ threshold of 0.75 share a band with probability 1 - 5e-6.
 
 Work stays near-linear in hot groups: equal sets are merged first, every band's
 documents are compared with one random member of the band, and only documents
-that are then still in different groups are compared with each other.
+that are then still in different groups are compared with each other. A crowded band
+is dealt over pieces for that, and each two pieces meet in a group of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ SKETCH_WORDS = 8
 SIMILAR_PERCENT = 75
 # An estimate this far below the threshold is over four standard deviations off.
 ESTIMATE_MARGIN = 0.13
+# Documents of one band that are compared with as many others in one group, about.
+PIECE = 1024
 
 _RANDOM = np.random.default_rng(20240502)
 _FACTORS = _RANDOM.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -171,16 +176,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    mixed = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    apart = written(placed.join(mixed.where("low < high").select("band"), "band"), "bands-apart")
+    mixed = placed.groupBy("band").agg(
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.ceil(F.count("*") / PIECE).cast("int").alias("pieces")
+    )
+    apart = written(placed.join(mixed.where("low < high").select("band", "pieces"), "band"), "bands-apart")
     sets = texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
         _full_sets, "doc_id bigint, shingles array<bigint>"
     )
     full = written(sketches.join(sets, "doc_id"), "full-sets")
-    x, y = (apart.join(full, "doc_id").alias(name) for name in "xy")
+    own, all_pieces = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    x = apart.withColumn("row", own).withColumn("column", all_pieces).join(full, "doc_id").alias("x")
+    y = apart.withColumn("column", own).withColumn("row", all_pieces).join(full, "doc_id").alias("y")
     both = F.size(F.array_intersect("x.shingles", "y.shingles"))
     alike = 100 * both >= SIMILAR_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles") - both)
-    others = (F.col("x.band") == F.col("y.band")) & (F.col("x.component_id") < F.col("y.component_id"))
+    met = (F.col(f"x.{name}") == F.col(f"y.{name}") for name in ("band", "row", "column"))
+    others = reduce(and_, met) & (F.col("x.component_id") < F.col("y.component_id"))
     more = x.join(y, others & _may_be_similar("x", "y") & alike).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
     )

@@ -1,6 +1,7 @@
 import random
 import re
 
+from shoplens.llm import near_duplicates
 from shoplens.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 
@@ -42,6 +43,15 @@ def test_groups_equal_those_of_all_pairs(spark, prose):
     assert {tuple(x) for x in got.collect()} == groups_by_all_pairs(rows)
 
 
+def test_crowded_bands_give_the_same_groups_in_pieces(spark, prose, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIECE", 7)
+    r = random.Random(6)
+    rows = [edited(prose(family, 100), r.randrange(1, 6), r) for family in range(2) for _ in range(60)]
+    rows = list(enumerate(rows, 1))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {tuple(x) for x in got.collect()} == groups_by_all_pairs(rows)
+
+
 def test_one_document_of_each_group_stays(spark, prose):
     text = prose(1, 50)
     rows = [(3, text, "x"), (2, text + " end", "y"), (9, None, None), (None, text, "z"), (5, prose(2, 50), "x")]
