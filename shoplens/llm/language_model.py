@@ -44,6 +44,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
+def _most_frequent(counts: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` words with the highest counts, highest first.
+
+    A cut at a power of two comes first, so that one task doesn't get ``wanted`` words of every partition.
+    """
+    digits = F.length(F.bin("n"))
+    least, held = 1, 0
+    for row in counts.groupBy(digits.alias("digits")).agg(F.count("*").alias("words")).orderBy(F.desc("digits")).collect():
+        least, held = 1 << (row.digits - 1), held + row.words
+        if held >= wanted:
+            break
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(wanted)
+
+
 @dataclass
 class Vocabulary:
     """Frequent words: sorted hashes, their counts, and their number in the network's vocabulary."""
@@ -95,11 +109,11 @@ def _mean(pieces: pa.Table) -> pa.Table:
     return pa.table({"piece": pieces.column("piece")[:1], "weights": pa.array([mean], pa.list_(pa.float64()))})
 
 
-def _trained(model: RecurrentModel, vocabulary: Vocabulary, texts: DataFrame, total: int) -> RecurrentModel:
+def _trained(model: RecurrentModel, vocabulary: Vocabulary, texts: DataFrame, total: int, read_words: int) -> RecurrentModel:
     """The network after reading all ``texts``, which have ``total`` words, the same number of times."""
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
-    passes = min(max(-(-READ_WORDS // max(total, 1)), 1), ROUNDS)
+    passes = min(max(-(-read_words // max(total, 1)), 1), ROUNDS)
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
     for k in range(ROUNDS):
         own = texts.where(part.isin([(k * passes + i) % ROUNDS for i in range(passes)])).select("text")
@@ -140,7 +154,7 @@ def _score(shared) -> callable:
     return run
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, read_words: int = READ_WORDS) -> DataFrame:
     """Log10-probability of each whole text, learned from the texts that aren't held out.
 
     ``docs`` needs doc_id, text and held_out (null: false); other columns are ignored.
@@ -150,7 +164,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     each other, one added to each count) and score (the network's).
 
     All training texts are counted, and the network is trained on all of them; with
-    none, it gives every frequent word the same probability.
+    none, it gives every frequent word the same probability. It reads each text once, or up to
+    six times until it has read ``read_words`` words.
     """
     spark = docs.sparkSession
     docs = docs.select(
@@ -162,14 +177,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counts = learned.select("text").mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     counts = written(counts, "word-counts")
     total, distinct = counts.select(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    top = _most_frequent(counts, FREQUENT_WORDS).toArrow()
     words, n = (top.column(c).to_numpy() for c in ("word", "n"))
     vocabulary = Vocabulary.of(words.view(np.uint64), n)
     sizes = np.bincount(vocabulary.numbers, vocabulary.counts, VOCABULARY + 1)
     inside = sizes[:VOCABULARY].sum()
     sizes[VOCABULARY] = total - inside
 
-    model = _trained(RecurrentModel.new(sizes), vocabulary, learned, total)
+    model = _trained(RecurrentModel.new(sizes), vocabulary, learned, total, read_words)
     # Row numbers depend on how the rows are dealt, so they are given once and then only read.
     scored = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         _score(spark.sparkContext.broadcast((vocabulary, model))),
