@@ -137,10 +137,16 @@ def passages(docs: DataFrame) -> DataFrame:
     """
     lines = F.split(F.regexp_replace("text", COMMENT_MARK, ""), "\n")
     opening = F.transform(lines, lambda line: F.regexp_extract(line, rf"^(?:\S+\s+){{0,{PASSAGE_WORDS - 1}}}\S*", 0))
-    rows = docs.select("doc_id", opening.alias("lines")).select("doc_id", "lines", F.posexplode("lines").alias("paragraph", "line"))
-    joined = F.substring_index(F.array_join(F.slice("lines", F.col("paragraph") + 1, F.lit(WRAPPED_LINES)), "\n"), "\n\n", 1)
-    words = F.slice(F.split(joined, r"\s+"), 1, PASSAGE_WORDS)
-    return rows.where((F.col("line") != "") & joined.contains("\n")).select("doc_id", "paragraph", F.array_join(words, " ").alias("text"))
+    joined = F.transform(
+        "lines",
+        lambda line, i: F.when(
+            line != "", F.substring_index(F.array_join(F.slice("lines", i + 1, F.lit(WRAPPED_LINES)), "\n"), "\n\n", 1)
+        ),
+    )
+    # Only the joined lines leave the array, so that no row carries its whole text.
+    rows = docs.select("doc_id", opening.alias("lines")).select("doc_id", F.posexplode(joined).alias("paragraph", "text"))
+    words = F.slice(F.split("text", r"\s+"), 1, PASSAGE_WORDS)
+    return rows.where(F.col("text").contains("\n")).select("doc_id", "paragraph", F.array_join(words, " ").alias("text"))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
