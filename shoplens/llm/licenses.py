@@ -130,6 +130,16 @@ def telling_words(pairs: dict[str, list[list[str]]]) -> list[str]:
     return sorted(chosen)
 
 
+def has_word(text: Column, words: list[str]) -> Column:
+    """Whether ``text`` contains one of ``words``, which are in lower case.
+
+    The words are only tried where each of the next letters begins or continues one of them: most places
+    fail at the first or second letter, where trying every word would take many times as long.
+    """
+    letters = "".join("[" + "".join(re.escape(c) for c in sorted(set(cs))) + "]" for cs in zip(*words))
+    return F.lower(text).rlike(f"(?={letters})(?:{'|'.join(map(re.escape, words))})")
+
+
 def passages(docs: DataFrame) -> DataFrame:
     """doc_id, paragraph (line number from 0) and text of what begins at each line and goes on in the next.
 
@@ -230,11 +240,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     model = train_license_model(docs)
     lines = paragraphs(docs.select("doc_id", "text")).count()
     # Texts without any of these words can't be confirmed, so they needn't be taken apart.
-    telling = "(?iu)" + "|".join(re.escape(w) for w in telling_words(model.pairs))
+    telling = has_word(F.col("text"), telling_words(model.pairs))
     # Different texts may share a doc_id, so a hash of the text goes with it.
-    docs = docs.where(F.col("text").rlike(telling)).select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
+    docs = docs.where(telling).select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
     texts = paragraphs(docs).withColumn("wrapped", F.lit(False)).unionByName(passages(docs).withColumn("wrapped", F.lit(True)))
-    judged = written(_judged(texts.where(F.col("text").rlike(telling)), model), "judged-passages")
+    judged = written(_judged(texts.where(telling), model), "judged-passages")
     hits = judged.where((F.col("license") != UNKNOWN) & (F.col("confirmed_share") >= CONFIRMING_SHARE))
     return _without_overlaps(hits.where(F.col("probability") > _threshold(judged, lines))).select("doc_id.doc_id", "paragraph", "license", "probability", "confirmed_share")
 

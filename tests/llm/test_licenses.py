@@ -3,7 +3,7 @@ import textwrap
 
 from pyspark.sql import functions as F
 
-from shoplens.llm.licenses import NOTICES, find_licenses
+from shoplens.llm.licenses import NOTICES, find_licenses, has_word
 
 SCHEMA = "doc_id bigint, text string, license string"
 
@@ -52,5 +52,13 @@ def test_all_notices_of_the_test_documents(spark):
     assert {r[0] for r in find_licenses(docs).select("doc_id").collect()} == {r[0] for r in want.collect()}
 
 
+def test_words_are_found_anywhere_and_in_any_case(spark):
+    words = ["later", "license", "spdx-license-identifier", "under"]
+    found = ["under", "UNDER", "thunder", "a Later", "relicensed", "SPDX-License-Identifier: x", "é\nunder", "uunder", "lalater", "licen\u017fe under"]
+    missed = ["", "unde", "unden", "late r", "spdx", "lncense", "ulder", "licen\u017fe"]
+    texts = spark.createDataFrame([(t,) for t in found + missed], "text string")
+    assert {r.text for r in texts.where(has_word(F.col("text"), words)).collect()} == set(found)
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
