@@ -1,7 +1,14 @@
 """Generic assertions pass on clean rows and fail on corrupted ones."""
 
+import datetime
+from types import SimpleNamespace
+
+from pyspark.sql import functions as F
+
 from shoplens.__main__ import main
 from shoplens.plans import jobs, quality
+from shoplens.plans.intermediate import session_funnel
+from shoplens.plans.models import ShopModels
 from shoplens.plans.quality import Assertion, run_checks
 from tests.compare import data_dir
 
@@ -44,3 +51,23 @@ def test_command_fails_when_an_assertion_does(spark, capsys, monkeypatch):
     lines = capsys.readouterr().out.splitlines()
     assert any(line.startswith("raw.web_events.event_id unique: ") for line in lines)
     assert lines[-1] == f"{69 - len(lines) + 1} of 69 assertions hold"
+
+
+def test_staged_events_keep_a_customers_day_together(spark):
+    """They then need less room, and make the same sessions as the feed with its repeats."""
+    start = datetime.datetime(2024, 1, 1)
+    rows = [(f"e{i}", f"c{i % 7}" if i % 9 else None, "page_view", start + datetime.timedelta(minutes=11 * i), "{}") for i in range(600)]
+    feed = spark.createDataFrame(
+        rows + rows[::5], "event_id string, customer_id string, event_name string, event_timestamp timestamp_ntz, properties string"
+    )
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join the few rows into one partition
+    try:
+        events = ShopModels(spark, "", tables=SimpleNamespace(raw=lambda table: feed)).stg_events
+        places = events.withColumn("part", F.spark_partition_id()).groupBy("customer_id", "event_date")
+        assert {r[0] for r in places.agg(F.count_distinct("part").alias("parts")).select("parts").collect()} == {1}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert events.count() == len(rows)
+    once, repeated = session_funnel(events, repeats=False), session_funnel(feed)
+    assert once.exceptAll(repeated).isEmpty() and repeated.exceptAll(once).isEmpty()
