@@ -37,6 +37,16 @@ def test_csv_keeps_nul_text_and_empty_tables_their_header(spark):
         assert any(files) and all(f.startswith("t,n\n") for f in files if f)
 
 
+def test_csv_files_stay_small(spark):
+    """A partition is written as several files, each with its header, so that no task must read it whole."""
+    rows = spark.range(0, 5000, 1, 2).selectExpr("id", "concat('two\\nlines ', id) as t")
+    path = os.path.join(tempfile.mkdtemp(prefix="shoplens-csv-"), "t")
+    write_csv(rows, path, file_bytes=10_000)
+    files = [open(name).read() for name in glob.glob(f"{path}/part-*")]
+    assert len(files) > 8 and all(f.startswith("id,t\n") and len(f) < 15_000 for f in files)
+    assert sorted(map(tuple, read_csv(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_lines_without_order(spark):
     lines = spark.createDataFrame([("i1", "o1", "p", 1), ("i2", "o2", "p", 1)], "order_item_id string, order_id string, product_id string, quantity int")
     got = quality.check_relationships(lines, spark.createDataFrame([("o1",)], "order_id string"))
